@@ -178,8 +178,3 @@ SELECT a.dt, a.user_id, a.sku_id, u.gender AS user_gender, u.user_level, s.price
 FROM a JOIN skus s ON CAST(s.sku_id AS VARCHAR) = a.sku_id
 LEFT JOIN users u ON u.id = a.user_id
 """
-
-SALE_LINES_WITH_USERS_SQL_TAIL = """
-SELECT p.order_id, p.line_id, p.user_id, p.sku_id, u.gender AS user_gender, u.user_level
-FROM pairs p LEFT JOIN users u ON u.id = p.user_id
-"""

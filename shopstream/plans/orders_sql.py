@@ -57,10 +57,10 @@ f{tag} AS (SELECT kafka_partition, msg_offset, broker_ts, value, obj,
 """
 
 
-def latest_orders_cte(fields: list[str]) -> str:
+def latest_orders_cte(fields: list[str], first: bool = True, tag: str = "") -> str:
     """Valid orders, one per id from the latest message (CTE named ``latest``)."""
-    return messages_cte("order_info", fields) + f"""
-, valid AS (SELECT * FROM f WHERE obj IS NOT NULL AND id IS NOT NULL AND id <> ''
+    return messages_cte("order_info", fields, tag=tag, first=first) + f"""
+, valid AS (SELECT * FROM f{tag} WHERE obj IS NOT NULL AND id IS NOT NULL AND id <> ''
                                 AND {VALID_TIME.format(c='create_time')}),
 latest AS (SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY broker_ts DESC, kafka_partition DESC, msg_offset DESC) AS rn
@@ -68,12 +68,17 @@ latest AS (SELECT * FROM (
 """
 
 
-REVENUE_CTE = latest_orders_cte(["id", "user_id", "province_id", "total_amount", "create_time"]) + """
+def revenue_cte(first: bool = True, tag: str = "") -> str:
+    """Orders narrowed to id, user_id, province_id, total_amount, create_date, create_hour (CTE ``orders``)."""
+    return latest_orders_cte(["id", "user_id", "province_id", "total_amount", "create_time"], first, tag) + """
 , orders AS (SELECT id, user_id, province_id, TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount,
                     CAST(substr(create_time, 1, 10) AS DATE) AS create_date, substr(create_time, 12, 2) AS create_hour
              FROM latest)
 """
 
+
+REVENUE_CTE = revenue_cte()
+
 ORDER_AMOUNT_TOTAL_SQL = REVENUE_CTE + """
 SELECT DATE '2025-12-10' AS create_date,
        CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS order_amount, count(*) AS orders
