@@ -81,19 +81,30 @@ def _time_columns() -> list[Column]:
     ]
 
 
+def body_fields(posts: DataFrame, fields: list[tuple[str, str]], keep: tuple[str, ...] = ("post_id", "received_at")) -> DataFrame:
+    """Read body keys as text columns with one JSON parse per post.
+
+    ``json_tuple`` is a generator, so later filters on its columns stay above
+    it and the body is parsed once.  A body that is not a JSON object gives
+    NULL for every field.
+    """
+    names = [n for n, _ in fields]
+    keys = [k for _, k in fields]
+    return posts.select(*keep, F.json_tuple(F.col("body"), *keys).alias(*names))
+
+
 def startups(posts: DataFrame, require_uid: bool = False) -> DataFrame:
     """Startup posts typed into the startup record (copies not yet removed).
 
     Columns: post_id, received_at, mid, uid, app_id, area, os, channel,
     log_type, version, ts, log_date, log_hour.
     """
-    parsed = with_parsed_body(posts).where(is_startup(F.col("log_type"), F.col("_obj")))
-    cols = [F.col("post_id"), F.col("received_at")]
-    cols += [field_text(F.col("_obj"), key).alias(name) for name, key in STARTUP_FIELDS]
-    typed = parsed.select(*cols, *_time_columns())
+    parsed = body_fields(posts, STARTUP_FIELDS)
+    lt = F.col("log_type")
+    typed = parsed.where(lt.isNotNull() & (lt != F.lit(EVENT_TYPE)))
     if require_uid:
         typed = typed.where(non_empty(F.col("uid")))
-    return typed
+    return typed.select("post_id", "received_at", *[n for n, _ in STARTUP_FIELDS], *_time_columns())
 
 
 def events(posts: DataFrame) -> DataFrame:
@@ -102,10 +113,9 @@ def events(posts: DataFrame) -> DataFrame:
     Columns: post_id, received_at, mid, uid, app_id, area, os, event_id,
     page_id, next_page_id, item_id, ts, log_date, log_hour.
     """
-    parsed = with_parsed_body(posts).where(is_event(F.col("log_type"), F.col("_obj")))
-    cols = [F.col("post_id"), F.col("received_at")]
-    cols += [field_text(F.col("_obj"), key).alias(name) for name, key in EVENT_FIELDS]
-    return parsed.select(*cols, *_time_columns())
+    parsed = body_fields(posts, [*EVENT_FIELDS, ("log_type", "logType")])
+    typed = parsed.where(F.col("log_type") == F.lit(EVENT_TYPE))
+    return typed.select("post_id", "received_at", *[n for n, _ in EVENT_FIELDS], *_time_columns())
 
 
 def startup_records(posts: DataFrame) -> DataFrame:
@@ -133,12 +143,24 @@ def reject_reason(obj: Column, log_type: Column, uid: Column) -> Column:
     )
 
 
+def rejected_posts(posts: DataFrame) -> DataFrame:
+    """Posts failing a check, with the first failing check (copies not yet removed).
+
+    The body is parsed once for logType and uid; only posts without a logType
+    are parsed again to tell bad JSON from a missing key.
+    """
+    parsed = body_fields(posts, [("log_type", "logType"), ("uid", "uid")], keep=("post_id", "body"))
+    lt = F.col("log_type")
+    reason = (
+        F.when(lt.isNull(), F.when(json_object_text(F.col("body")).isNull(), F.lit("bad_json")).otherwise(F.lit("no_log_type")))
+        .when((lt != F.lit(EVENT_TYPE)) & ~non_empty(F.col("uid")), F.lit("no_uid"))
+    )
+    return parsed.select("post_id", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+
+
 def log_rejects(posts: DataFrame) -> DataFrame:
     """Posts that cannot be routed or counted: post_id, reason, body."""
-    parsed = with_parsed_body(posts)
-    reason = reject_reason(F.col("_obj"), F.col("log_type"), field_text(F.col("_obj"), "uid"))
-    out = parsed.select("post_id", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
-    return drop_copies(out, LOG_POSTS)
+    return drop_copies(rejected_posts(posts), LOG_POSTS)
 
 
 def intake_reason(obj: Column, log_type: Column) -> Column:

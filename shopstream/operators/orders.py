@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import bind_lenient, json_object_text
+from shopstream.functions.json_fields import json_object_text, lenient_entries, lenient_field
 from shopstream.functions.text import mask_name, mask_phone, money
 from shopstream.functions.times import as_date, is_local_datetime, local_date, local_hour
 from shopstream.sources.tables import TOPIC_RECORDS, drop_copies
@@ -64,13 +64,15 @@ def bound_messages(msgs: DataFrame, topic: str, fields: Sequence[str]) -> DataFr
     m = msgs.where(F.col("topic") == F.lit(topic))
     obj = json_object_text(F.col("value"))
     staged = m.select("kafka_partition", "msg_offset", "broker_ts", "value", obj.alias("_obj"))
-    return staged.select(
+    # Normalise the keys once per message; every field is then a filter over it.
+    entries = staged.select("*", lenient_entries(F.col("_obj")).alias("_entries"))
+    return entries.select(
         "kafka_partition",
         "msg_offset",
         "broker_ts",
         "value",
         F.col("_obj").isNotNull().alias("is_object"),
-        *bind_lenient(F.col("_obj"), fields),
+        *[lenient_field(F.col("_entries"), f).alias(f) for f in fields],
     )
 
 
@@ -104,11 +106,11 @@ def latest_orders(msgs: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> Data
     return latest.select("id", *[F.col(f"l.{f}").alias(f) for f in others])
 
 
-def prepare_orders(orders: DataFrame) -> DataFrame:
+def prepare_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Mask names and phones, type the amount and derive creation date and hour.
 
     Fields missing from ``orders`` come out NULL; the result has the full
-    order record columns plus create_date and create_hour.
+    order record columns plus create_date and create_hour, then ``keep``.
     """
     present = set(orders.columns)
 
@@ -127,7 +129,7 @@ def prepare_orders(orders: DataFrame) -> DataFrame:
             cols.append(text(f).alias(f))
     cols.append(local_date(text("create_time")).alias("create_date"))
     cols.append(local_hour(text("create_time")).alias("create_hour"))
-    return orders.select(*cols)
+    return orders.select(*cols, *keep)
 
 
 def revenue_orders(msgs: DataFrame) -> DataFrame:

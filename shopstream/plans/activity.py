@@ -76,9 +76,6 @@ def approx_dau_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_hourly_actives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct accounts and devices per hour, startups and events alike."""
-    parsed = logs.with_parsed_body(log_posts(spark, tables_dir))
-    routable = parsed.where(F.col("_obj").isNotNull() & F.col("log_type").isNotNull())
-    typed = routable.select(
-        "received_at", F.col("_obj").getItem("uid").alias("uid"), F.col("_obj").getItem("mid").alias("mid")
-    )
-    return activity.approx_hourly_actives(typed)
+    fields = [("log_type", "logType"), ("uid", "uid"), ("mid", "mid")]
+    parsed = logs.body_fields(log_posts(spark, tables_dir), fields, keep=("received_at",))
+    return activity.approx_hourly_actives(parsed.where(F.col("log_type").isNotNull()))
