@@ -11,9 +11,13 @@ Plan shape (scale):
    Each pane keeps the set of distinct posts (which also drops re-delivered
    copies without a separate shuffle), coupon accounts and items, and a
    click flag.  Partial aggregation runs map-side.
-2. Each pane is fanned out to the windows that contain it and merged per
-   ``(mid, window_start)``.  A device holding a large share of all events is
-   spread across its many windows instead of one task.
+2. Consecutive window starts whose windows hold the same panes form a run;
+   each run is computed once with a RANGE-framed window function inside
+   ``(mid, time block)`` partitions (see :func:`window_segments`), so an
+   event is not copied into every window before the shuffle, and a device
+   holding a large share of all events is split by time.
+3. Runs are expanded to single windows last; the alert rule filters runs
+   before that, so only alerting windows are materialised.
 """
 
 from __future__ import annotations
@@ -72,8 +76,12 @@ def _window_index_range(pane: Column, pane_s: int, length_s: int, slide_s: int)
     return F.sequence(lo, hi)
 
 
-def device_windows(panes: DataFrame, length_s: int = 300, slide_s: int = 5) -> DataFrame:
-    """Merge panes into sliding device windows.
+def device_windows_fanout(panes: DataFrame, length_s: int = 300, slide_s: int = 5) -> DataFrame:
+    """Merge panes into sliding device windows by copying each pane into every window.
+
+    Straightforward but moves ``length / slide`` copies of every pane through
+    a shuffle; :func:`device_windows` gives the same rows from runs of
+    identical windows and is the one the jobs use.
 
     Columns: mid, window_start, window_end, coupon_uids, coupon_items, events,
     coupon_events, browsed.
@@ -115,6 +123,122 @@ def device_windows(panes: DataFrame, length_s: int = 300, slide_s: int = 5) -> D
     )
 
 
+def window_segments(
+    panes: DataFrame, length_s: int = 300, slide_s: int = 5, block_windows: int = 720
+) -> DataFrame:
+    """Device windows grouped into runs of consecutive starts with identical content.
+
+    As a window slides, its content changes only when a pane enters or leaves,
+    so a device has at most two such runs per pane however many windows cover
+    it.  Each run is computed once: pane rows and run-start rows share one
+    position axis, and a RANGE-framed window function over
+    ``[start, start + length)`` gathers the panes of each run start.
+
+    Partitions are ``(mid, block)`` with ``block_windows`` window starts per
+    block; a pane near a block edge is copied into each block whose windows
+    reach it (about ``length / (slide * block_windows)`` extra copies), so a
+    busy device is split by time and no partition holds more than one block
+    of one device.
+
+    Columns: mid, first_j, last_j (window indices of the run), coupon_uids,
+    coupon_items, events, coupon_events, browsed.
+    """
+    pane_s = _pane_seconds(length_s, slide_s)
+    span = length_s // pane_s  # panes per window
+    step = slide_s // pane_s  # panes per slide
+    q = F.col("pane")
+    first_j = F.floor((q - F.lit(span) + F.lit(step)) / F.lit(step)).cast("long")  # first window holding q
+    last_j = F.floor(q / F.lit(step)).cast("long")  # last window holding q
+
+    def block_of(j: Column) -> Column:
+        return F.floor(j / F.lit(block_windows)).cast("long")
+
+    trail = F.transform(
+        F.filter(F.array_sort(F.col("posts")), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
+    )
+    coupons = F.size(F.filter(F.col("posts"), lambda p: p["event_id"] == F.lit(COUPON))).cast("long")
+    base = panes.select(
+        "mid",
+        "pane",
+        "uids",
+        "items",
+        "browsed",
+        coupons.alias("n_coupon"),
+        trail.alias("trail"),
+        first_j.alias("first_j"),
+        last_j.alias("last_j"),
+    )
+    pane_rows = base.select(
+        "mid",
+        F.explode(F.sequence(block_of(F.col("first_j")), block_of(F.col("last_j")))).alias("block"),
+        F.col("pane").alias("pos"),
+        F.lit(None).cast("long").alias("j"),
+        F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail").alias("p"),
+    )
+    starts = base.select("mid", F.explode(F.array("first_j", F.col("last_j") + 1)).alias("j"))
+    starts = starts.select("mid", block_of(F.col("j")).alias("block"), "j")
+    # Every block also starts a run, so runs never cross blocks.
+    block_heads = pane_rows.select("mid", "block", (F.col("block") * F.lit(block_windows)).alias("j"))
+    start_rows = starts.unionByName(block_heads).select(
+        "mid",
+        "block",
+        (F.col("j") * F.lit(step)).alias("pos"),
+        "j",
+        F.lit(None).cast(pane_rows.schema["p"].dataType).alias("p"),
+    )
+    frame = (
+        Window.partitionBy("mid", "block").orderBy("pos").rangeBetween(Window.currentRow, span - 1)
+    )
+    gathered = pane_rows.unionByName(start_rows).select(
+        "mid", "block", "j", F.collect_list("p").over(frame).alias("ps")
+    )
+    runs = gathered.where(F.col("j").isNotNull()).dropDuplicates(["mid", "block", "j"])
+    ordered = Window.partitionBy("mid", "block").orderBy("j")
+    block_end = (F.col("block") + 1) * F.lit(block_windows) - 1
+    nxt = F.lead("j").over(ordered) - 1
+    # Run ends come from every run start, empty ones included; then empty runs go.
+    runs = runs.select(
+        "mid",
+        "j",
+        F.least(F.coalesce(nxt, block_end), block_end).alias("last_j"),
+        "ps",
+    ).where(F.size("ps") > 0)
+    ps = F.col("ps")
+    return runs.select(
+        "mid",
+        F.col("j").alias("first_j"),
+        "last_j",
+        F.array_sort(F.array_distinct(F.flatten(F.transform(ps, lambda p: p["uids"])))).alias("coupon_uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(ps, lambda p: p["items"])))).alias("coupon_items"),
+        F.flatten(F.transform(F.array_sort(ps), lambda p: p["trail"])).alias("events"),
+        F.aggregate(ps, F.lit(0).cast("long"), lambda acc, p: acc + p["n_coupon"]).alias("coupon_events"),
+        F.exists(ps, lambda p: p["browsed"]).alias("browsed"),
+    )
+
+
+def segments_to_windows(segments: DataFrame, length_s: int = 300, slide_s: int = 5) -> DataFrame:
+    """Expand runs of identical windows to one row per window start."""
+    start_us = F.col("j") * F.lit(slide_s * MICROS)
+    rows = segments.select("*", F.explode(F.sequence("first_j", "last_j")).alias("j"))
+    return rows.select(
+        "mid",
+        F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + F.lit(length_s * MICROS)).alias("window_end"),
+        "coupon_uids",
+        "coupon_items",
+        "events",
+        "coupon_events",
+        "browsed",
+    )
+
+
+def device_windows(
+    panes: DataFrame, length_s: int = 300, slide_s: int = 5, block_windows: int = 720
+) -> DataFrame:
+    """Sliding device windows with their coupon accounts, items, trail and click flag."""
+    return segments_to_windows(window_segments(panes, length_s, slide_s, block_windows), length_s, slide_s)
+
+
 def alert_rule(windows: DataFrame, min_accounts: int = 3) -> DataFrame:
     """Windows with at least ``min_accounts`` coupon accounts and no item click."""
     return windows.where((F.size("coupon_uids") >= F.lit(min_accounts)) & ~F.col("browsed"))
@@ -130,7 +254,10 @@ def alerting_windows(
 ) -> DataFrame:
     """Every device window meeting the rule: mid, window_start, window_end, uids, item_ids, events."""
     panes = device_panes(evts, length_s, slide_s, time_col, order_millis)
-    hits = alert_rule(device_windows(panes, length_s, slide_s), min_accounts)
+    # The rule only reads a run's accounts and click flag, so runs are filtered
+    # before they are expanded to single windows.
+    runs = alert_rule(window_segments(panes, length_s, slide_s), min_accounts)
+    hits = segments_to_windows(runs, length_s, slide_s)
     return hits.select(
         "mid",
         "window_start",
