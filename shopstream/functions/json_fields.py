@@ -81,3 +81,19 @@ def stamped_json(obj_variant: Column, key: str, value: Column) -> Column:
     kept = F.map_filter(obj_variant, lambda k, v: k != F.lit(key))
     stamp = F.create_map(F.lit(key), value.cast("variant"))
     return F.to_json(F.map_concat(kept, stamp))
+
+
+def stamped_object_text(body: Column, key: str, value: Column) -> Column:
+    """The JSON object in ``body`` with ``key`` set to the number ``value``.
+
+    ``body`` must already be known to be a JSON object.  When neither the
+    text ``"key"`` nor any ``\\u`` escape (which could spell the key) occurs in
+    it, the object cannot hold that key, so the pair is inserted after the
+    opening brace without parsing; otherwise the object is rebuilt from its
+    parsed form (:func:`stamped_json`).
+    Surrounding white space is dropped, so the result is one line.
+    """
+    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    plain = ~F.contains(body, F.lit(f'"{key}"')) & ~F.contains(body, F.lit("\\u")) & trimmed.startswith("{")
+    inserted = F.concat(F.lit(f'{{"{key}":'), value.cast("string"), F.lit(","), F.substring(trimmed, 2, 1 << 30))
+    return F.when(plain, inserted).otherwise(stamped_json(json_object_variant(body), key, value))

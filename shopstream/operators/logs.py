@@ -17,12 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import (
-    field_text,
-    json_object_text,
-    json_object_variant,
-    stamped_json,
-)
+from shopstream.functions.json_fields import field_text, json_object_text, stamped_object_text
 from shopstream.functions.times import epoch_millis, utc_date, utc_hour
 from shopstream.sources.tables import LOG_POSTS, drop_copies
 
@@ -177,26 +172,22 @@ def stamp_and_route(posts: DataFrame) -> DataFrame:
     the body's object with ``ts`` set to the receive time in epoch ms, every
     other key and JSON type kept.  Unroutable posts carry the reason instead.
     """
-    obj = json_object_variant(F.col("body"))
+    # logType comes from a one-field json_tuple: a filter on it cannot be pushed
+    # under the generator, so the variant parse below runs once per post.
+    typed = body_fields(posts, [("log_type", "logType")], keep=("post_id", "received_at", "body"))
+    is_obj = F.when(F.col("log_type").isNotNull(), F.lit(True)).otherwise(json_object_text(F.col("body")).isNotNull())
+    reason = intake_reason(F.when(is_obj, F.lit(True)), F.col("log_type"))
     ts = epoch_millis(F.col("received_at"))
-    staged = posts.select(
-        "post_id",
-        "received_at",
-        "body",
-        obj.alias("_obj"),
-        ts.alias("ts"),
-        utc_date(F.col("received_at")).alias("log_date"),
-    ).withColumn("log_type", F.col("_obj").getItem("logType").cast("string"))
-    reason = intake_reason(F.col("_obj"), F.col("log_type"))
     topic = F.when(F.col("log_type") == F.lit(EVENT_TYPE), F.lit("event")).otherwise(F.lit("startup"))
-    return staged.select(
+    value = stamped_object_text(F.col("body"), "ts", ts)
+    return typed.select(
         "post_id",
         "received_at",
         "body",
-        "log_date",
+        utc_date(F.col("received_at")).alias("log_date"),
         F.when(reason.isNull(), topic).alias("topic"),
-        "ts",
-        F.when(reason.isNull(), stamped_json(F.col("_obj"), "ts", F.col("ts"))).alias("value"),
+        ts.alias("ts"),
+        F.when(reason.isNull(), value).alias("value"),
         reason.alias("reason"),
     )
 

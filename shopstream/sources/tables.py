@@ -41,6 +41,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    JSON parsing is the main per-row cost.  A large table arrives in many more
+    splits than cores and is left alone; a table stored as a few unsplittable
+    files would otherwise be parsed by a few tasks, so its raw rows are
+    redistributed (round robin) before any parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def drop_copies(df: DataFrame, table: str) -> DataFrame:
     """Keep one row per copy key of ``table`` (copies are identical rows)."""
     return df.dropDuplicates(COPY_KEYS[table])
@@ -48,17 +62,17 @@ def drop_copies(df: DataFrame, table: str) -> DataFrame:
 
 def log_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App-log posts: post_id, received_at, body."""
-    return read_table(spark, tables_dir, LOG_POSTS)
+    return spread_if_few_splits(read_table(spark, tables_dir, LOG_POSTS))
 
 
 def change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured database change log, one row per log entry."""
-    return read_table(spark, tables_dir, CHANGE_ENTRIES)
+    return spread_if_few_splits(read_table(spark, tables_dir, CHANGE_ENTRIES))
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages captured from the order and order-line topics."""
-    return read_table(spark, tables_dir, TOPIC_RECORDS)
+    return spread_if_few_splits(read_table(spark, tables_dir, TOPIC_RECORDS))
 
 
 def sale_detail_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -329,3 +329,12 @@ def test_approximate_counts_within_three_percent(spark, sf01):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.03 * n
+
+
+def test_stamp_replaces_client_ts_in_every_spelling(spark):
+    from shopstream.functions.json_fields import stamped_object_text
+
+    # Made-up bodies: an escaped key, a nested ts, and no ts at all.
+    rows = [('{"\\u0074s": 5, "a": 1}',), ('  {"a": {"ts": 1}}\n',), ('{"a":"x"}',)]
+    got = [json.loads(r[0]) for r in spark.createDataFrame(rows, "b string").select(stamped_object_text(F.col("b"), "ts", F.lit(9))).collect()]
+    assert got == [{"a": 1, "ts": 9}, {"a": {"ts": 1}, "ts": 9}, {"ts": 9, "a": "x"}]
