@@ -10,8 +10,6 @@ Leading and trailing white space around the object is accepted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +27,6 @@ def json_object_variant(body: Column) -> Column:
     return F.from_json(body, VARIANT_MAP)
 
 
-def field_text(obj: Column, key: str) -> Column:
-    """Text of one key of a parsed object; NULL when absent or JSON null."""
-    return obj.getItem(key)
-
-
-def normalized_key(name: Column | str) -> Column:
-    """Key as compared by lenient binding: lower case, underscores removed."""
-    c = F.col(name) if isinstance(name, str) else name
-    return F.lower(F.regexp_replace(c, "_", ""))
-
 
 def _normalize_literal(name: str) -> str:
     return name.replace("_", "").lower()
@@ -66,11 +54,6 @@ def lenient_field(entries: Column, field: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
-def bind_lenient(obj: Column, fields: Iterable[str]) -> list[Column]:
-    """Columns for each record field bound leniently from a parsed object."""
-    entries = lenient_entries(obj)
-    return [lenient_field(entries, f).alias(f) for f in fields]
-
 
 def stamped_json(obj_variant: Column, key: str, value: Column) -> Column:
     """Serialise a parsed object with ``key`` set to ``value``, replacing any old value.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import field_text, json_object_text, stamped_object_text
+from shopstream.functions.json_fields import json_object_text, stamped_object_text
 from shopstream.functions.times import epoch_millis, utc_date, utc_hour
 from shopstream.sources.tables import LOG_POSTS, drop_copies
 
@@ -49,19 +49,8 @@ EVENT_FIELDS = [
 ]
 
 
-def with_parsed_body(posts: DataFrame) -> DataFrame:
-    """Add ``_obj`` (the body as key -> text, NULL if not an object) and ``log_type``."""
-    obj = json_object_text(F.col("body"))
-    return posts.withColumn("_obj", obj).withColumn("log_type", field_text(F.col("_obj"), "logType"))
 
 
-def is_startup(log_type: Column, obj: Column) -> Column:
-    return obj.isNotNull() & log_type.isNotNull() & (log_type != F.lit(EVENT_TYPE))
-
-
-def is_event(log_type: Column, obj: Column) -> Column:
-    return obj.isNotNull() & (log_type == F.lit(EVENT_TYPE))
-
 
 def non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
@@ -129,14 +118,6 @@ def event_records(posts: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(obj: Column, log_type: Column, uid: Column) -> Column:
-    """First failing check of a post, or NULL when it can be routed and counted."""
-    return (
-        F.when(obj.isNull(), F.lit("bad_json"))
-        .when(log_type.isNull(), F.lit("no_log_type"))
-        .when((log_type != F.lit(EVENT_TYPE)) & ~non_empty(uid), F.lit("no_uid"))
-    )
-
 
 def rejected_posts(posts: DataFrame) -> DataFrame:
     """Posts failing a check, with the first failing check (copies not yet removed).

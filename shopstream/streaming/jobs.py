@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.times import utc_date
 from shopstream.operators import alerts, changes, logs, orders
 from shopstream.operators.activity import ACTIVE_USER_COLUMNS, earliest_startup_struct
 from shopstream.sources.sinks import overwrite_partitions, read_keyed_table, write_batch_version
@@ -249,6 +248,40 @@ def read_users(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+ORDER_STATE_FIELDS = ["id", "order_status", "user_id", "total_amount", "create_time", "operate_time", "province_id"]
+
+
+def start_orders_current(
+    entries: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Merge captured order inserts, updates and deletes into the current order table.
+
+    Every change is stored as a version keyed by id; a delete is kept as a
+    tombstone so that it hides earlier versions.  Replaying a batch rewrites
+    its own version, so replaying the same changes gives the same table.
+    """
+    rows = changes.table_rows(entries, "order_info", ["INSERT", "UPDATE", "DELETE"], ORDER_STATE_FIELDS)
+    rows = rows.where(F.col("id").isNotNull() & (F.col("id") != F.lit(""))).drop("executed_at")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_version(batch, table_dir, batch_id)
+
+    return _start(rows, "orders_current", checkpoint_dir, sink, trigger)
+
+
+def read_orders_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current orders: the latest change per id, ids whose latest change is a delete left out."""
+    current = read_keyed_table(spark, table_dir, ["id"], F.struct("sequence", "row_index"))
+    live = current.where(F.col("event_type") != F.lit("DELETE"))
+    return live.select(*ORDER_STATE_FIELDS, F.col("sequence").alias("last_sequence"))
+
+
+def start_preview(df: DataFrame, name: str, rows: int = 1000, trigger: dict | None = None) -> StreamingQuery:
+    """Print up to ``rows`` rows of every micro-batch to the console, for watching a stream."""
+    writer = df.writeStream.queryName(name).format("console").option("numRows", str(rows)).option("truncate", "false")
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def start_order_ingest(
     records: DataFrame,
     orders_dir: str,

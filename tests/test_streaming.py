@@ -169,3 +169,49 @@ def test_order_ingest_and_line_join_streams_equal_batch(spark, sf001, scratch_di
     streamed = spark.read.parquet(pairs_dir)
     batch = orders.order_line_join_job(spark, sf001)
     assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_user_dimension_stream_and_active_user_compaction(spark, sf001, scratch_dir):
+    src = os.path.join(sf001, "change_entries.parquet")
+    schema = spark.read.parquet(src).schema
+    watch = os.path.join(scratch_dir, "in")
+    users = os.path.join(scratch_dir, "users")
+    drop_chunks(spark, src, watch, "sequence", [0, 1, 2, 3])
+    run_to_end(jobs.start_user_dimension(table_stream(spark, watch, schema, 1), users, os.path.join(scratch_dir, "c"), trigger=AVAILABLE_NOW))
+    assert sorted_rows(jobs.read_users(spark, users)) == sorted_rows(changes.user_dimension_job(spark, sf001))
+
+    posts_src = os.path.join(sf001, "log_posts.parquet")
+    posts_watch = os.path.join(scratch_dir, "posts")
+    table = os.path.join(scratch_dir, "active_users")
+    drop_chunks(spark, posts_src, posts_watch, "post_id", [0, 1, 2, 3])
+    posts = table_stream(spark, posts_watch, spark.read.parquet(posts_src).schema, 1)
+    run_to_end(jobs.start_dau_job(posts, table, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c2"), trigger=AVAILABLE_NOW))
+    compacted = os.path.join(scratch_dir, "compacted")
+    jobs.compact_active_users(spark, table, compacted, ["2025-12-01", "2025-12-02"])
+    got = spark.read.parquet(compacted).select(*jobs.ACTIVE_USER_COLUMNS)
+    want = activity.dau_job(spark, sf001).where(F.col("log_date").isin("2025-12-01", "2025-12-02"))
+    assert got.count() > 0
+    assert sorted_rows(got.withColumn("log_date", F.col("log_date").cast("date"))) == sorted_rows(want)
+
+
+def test_orders_current_stream_equals_batch_and_replays_cleanly(spark, sf001, scratch_dir):
+    src = os.path.join(sf001, "change_entries.parquet")
+    schema = spark.read.parquet(src).schema
+    watch = os.path.join(scratch_dir, "in")
+    table = os.path.join(scratch_dir, "orders")
+    drop_chunks(spark, src, watch, "sequence", [0, 1])
+    run_to_end(jobs.start_orders_current(table_stream(spark, watch, schema, 1), table, os.path.join(scratch_dir, "c"), trigger=AVAILABLE_NOW))
+    drop_chunks(spark, src, watch, "sequence", [2, 3])
+    # The same changes again, as a replay after a capture restart would deliver them.
+    drop_chunks(spark, src, watch, "sequence", [2, 3])
+    run_to_end(jobs.start_orders_current(table_stream(spark, watch, schema, 1), table, os.path.join(scratch_dir, "c"), trigger=AVAILABLE_NOW))
+    assert sorted_rows(jobs.read_orders_current(spark, table)) == sorted_rows(changes.orders_current_from_changes(spark, sf001))
+
+
+def test_preview_prints_batches(spark, sf001, scratch_dir):
+    src = os.path.join(sf001, "skus.parquet")
+    spark.read.parquet(src).write.parquet(os.path.join(scratch_dir, "part"))
+    stream = table_stream(spark, os.path.join(scratch_dir, "part"), spark.read.parquet(src).schema)
+    q = jobs.start_preview(stream, "sku_preview", rows=5, trigger=AVAILABLE_NOW)
+    q.awaitTermination(120)
+    assert q.exception() is None and q.lastProgress["numInputRows"] > 0
