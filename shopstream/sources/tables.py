@@ -49,8 +49,13 @@ def spread_if_few_splits(df: DataFrame) -> DataFrame:
     files would otherwise be parsed by a few tasks, so its raw rows are
     redistributed (round robin) before any parsing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) plan the scan remotely.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
