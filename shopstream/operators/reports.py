@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.text import share_text
 from shopstream.functions.times import as_date, previous_day, received_between
 from shopstream.operators.activity import first_days, first_startups, hour_frame
 from shopstream.operators.logs import non_empty
 from shopstream.operators.sales import (
     AGE_BANDS,
-    age_share,
-    gender_share,
+    GENDER_OPTIONS,
+    hit_summary,
     keyword_hits,
     terms_facet,
     top_hits,
@@ -104,29 +105,15 @@ def hourly_dense(spark: SparkSession, hourly: DataFrame) -> DataFrame:
     )
 
 
-def _options(rows: DataFrame, order_key: Column, name_col: str) -> Column:
-    """Scalar subquery: the rows as an ordered array of (name, value) options."""
-    return rows.select(
-        F.transform(
-            F.array_sort(
-                F.collect_list(
-                    F.struct(order_key.alias("k"), F.col(name_col).alias("name"), F.col("share_text").alias("value"))
-                )
-            ),
-            lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")),
-        )
-    ).scalar()
-
-
 def sale_detail_response(spark: SparkSession, rows: DataFrame, keyword: str, page: int, size: int) -> DataFrame:
-    """One nested row: total hits, gender and age pie options, and one page of hits."""
-    hits = keyword_hits(rows, keyword)
-    total = hits.select(F.count("*").cast("int")).scalar()
-    genders = gender_share(spark, hits)
-    gender_opts = _options(genders, F.when(F.col("gender") == F.lit("M"), 0).otherwise(1), "name")
-    ages = age_share(hits)
-    band_order = F.array_position(F.array(*[F.lit(b) for b in AGE_BANDS]), F.col("band"))
-    age_opts = _options(ages, band_order, "band")
+    """One nested row: total hits, gender and age pie options, and one page of hits.
+
+    Total, gender and age counts come from one pass over the hits; the page
+    is a distributed top-k.
+    """
+    summary = hit_summary(keyword_hits(rows, keyword)).select(
+        F.struct(*[F.col(c) for c in ["total", *[f"g_{g}" for g, _ in GENDER_OPTIONS], *[f"b{i}" for i in range(len(AGE_BANDS))]]])
+    ).scalar()
     page_rows = top_hits(rows, keyword, page, size).select("rank", *typed_hit_columns())
     detail = page_rows.select(
         F.transform(
@@ -134,11 +121,27 @@ def sale_detail_response(spark: SparkSession, rows: DataFrame, keyword: str, pag
             lambda x: x["v"],
         )
     ).scalar()
+    # Subqueries are projected first; the option arrays below only read columns.
+    base = spark.range(1).select(summary.alias("s"), detail.alias("detail"))
+    s = F.col("s")
+    total = s["total"]
+    gender_opts = F.array(
+        *[F.struct(F.lit(name).alias("name"), share_text(s[f"g_{g}"], total).alias("value")) for g, name in GENDER_OPTIONS]
+    )
+    bands = F.array(
+        *[
+            F.struct(F.lit(n).alias("name"), share_text(s[f"b{i}"], total).alias("value"), s[f"b{i}"].alias("n"))
+            for i, n in enumerate(AGE_BANDS)
+        ]
+    )
+    age_opts = F.transform(
+        F.filter(bands, lambda o: o["n"] > 0), lambda o: F.struct(o["name"].alias("name"), o["value"].alias("value"))
+    )
     stats = F.array(
         F.struct(F.lit(GENDER_TITLE).alias("title"), gender_opts.alias("options")),
         F.struct(F.lit(AGE_TITLE).alias("title"), age_opts.alias("options")),
     )
-    return spark.range(1).select(total.alias("total"), stats.alias("stats"), detail.alias("detail"))
+    return base.select(total.cast("int").alias("total"), stats.alias("stats"), "detail")
 
 
 def sale_search_response(

@@ -338,3 +338,12 @@ def test_stamp_replaces_client_ts_in_every_spelling(spark):
     rows = [('{"\\u0074s": 5, "a": 1}',), ('  {"a": {"ts": 1}}\n',), ('{"a":"x"}',)]
     got = [json.loads(r[0]) for r in spark.createDataFrame(rows, "b string").select(stamped_object_text(F.col("b"), "ts", F.lit(9))).collect()]
     assert got == [{"a": 1, "ts": 9}, {"a": {"ts": 1}, "ts": 9}, {"ts": 9, "a": "x"}]
+
+
+def test_empty_keyword_gives_empty_responses(spark):
+    rows = sale_rows(spark, [("red widget", "M", "30"), ("blue bolt", "F", "19")])
+    assert sales.top_hits(rows, "", 1, 5).count() == 0
+    assert sales.relevance_ranked(spark, rows, " !! ").count() == 0
+    resp = reports.sale_detail_response(spark, rows, "", 1, 5).collect()[0]
+    assert resp.total == 0 and resp.detail == []
+    assert [o.value for o in resp.stats[0].options] == [None, None] and resp.stats[1].options == []
