@@ -237,20 +237,29 @@ def active_users(starts: DataFrame) -> DataFrame:
     return first.select("log_date", "uid", *[F.col(f"f.{c}").alias(c) for c in ACTIVE_USER_COLUMNS[2:]])
 
 
-def approx_dau_daily(starts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per day (relative std. error ``rsd``)."""
-    return _with_uid(starts).groupBy("log_date").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("dau_estimate")
-    )
+def distinct_estimate(col: F.Column, lg_config_k: int) -> F.Column:
+    """Estimated distinct non-null values of ``col`` from a HyperLogLog sketch.
+
+    Apache DataSketches HLL with ``2 ** lg_config_k`` buckets: exact while the
+    sketch is sparse (small counts), about ``1.04 / sqrt(2 ** lg_config_k)``
+    relative standard error beyond (0.4% at 16).  Sketches merge, so hourly
+    sketches can be stored and unioned into days.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_dau_daily(starts: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct accounts per day."""
+    return _with_uid(starts).groupBy("log_date").agg(distinct_estimate(F.col("uid"), lg_config_k).alias("dau_estimate"))
 
 
-def approx_hourly_actives(posts_typed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct accounts and devices per UTC hour."""
+def approx_hourly_actives(posts_typed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct accounts and devices per UTC hour."""
     uid = F.when(non_empty(F.col("uid")), F.col("uid"))
     mid = F.when(non_empty(F.col("mid")), F.col("mid"))
     return posts_typed.groupBy(
         utc_date(F.col("received_at")).alias("log_date"), utc_hour(F.col("received_at")).alias("log_hour")
     ).agg(
-        F.approx_count_distinct(uid, rsd).cast("double").alias("accounts_estimate"),
-        F.approx_count_distinct(mid, rsd).cast("double").alias("devices_estimate"),
+        distinct_estimate(uid, lg_config_k).alias("accounts_estimate"),
+        distinct_estimate(mid, lg_config_k).alias("devices_estimate"),
     )

@@ -70,12 +70,12 @@ def dau_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_dau_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate daily active accounts (HyperLogLog++, about 1% standard error)."""
+    """Approximate daily active accounts from HyperLogLog sketches (about 0.4% relative error)."""
     return activity.approx_dau_daily(_startups(spark, tables_dir))
 
 
 def approx_hourly_actives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct accounts and devices per hour, startups and events alike."""
+    """Approximate distinct accounts and devices per hour from HyperLogLog sketches, any log kind."""
     fields = [("log_type", "logType"), ("uid", "uid"), ("mid", "mid")]
     parsed = logs.body_fields(log_posts(spark, tables_dir), fields, keep=("received_at",))
     return activity.approx_hourly_actives(parsed.where(F.col("log_type").isNotNull()))

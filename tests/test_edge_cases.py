@@ -347,3 +347,18 @@ def test_empty_keyword_gives_empty_responses(spark):
     resp = reports.sale_detail_response(spark, rows, "", 1, 5).collect()[0]
     assert resp.total == 0 and resp.detail == []
     assert [o.value for o in resp.stats[0].options] == [None, None] and resp.stats[1].options == []
+
+
+def test_hourly_estimates_within_three_percent(spark, sf01):
+    posts = spark.read.parquet(os.path.join(sf01, "log_posts.parquet"))
+    typed = logs.body_fields(posts, [("log_type", "logType"), ("uid", "uid"), ("mid", "mid")], keep=("received_at",))
+    typed = typed.where(F.col("log_type").isNotNull())
+    approx = {(r.log_date, r.log_hour): (r.accounts_estimate, r.devices_estimate) for r in activity.approx_hourly_actives(typed).collect()}
+    uid = F.when(F.col("uid") != "", F.col("uid"))
+    mid = F.when(F.col("mid") != "", F.col("mid"))
+    keys = [F.to_date("received_at").alias("log_date"), F.date_format("received_at", "HH").alias("log_hour")]
+    exact = typed.groupBy(*keys).agg(F.count_distinct(uid).alias("a"), F.count_distinct(mid).alias("d")).collect()
+    assert len(exact) == len(approx)
+    for r in exact:
+        a, d = approx[(r.log_date, r.log_hour)]
+        assert abs(a - r.a) <= 0.03 * r.a and abs(d - r.d) <= 0.03 * r.d
