@@ -61,8 +61,16 @@ def spread_if_few_splits(df: DataFrame) -> DataFrame:
 
 
 def drop_copies(df: DataFrame, table: str) -> DataFrame:
-    """Keep one row per copy key of ``table`` (copies are identical rows)."""
-    return df.dropDuplicates(COPY_KEYS[table])
+    """Keep one row per copy key of ``table``.
+
+    Rows equal in the copy key are identical, so ``distinct()`` over the
+    projected columns gives the same rows; it plans as a hash aggregate
+    instead of a sort-based one.  Map columns cannot be grouped on, so a
+    projection holding one falls back to de-duplicating by the key.
+    """
+    if any(f.dataType.typeName() == "map" for f in df.schema.fields):
+        return df.dropDuplicates(COPY_KEYS[table])
+    return df.distinct()
 
 
 def log_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
