@@ -42,12 +42,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
+    """Spread rows over every core when the scan yields far fewer splits than cores.
 
     JSON parsing is the main per-row cost.  A large table arrives in many more
     splits than cores and is left alone; a table stored as a few unsplittable
-    files would otherwise be parsed by a few tasks, so its raw rows are
-    redistributed (round robin) before any parsing.
+    files (at most a quarter as many splits as cores) would otherwise be
+    parsed by a few tasks, so its raw rows are redistributed (round robin)
+    before any parsing.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -55,7 +56,7 @@ def spread_if_few_splits(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without a local context (Spark Connect) plan the scan remotely.
         return df
-    if splits < cores:
+    if splits * 4 <= cores:
         return df.repartition(cores)
     return df
 

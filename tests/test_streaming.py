@@ -160,10 +160,19 @@ def test_order_ingest_and_line_join_streams_equal_batch(spark, sf001, scratch_di
     got_rejects = spark.read.parquet(rejected).drop("batch_id").dropDuplicates(["kafka_partition", "msg_offset"])
     assert sorted_rows(got_rejects) == sorted_rows(orders.order_rejects(spark, sf001))
 
+    # The join restarts from its checkpoint halfway; pairs across the stop still match once.
+    half = os.path.join(scratch_dir, "half")
+    drop_chunks(spark, src, half, "broker_ts", [0, 1])
     pairs_dir = os.path.join(scratch_dir, "pairs")
     run_to_end(
         jobs.start_order_line_join(
-            table_stream(spark, watch, schema, 1), pairs_dir, os.path.join(scratch_dir, "c2"), trigger=AVAILABLE_NOW
+            table_stream(spark, half, schema, 1), pairs_dir, os.path.join(scratch_dir, "c2"), trigger=AVAILABLE_NOW
+        )
+    )
+    drop_chunks(spark, src, half, "broker_ts", [2, 3])
+    run_to_end(
+        jobs.start_order_line_join(
+            table_stream(spark, half, schema, 1), pairs_dir, os.path.join(scratch_dir, "c2"), trigger=AVAILABLE_NOW
         )
     )
     streamed = spark.read.parquet(pairs_dir)
