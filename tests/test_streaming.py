@@ -15,12 +15,13 @@ from shopstream.streaming import jobs
 AVAILABLE_NOW = {"availableNow": True}
 
 
-@pytest.fixture(scope="module")
-def sf001():
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf001(request):
+    """The smallest tables, and the small copy with nulls, repeated rows and repeated keys."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, "sf0.001")
+    return os.path.join(root, request.param)
 
 
 def drop_chunks(spark, src, watch_dir, key, chunks, parts=4):
