@@ -276,6 +276,27 @@ def read_orders_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return live.select(*ORDER_STATE_FIELDS, F.col("sequence").alias("last_sequence"))
 
 
+def start_topic_publisher(
+    messages: DataFrame,
+    bootstrap_servers: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish unkeyed ``(topic, value)`` rows to Kafka, each row to its own topic.
+
+    Feed it the routed output of the intake or change-capture operators
+    (``logs.stamp_and_route`` filtered to routable posts, or
+    ``changes.routed_changes``).  Needs the Spark Kafka connector.
+    """
+    writer = (
+        messages.select("topic", F.col("value").cast("string").alias("value"))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def start_preview(df: DataFrame, name: str, rows: int = 1000, trigger: dict | None = None) -> StreamingQuery:
     """Print up to ``rows`` rows of every micro-batch to the console, for watching a stream."""
     writer = df.writeStream.queryName(name).format("console").option("numRows", str(rows)).option("truncate", "false")
