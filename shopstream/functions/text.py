@@ -92,3 +92,10 @@ def share_text(count: Column, total: Column) -> Column:
     cents = F.lpad(F.pmod(rounded, F.lit(100)).cast("string"), 2, "0")
     lead = F.when(whole == 0, F.lit("")).otherwise(whole.cast("string"))
     return F.when(total > 0, F.concat(lead, F.lit("."), cents))
+
+
+def plain_number_text(number: Column) -> Column:
+    """A double written in plain decimal (no exponent, no trailing zeros): 12345678.9, 370.31, 5."""
+    fixed = number.try_cast("decimal(38,12)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(plain, number.cast("string"))

@@ -149,3 +149,11 @@ def test_local_datetime_matches_model(spark):
         values.append(f"{y:04d}-{m:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(is_local_datetime(F.col("v"))).collect()]
     assert got == [py_valid_time(v) for v in values]
+
+
+def test_plain_number_text(spark):
+    from shopstream.functions.text import plain_number_text
+
+    values = [370.31, 12345678.9, 5.0, 0.5, -2.25, 1e7, None]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_number_text(F.col("v"))).collect()]
+    assert got == ["370.31", "12345678.9", "5", "0.5", "-2.25", "10000000", None]
