@@ -132,6 +132,7 @@ def read_active_users(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_coupon_alert_job(
     posts: DataFrame,
+    state_dir: str,
     alerts_dir: str,
     checkpoint_dir: str,
     length_s: int = 300,
@@ -142,48 +143,90 @@ def start_coupon_alert_job(
 ) -> StreamingQuery:
     """Flag coupon abuse per device window and store at most one alert per device-minute.
 
-    Windows are emitted in append mode, once the watermark passes their end,
-    so a later click can no longer cancel an alert that was stored.  Each
-    window keeps the set of distinct posts, which also absorbs re-delivered
-    copies.  Alerts are upserted by alert_id; the latest window wins.
+    The stream keeps one state row per device pane (``gcd(length, slide)``
+    seconds) and emits a pane once the event-time watermark passes its end,
+    so a later click can no longer change it.  Each micro-batch stores its
+    final panes under ``state_dir/panes`` (partitioned by day) and advances a
+    pane clock, the latest end of any final pane.  Every window ending after
+    the previous clock and at or before the new one has all its panes stored;
+    those windows are computed as runs of identical windows (as in the batch
+    job), filtered by the rule, throttled to one per device-minute and
+    upserted by alert_id.  A replayed batch rewrites its own panes, clock and
+    alerts.
     """
+    pane_s = alerts._pane_seconds(length_s, slide_s)
+    pane_us = pane_s * alerts.MICROS
     evts = logs.events(posts).where(F.col("mid").isNotNull())
     is_coupon = F.col("event_id") == F.lit(alerts.COUPON)
-    windows = (
+    panes = (
         evts.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", f"{length_s} seconds", f"{slide_s} seconds").alias("w"), "mid")
+        .groupBy(F.window("received_at", f"{pane_s} seconds").alias("w"), "mid")
         .agg(
             F.collect_set(F.struct(F.col("ts").alias("t"), "event_id", "post_id")).alias("posts"),
             F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
             F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
             F.bool_or(F.coalesce(F.col("event_id") == F.lit(alerts.CLICK_ITEM), F.lit(False))).alias("browsed"),
         )
+        .select(
+            "mid",
+            F.floor(F.unix_micros(F.col("w.start")) / F.lit(pane_us)).cast("long").alias("pane"),
+            "posts",
+            "uids",
+            "items",
+            "browsed",
+        )
     )
-    trail = F.transform(
-        F.filter(F.array_sort(F.col("posts")), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
-    )
-    shaped = windows.select(
-        "mid",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        F.array_sort("uids").alias("coupon_uids"),
-        F.array_sort("items").alias("coupon_items"),
-        trail.alias("events"),
-        "browsed",
-    )
+    panes_dir, clock_dir = f"{state_dir}/panes", f"{state_dir}/clock"
+    day_panes = 86400 // pane_s if 86400 % pane_s == 0 else 1
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        hits = alerts.alert_rule(batch, min_accounts).select(
-            "mid",
-            "window_start",
-            "window_end",
-            F.col("coupon_uids").alias("uids"),
-            F.col("coupon_items").alias("item_ids"),
-            "events",
+        spark = batch.sparkSession
+        batch = batch.withColumn("pane_day", F.floor(F.col("pane") / F.lit(day_panes)).cast("long")).persist()
+        overwrite_partitions(
+            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).repartition("pane_day"),
+            panes_dir,
+            ["pane_day", "batch_id"],
+        )
+        newest = batch.agg(F.max("pane")).first()[0]
+        earlier = _read_clock(spark, clock_dir, batch_id)
+        known = [x for x in (earlier, None if newest is None else newest + 1) if x is not None]
+        clock = max(known) if known else None
+        spark.createDataFrame([(int(batch_id), clock)], "batch_id long, clock long").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(clock_dir)
+        batch.unpersist()
+        if clock is None or clock == earlier:
+            return
+        # Windows ending in (earlier, clock] panes; they need panes from one window length before.
+        start_pane = (earlier if earlier is not None else _first_pane(spark, panes_dir)) - length_s // pane_s
+        stored = spark.read.parquet(panes_dir).where(
+            (F.col("pane_day") >= F.lit(start_pane // day_panes)) & (F.col("pane_day") <= F.lit(clock // day_panes))
+        )
+        stored = stored.where((F.col("pane") >= F.lit(start_pane)) & (F.col("pane") < F.lit(clock)))
+        stored = stored.dropDuplicates(["mid", "pane"]).drop("pane_day", "batch_id")
+        runs = alerts.alert_rule(alerts.window_segments(stored, length_s, slide_s), min_accounts)
+        windows = alerts.segments_to_windows(runs, length_s, slide_s)
+        end_pane = F.floor(F.unix_micros(F.col("window_end")) / F.lit(pane_us))
+        final = windows.where((end_pane <= F.lit(clock)) & (end_pane > F.lit(earlier if earlier is not None else -(2**62))))
+        hits = final.select(
+            "mid", "window_start", "window_end", F.col("coupon_uids").alias("uids"), F.col("coupon_items").alias("item_ids"), "events"
         )
         write_batch_version(alerts.throttle_alerts(hits), alerts_dir, batch_id)
 
-    return _start(shaped, "coupon_alert_job", checkpoint_dir, sink, trigger)
+    return _start(panes, "coupon_alert_job", checkpoint_dir, sink, trigger)
+
+
+def _read_clock(spark: SparkSession, clock_dir: str, batch_id: int):
+    """The pane clock reached before ``batch_id`` (None before the first pane)."""
+    try:
+        clocks = spark.read.parquet(clock_dir)
+    except Exception:
+        return None
+    return clocks.where(F.col("batch_id") < F.lit(int(batch_id))).agg(F.max("clock")).first()[0]
+
+
+def _first_pane(spark: SparkSession, panes_dir: str) -> int:
+    return spark.read.parquet(panes_dir).agg(F.min("pane")).first()[0]
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:

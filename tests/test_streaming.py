@@ -106,6 +106,7 @@ def test_coupon_alert_stream_equals_batch(spark, sf001, scratch_dir):
     posts = spark.read.parquet(src)
     schema = posts.schema
     watch = os.path.join(scratch_dir, "in")
+    state = os.path.join(scratch_dir, "state")
     stored = os.path.join(scratch_dir, "alerts")
     ckpt = os.path.join(scratch_dir, "ckpt")
     # Rule with a one-hour window and one-minute slide so the small table alerts.
@@ -113,16 +114,24 @@ def test_coupon_alert_stream_equals_batch(spark, sf001, scratch_dir):
     # Long enough that no post of the table is too late for its windows.
     lateness = "30 days"
 
+    def start():
+        stream = table_stream(spark, watch, schema, 1)
+        return jobs.start_coupon_alert_job(stream, state, stored, ckpt, lateness=lateness, trigger=AVAILABLE_NOW, **params)
+
     drop_chunks(spark, src, watch, "post_id", [0, 1])
-    run_to_end(jobs.start_coupon_alert_job(table_stream(spark, watch, schema, 1), stored, ckpt, lateness=lateness, trigger=AVAILABLE_NOW, **params))
+    run_to_end(start())
     drop_chunks(spark, src, watch, "post_id", [2, 3])
-    # A made-up post far after the data moves the watermark past every real window.
+    # Two made-up posts far after the data: the second moves the watermark past the
+    # first, whose final pane moves the pane clock past every real window.
     closing = spark.createDataFrame(
-        [(10**12, "2030-01-01 00:00:00", '{"logType":"event","mid":"closing","eventId":"addCart"}')],
+        [
+            (10**12, "2030-01-01 00:00:00", '{"logType":"event","mid":"closing","eventId":"addCart"}'),
+            (10**12 + 1, "2030-03-01 00:00:00", '{"logType":"event","mid":"closing","eventId":"addCart"}'),
+        ],
         "post_id long, received_at string, body string",
     ).select("post_id", F.to_timestamp("received_at").alias("received_at"), "body")
-    closing.write.mode("append").parquet(watch)
-    run_to_end(jobs.start_coupon_alert_job(table_stream(spark, watch, schema, 1), stored, ckpt, lateness=lateness, trigger=AVAILABLE_NOW, **params))
+    closing.coalesce(1).write.mode("append").parquet(watch)
+    run_to_end(start())
 
     streamed = jobs.read_alerts(spark, stored)
     batch = alerts.coupon_alert_job(spark, sf001, **params)
