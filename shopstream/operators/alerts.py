@@ -73,7 +73,12 @@ def _window_index_range(pane: Column, pane_s: int, length_s: int, slide_s: int)
     start_s = pane * F.lit(pane_s)
     lo = F.floor((start_s - F.lit(length_s)) / F.lit(slide_s)).cast("long") + 1
     hi = F.floor(start_s / F.lit(slide_s)).cast("long")
-    return F.sequence(lo, hi)
+    return ascending(lo, hi)
+
+
+def ascending(lo: Column, hi: Column) -> Column:
+    """lo, lo + 1, ..., hi; empty when lo > hi (sequence alone would count down)."""
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
 def device_windows_fanout(panes: DataFrame, length_s: int = 300, slide_s: int = 5) -> DataFrame:
@@ -170,7 +175,7 @@ def window_segments(
     )
     pane_rows = base.select(
         "mid",
-        F.explode(F.sequence(block_of(F.col("first_j")), block_of(F.col("last_j")))).alias("block"),
+        F.explode(ascending(block_of(F.col("first_j")), block_of(F.col("last_j")))).alias("block"),
         F.col("pane").alias("pos"),
         F.lit(None).cast("long").alias("j"),
         F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail").alias("p"),

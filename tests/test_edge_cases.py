@@ -362,3 +362,20 @@ def test_hourly_estimates_within_three_percent(spark, sf01):
     for r in exact:
         a, d = approx[(r.log_date, r.log_hour)]
         assert abs(a - r.a) <= 0.03 * r.a and abs(d - r.d) <= 0.03 * r.d
+
+
+def test_windows_with_gaps_between_them(spark):
+    # Made-up events on one device; windows of 60 s start every 300 s.
+    base = ts("2025-12-10 00:00:00")
+    offsets = [5, 59, 60, 299, 300, 310, 601, 900, 959]
+    rows = [(i, base + dt.timedelta(seconds=o), event("d", str(i % 4), "coupon")) for i, o in enumerate(offsets)]
+    evts = logs.events(posts_df(spark, rows))
+    panes = alerts.device_panes(evts, 60, 300)
+    got = {(r.window_start, r.coupon_events) for r in alerts.device_windows(panes, 60, 300, 2).collect()}
+    brute = {(r.window_start, r.coupon_events) for r in alerts.device_windows_fanout(panes, 60, 300).collect()}
+    starts = {}
+    for o in offsets:
+        if o % 300 < 60:
+            starts[o - o % 300] = starts.get(o - o % 300, 0) + 1
+    want = {(base + dt.timedelta(seconds=k), v) for k, v in starts.items()}
+    assert got == brute == want
