@@ -51,14 +51,20 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_tables(request) -> str:
+    """Tables the SQL comparisons run on: sf0.01, and the small copy with nulls and repeats."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
-def duck(sf01):
+def duck(oracle_tables):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        path = os.path.join(sf01, f"{t}.parquet")
+        path = os.path.join(oracle_tables, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     yield con
     con.close()
