@@ -256,12 +256,13 @@ def alerting_windows(
     min_accounts: int = 3,
     time_col: str = "received_at",
     order_millis: bool = False,
+    block_windows: int = 720,
 ) -> DataFrame:
     """Every device window meeting the rule: mid, window_start, window_end, uids, item_ids, events."""
     panes = device_panes(evts, length_s, slide_s, time_col, order_millis)
     # The rule only reads a run's accounts and click flag, so runs are filtered
     # before they are expanded to single windows.
-    runs = alert_rule(window_segments(panes, length_s, slide_s), min_accounts)
+    runs = alert_rule(window_segments(panes, length_s, slide_s, block_windows), min_accounts)
     hits = segments_to_windows(runs, length_s, slide_s)
     return hits.select(
         "mid",

@@ -13,26 +13,38 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_device_windows(
-    spark: SparkSession, tables_dir: str, length_s: int = 300, slide_s: int = 5
+    spark: SparkSession, tables_dir: str, length_s: int = 300, slide_s: int = 5, block_windows: int = 720
 ) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, event trail, click flag."""
     panes = alerts.device_panes(_events(spark, tables_dir), length_s, slide_s)
-    return alerts.device_windows(panes, length_s, slide_s)
+    return alerts.device_windows(panes, length_s, slide_s, block_windows)
 
 
 def alert_windows(
-    spark: SparkSession, tables_dir: str, length_s: int = 300, slide_s: int = 5, min_accounts: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    length_s: int = 300,
+    slide_s: int = 5,
+    min_accounts: int = 3,
+    block_windows: int = 720,
 ) -> DataFrame:
     """Every device window meeting the coupon-abuse rule, before throttling."""
-    return alerts.alerting_windows(_events(spark, tables_dir), length_s, slide_s, min_accounts)
+    return alerts.alerting_windows(
+        _events(spark, tables_dir), length_s, slide_s, min_accounts, block_windows=block_windows
+    )
 
 
 def coupon_alert_job(
-    spark: SparkSession, tables_dir: str, length_s: int = 300, slide_s: int = 5, min_accounts: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    length_s: int = 300,
+    slide_s: int = 5,
+    min_accounts: int = 3,
+    block_windows: int = 720,
 ) -> DataFrame:
     """Alerts keyed by device and minute; the latest alerting window of the minute wins."""
     hits = alerts.alerting_windows(
-        _events(spark, tables_dir), length_s, slide_s, min_accounts, order_millis=True
+        _events(spark, tables_dir), length_s, slide_s, min_accounts, order_millis=True, block_windows=block_windows
     )
     return alerts.throttle_alerts(hits)
 
