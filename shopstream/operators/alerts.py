@@ -173,30 +173,31 @@ def window_segments(
         first_j.alias("first_j"),
         last_j.alias("last_j"),
     )
-    pane_rows = base.select(
-        "mid",
-        F.explode(ascending(block_of(F.col("first_j")), block_of(F.col("last_j")))).alias("block"),
-        F.col("pane").alias("pos"),
-        F.lit(None).cast("long").alias("j"),
-        F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail").alias("p"),
-    )
-    starts = base.select("mid", F.explode(F.array("first_j", F.col("last_j") + 1)).alias("j"))
-    starts = starts.select("mid", block_of(F.col("j")).alias("block"), "j")
-    # Every block also starts a run, so runs never cross blocks.
-    block_heads = pane_rows.select("mid", "block", (F.col("block") * F.lit(block_windows)).alias("j"))
-    start_rows = starts.unionByName(block_heads).select(
-        "mid",
-        "block",
-        (F.col("j") * F.lit(step)).alias("pos"),
-        "j",
-        F.lit(None).cast(pane_rows.schema["p"].dataType).alias("p"),
+    p_type = "struct<pane:bigint,uids:array<string>,items:array<string>,browsed:boolean,n_coupon:bigint,trail:array<string>>"
+    pane = F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail")
+    no_pane = F.lit(None).cast(p_type)
+    no_j = F.lit(None).cast("long")
+
+    def row(block: Column, pos: Column, j: Column, p: Column) -> Column:
+        return F.struct(block.alias("block"), pos.alias("pos"), j.alias("j"), p.alias("p"))
+
+    def start_row(j: Column) -> Column:
+        return row(block_of(j), j * F.lit(step), j, no_pane)
+
+    blocks = ascending(block_of(F.col("first_j")), block_of(F.col("last_j")))
+    # From each pane, in one pass: a copy per block whose windows reach it, a
+    # head row per such block (so runs never cross blocks), and the starts of
+    # the runs it opens and closes.
+    generated = F.concat(
+        F.transform(blocks, lambda b: row(b, F.col("pane"), no_j, pane.cast(p_type))),
+        F.transform(blocks, lambda b: start_row(b * F.lit(block_windows))),
+        F.array(start_row(F.col("first_j")), start_row(F.col("last_j") + 1)),
     )
+    rows = base.select("mid", F.explode(generated).alias("r")).select("mid", "r.block", "r.pos", "r.j", "r.p")
     frame = (
         Window.partitionBy("mid", "block").orderBy("pos").rangeBetween(Window.currentRow, span - 1)
     )
-    gathered = pane_rows.unionByName(start_rows).select(
-        "mid", "block", "j", F.collect_list("p").over(frame).alias("ps")
-    )
+    gathered = rows.select("mid", "block", "j", F.collect_list("p").over(frame).alias("ps"))
     runs = gathered.where(F.col("j").isNotNull()).dropDuplicates(["mid", "block", "j"])
     ordered = Window.partitionBy("mid", "block").orderBy("j")
     block_end = (F.col("block") + 1) * F.lit(block_windows) - 1
