@@ -85,6 +85,13 @@ def order_reject_reason(is_object: Column, order_id: Column, create_time: Column
     )
 
 
+def captured_order_reject_reason(order_id: Column, create_time: Column) -> Column:
+    """Why a captured order row cannot become an order, NULL when it can."""
+    return F.when(order_id.isNull() | (order_id == F.lit("")), F.lit("no_id")).when(
+        ~is_local_datetime(create_time), F.lit("bad_create_time")
+    )
+
+
 def order_rejects(msgs: DataFrame) -> DataFrame:
     """Order messages that cannot become order rows: kafka_partition, msg_offset, reason, value."""
     b = bound_messages(msgs, ORDER_TOPIC, ["id", "create_time"])

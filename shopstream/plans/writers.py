@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.times import is_local_datetime
 from shopstream.operators import changes, orders
 from shopstream.plans.changes import sale_daily_rollup_job
 from shopstream.plans.sales import sale_detail_export_job
@@ -46,10 +45,7 @@ def ingest_orders_from_changes(
     highest (sequence, row_index) per id.
     """
     rows = changes.inserted_orders(change_entries(spark, tables_dir))
-    reason = (
-        F.when(F.col("id").isNull() | (F.col("id") == F.lit("")), F.lit("no_id"))
-        .when(~is_local_datetime(F.col("create_time")), F.lit("bad_create_time"))
-    )
+    reason = orders.captured_order_reject_reason(F.col("id"), F.col("create_time"))
     staged = rows.withColumn("reason", reason).persist()
     good = staged.where(F.col("reason").isNull())
     write_batch_version(orders.prepare_orders(good, keep=["sequence", "row_index"]), orders_dir, batch_id)

@@ -340,6 +340,39 @@ def start_topic_publisher(
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
+def start_orders_from_changes(
+    entries: DataFrame,
+    orders_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Turn captured order inserts into masked, dated order rows upserted by id.
+
+    Rows without an id or with an impossible create_time go to the quarantine
+    with their reason; the orders table keeps, per id, the row with the
+    highest (sequence, row_index).
+    """
+    rows = changes.inserted_orders(entries)
+    staged = rows.withColumn("reason", orders.captured_order_reject_reason(F.col("id"), F.col("create_time")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good = batch.where(F.col("reason").isNull())
+        write_batch_version(orders.prepare_orders(good, keep=["sequence", "row_index"]), orders_dir, batch_id)
+        bad = batch.where(F.col("reason").isNotNull()).select("sequence", "row_index", "id", "create_time", "reason")
+        write_batch_version(bad, quarantine_dir, batch_id)
+        batch.unpersist()
+
+    return _start(staged, "orders_from_changes", checkpoint_dir, sink, trigger)
+
+
+def read_orders_from_changes(spark: SparkSession, orders_dir: str) -> DataFrame:
+    """Orders from the change log: the latest inserted row per id."""
+    current = read_keyed_table(spark, orders_dir, ["id"], F.struct("sequence", "row_index"))
+    return current.select(*orders.ORDER_FIELDS, "create_date", "create_hour")
+
+
 def start_preview(df: DataFrame, name: str, rows: int = 1000, trigger: dict | None = None) -> StreamingQuery:
     """Print up to ``rows`` rows of every micro-batch to the console, for watching a stream."""
     writer = df.writeStream.queryName(name).format("console").option("numRows", str(rows)).option("truncate", "false")

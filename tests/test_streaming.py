@@ -234,3 +234,19 @@ def test_preview_prints_batches(spark, sf001, scratch_dir):
     q = jobs.start_preview(stream, "sku_preview", rows=5, trigger=AVAILABLE_NOW)
     q.awaitTermination(120)
     assert q.exception() is None and q.lastProgress["numInputRows"] > 0
+
+
+def test_orders_from_changes_stream_equals_batch(spark, sf001, scratch_dir):
+    src = os.path.join(sf001, "change_entries.parquet")
+    schema = spark.read.parquet(src).schema
+    watch = os.path.join(scratch_dir, "in")
+    table = os.path.join(scratch_dir, "orders")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    ckpt = os.path.join(scratch_dir, "c")
+    drop_chunks(spark, src, watch, "sequence", [0, 1])
+    run_to_end(jobs.start_orders_from_changes(table_stream(spark, watch, schema, 1), table, quarantine, ckpt, trigger=AVAILABLE_NOW))
+    drop_chunks(spark, src, watch, "sequence", [2, 3])
+    run_to_end(jobs.start_orders_from_changes(table_stream(spark, watch, schema, 1), table, quarantine, ckpt, trigger=AVAILABLE_NOW))
+    want = changes.order_ingest_from_changes(spark, sf001)
+    got = jobs.read_orders_from_changes(spark, table).select(*want.columns)
+    assert sorted_rows(got) == sorted_rows(want)
