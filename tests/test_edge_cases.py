@@ -379,3 +379,20 @@ def test_windows_with_gaps_between_them(spark):
             starts[o - o % 300] = starts.get(o - o % 300, 0) + 1
     want = {(base + dt.timedelta(seconds=k), v) for k, v in starts.items()}
     assert got == brute == want
+
+
+def test_late_post_counts_where_it_arrives(spark):
+    # Made-up stream: the third coupon is received at 00:00:30 but delivered
+    # after a post received at 10:00, so by arrival it is far from the others.
+    base = ts("2025-12-10 00:00:00")
+    rows = [
+        (1, base + dt.timedelta(seconds=10), event("d", "a", "coupon")),
+        (2, base + dt.timedelta(seconds=20), event("d", "b", "coupon")),
+        (3, base + dt.timedelta(hours=10), event("x", "z", "addCart")),
+        (4, base + dt.timedelta(seconds=30), event("d", "c", "coupon")),
+    ]
+    posts = posts_df(spark, rows)
+    by_event_time = alerts.alerting_windows(logs.events(posts))
+    clocked = logs.events(posts).join(alerts.arrival_clock(posts, block_size=2), "post_id")
+    by_arrival = alerts.alerting_windows(clocked, time_col="arrival_at")
+    assert by_event_time.count() == 56 and by_arrival.count() == 0
