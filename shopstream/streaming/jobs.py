@@ -18,6 +18,7 @@ counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -220,7 +221,8 @@ def _read_clock(spark: SparkSession, clock_dir: str, batch_id: int):
     """The pane clock reached before ``batch_id`` (None before the first pane)."""
     try:
         clocks = spark.read.parquet(clock_dir)
-    except Exception:
+    except AnalysisException:
+        # No clock folder yet: nothing has been emitted.
         return None
     return clocks.where(F.col("batch_id") < F.lit(int(batch_id))).agg(F.max("clock")).first()[0]
 
