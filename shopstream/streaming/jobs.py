@@ -178,7 +178,7 @@ def start_coupon_alert_job(
         )
     )
     panes_dir, clock_dir = f"{state_dir}/panes", f"{state_dir}/clock"
-    day_panes = 86400 // pane_s if 86400 % pane_s == 0 else 1
+    day_panes = max(1, 86400 // pane_s)  # panes per storage partition (about a day)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
