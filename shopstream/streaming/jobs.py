@@ -114,6 +114,37 @@ def start_dau_job(
     return _start(unique, "dau_job", checkpoint_dir, upsert, trigger)
 
 
+def start_first_seen(
+    posts: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    key: str = "mid",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Maintain the first UTC day each device (``key="mid"``) or account (``"uid"``) started the app.
+
+    Each micro-batch writes the earliest day per key seen in it as a new
+    version; the table resolves the earliest version per key.  New-device and
+    new-account counts then read this small table instead of rescanning every
+    post ever received.
+    """
+    if key not in ("mid", "uid"):
+        raise ValueError("key must be 'mid' or 'uid'")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        starts = logs.startups(batch)
+        firsts = starts.where(logs.non_empty(F.col(key))).groupBy(key).agg(F.min("log_date").alias("first_day"))
+        write_batch_version(firsts, table_dir, batch_id)
+
+    return _start(posts, f"first_seen_{key}", checkpoint_dir, sink, trigger)
+
+
+def read_first_seen(spark: SparkSession, table_dir: str, key: str = "mid") -> DataFrame:
+    """(key, first_day) for every key, from all upserted versions."""
+    versions = spark.read.parquet(table_dir)
+    return versions.groupBy(key).agg(F.min("first_day").alias("first_day"))
+
+
 def compact_active_users(spark: SparkSession, table_dir: str, compact_dir: str, days: list[str]) -> None:
     """Fold all versions of closed days into one partition per day under ``compact_dir``.
 

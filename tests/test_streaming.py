@@ -250,3 +250,18 @@ def test_orders_from_changes_stream_equals_batch(spark, sf001, scratch_dir):
     want = changes.order_ingest_from_changes(spark, sf001)
     got = jobs.read_orders_from_changes(spark, table).select(*want.columns)
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_first_seen_stream_gives_new_devices(spark, sf001, scratch_dir):
+    src = os.path.join(sf001, "log_posts.parquet")
+    schema = spark.read.parquet(src).schema
+    watch = os.path.join(scratch_dir, "in")
+    table = os.path.join(scratch_dir, "first_seen")
+    ckpt = os.path.join(scratch_dir, "c")
+    drop_chunks(spark, src, watch, "post_id", [0, 1])
+    run_to_end(jobs.start_first_seen(table_stream(spark, watch, schema, 1), table, ckpt, trigger=AVAILABLE_NOW))
+    drop_chunks(spark, src, watch, "post_id", [2, 3])
+    run_to_end(jobs.start_first_seen(table_stream(spark, watch, schema, 1), table, ckpt, trigger=AVAILABLE_NOW))
+    firsts = jobs.read_first_seen(spark, table)
+    got = firsts.groupBy(F.col("first_day").alias("log_date")).agg(F.count("*").alias("new_devices"))
+    assert sorted_rows(got) == sorted_rows(activity.new_devices(spark, sf001))
