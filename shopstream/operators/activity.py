@@ -106,11 +106,15 @@ def new_accounts(starts: DataFrame) -> DataFrame:
     return new.join(dau, "log_date", "inner").select("log_date", "new_accounts", "dau")
 
 
-def activity_cards(spark: SparkSession, starts: DataFrame, day: str) -> DataFrame:
+def activity_cards(
+    spark: SparkSession, starts: DataFrame, day: str, device_first_days: DataFrame | None = None
+) -> DataFrame:
     """Launches, active accounts and new devices for ``day`` and the day before.
 
     Exactly three rows (card, today, yesterday, change); change is the relative
-    change on yesterday, NULL when yesterday is 0.
+    change on yesterday, NULL when yesterday is 0.  ``device_first_days``
+    (mid, first_day), when given, replaces the scan of all startups ever
+    received, e.g. the table kept by the first-seen stream.
     """
     today = as_date(day)
     yesterday = previous_day(day)
@@ -128,9 +132,9 @@ def activity_cards(spark: SparkSession, starts: DataFrame, day: str) -> DataFram
             )
         ).alias("c"),
     ).select("c.card", "log_date", "c.value")
+    firsts = device_first_days if device_first_days is not None else first_days(starts, "mid")
     devices = (
-        first_days(starts, "mid")
-        .where(F.col("first_day").isin(today, yesterday))
+        firsts.where(F.col("first_day").isin(today, yesterday))
         .groupBy(F.col("first_day").alias("log_date"))
         .agg(F.count("*").alias("value"))
         .select(F.lit("new_devices").alias("card"), "log_date", "value")

@@ -44,9 +44,18 @@ def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.new_accounts(_startups(spark, tables_dir))
 
 
-def activity_cards(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Launches, active accounts and new devices against the day before."""
-    return activity.activity_cards(spark, _startups(spark, tables_dir, require_uid=False), day)
+def activity_cards(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, first_seen_dir: str | None = None
+) -> DataFrame:
+    """Launches, active accounts and new devices against the day before.
+
+    ``first_seen_dir`` names a device first-seen table kept by the streaming
+    job; without it the first days come from all startups.
+    """
+    firsts = None
+    if first_seen_dir:
+        firsts = spark.read.parquet(first_seen_dir).groupBy("mid").agg(F.min("first_day").alias("first_day"))
+    return activity.activity_cards(spark, _startups(spark, tables_dir, require_uid=False), day, firsts)
 
 
 def hourly_active_cumulative(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

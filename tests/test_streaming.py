@@ -265,3 +265,5 @@ def test_first_seen_stream_gives_new_devices(spark, sf001, scratch_dir):
     firsts = jobs.read_first_seen(spark, table)
     got = firsts.groupBy(F.col("first_day").alias("log_date")).agg(F.count("*").alias("new_devices"))
     assert sorted_rows(got) == sorted_rows(activity.new_devices(spark, sf001))
+    cards = activity.activity_cards(spark, sf001, "2025-12-02", first_seen_dir=table)
+    assert sorted_rows(cards) == sorted_rows(activity.activity_cards(spark, sf001, "2025-12-02"))
