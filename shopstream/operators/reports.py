@@ -33,17 +33,23 @@ GENDER_TITLE = "男女比例数据分析"
 AGE_TITLE = "年龄分布"
 
 
-def report_totals(starts: DataFrame, orders: DataFrame, day: str) -> DataFrame:
-    """Three cards for ``day``: active accounts, new devices and order amount."""
+def report_totals(
+    starts: DataFrame, orders: DataFrame, day: str, device_first_days: DataFrame | None = None
+) -> DataFrame:
+    """Three cards for ``day``: active accounts, new devices and order amount.
+
+    ``device_first_days`` (mid, first_day), when given, replaces the scan of
+    all startups ever received.
+    """
     d = as_date(day)
     names = dict(TOTAL_CARDS)
     on_day = starts.where(received_between(F.col("received_at"), d, d))
     dau = on_day.agg(F.count_distinct(F.when(non_empty(F.col("uid")), F.col("uid"))).alias("v")).select(
         F.lit("dau").alias("id"), F.lit(names["dau"]).alias("name"), F.col("v").cast("decimal(18,2)").alias("value")
     )
+    firsts = device_first_days if device_first_days is not None else first_days(starts, "mid")
     new_mid = (
-        first_days(starts, "mid")
-        .agg(F.count_if(F.col("first_day") == F.lit(d)).alias("v"))
+        firsts.agg(F.count_if(F.col("first_day") == F.lit(d)).alias("v"))
         .select(
             F.lit("new_mid").alias("id"),
             F.lit(names["new_mid"]).alias("name"),

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import logs, orders, reports
 from shopstream.plans import DEFAULT_DAY
 from shopstream.sources.tables import log_posts, topic_records
 
 
-def report_totals(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Active accounts, new devices and order amount cards for ``day``."""
+def report_totals(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, first_seen_dir: str | None = None
+) -> DataFrame:
+    """Active accounts, new devices and order amount cards for ``day``.
+
+    ``first_seen_dir`` names a device first-seen table kept by the streaming
+    job; without it the first days come from all startups.
+    """
     starts = logs.startups(log_posts(spark, tables_dir))
     revenue = orders.revenue_orders(topic_records(spark, tables_dir))
-    return reports.report_totals(starts, revenue, day)
+    firsts = None
+    if first_seen_dir:
+        firsts = spark.read.parquet(first_seen_dir).groupBy("mid").agg(F.min("first_day").alias("first_day"))
+    return reports.report_totals(starts, revenue, day, firsts)
 
 
 def report_hourly(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from shopstream.plans import activity, alerts, changes, logs, orders
+from shopstream.plans import activity, alerts, changes, logs, orders, reports
 from shopstream.sources.streams import table_stream
 from shopstream.streaming import jobs
 
@@ -267,3 +267,5 @@ def test_first_seen_stream_gives_new_devices(spark, sf001, scratch_dir):
     assert sorted_rows(got) == sorted_rows(activity.new_devices(spark, sf001))
     cards = activity.activity_cards(spark, sf001, "2025-12-02", first_seen_dir=table)
     assert sorted_rows(cards) == sorted_rows(activity.activity_cards(spark, sf001, "2025-12-02"))
+    totals = reports.report_totals(spark, sf001, "2025-12-02", first_seen_dir=table)
+    assert sorted_rows(totals) == sorted_rows(reports.report_totals(spark, sf001, "2025-12-02"))
