@@ -26,7 +26,7 @@ from shopstream.llm.words import Memo
 #: Labelled documents that the model is fitted on at most, and word beginnings that it may use.
 TRAINING_DOCUMENTS, EVIDENCE = 12_000, 2_000
 #: Log-likelihood that a word beginning must gain over chance; there are many that few documents have.
-LEAST_GAIN = 7.5
+LEAST_GAIN = 5.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 _STARTS = (4, 5)
