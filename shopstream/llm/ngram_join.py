@@ -30,6 +30,8 @@ from shopstream.llm.words import mixed, shingles, word_hashes
 
 #: Shingles that a sub-block holds on average at most.
 BLOCK_SHINGLES = 2_000_000
+#: Rows of the broadcast filter on candidates at most.
+FILTER_WORDS = 1 << 20
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -110,6 +112,20 @@ def _block_links(block: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
 
+def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``wanted``, and a few others: their texts alone are then shuffled.
+
+    Broadcasts a bitmap of hashed ids in words of 64 bits, at most ``FILTER_WORDS`` rows at any size.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.floor(slot / 64).alias("word"), (slot % 64).cast("int")
+    bitmap = wanted.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")
+    )
+    marked = documents.withColumns({"word": word, "bit": bit}).join(F.broadcast(bitmap), "word")
+    return marked.where(F.getbit("bits", F.col("bit")) == 1).select(documents.columns)
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -143,7 +159,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("doc_id", "node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     links = (
-        read.join(dealt, "doc_id")
+        _likely(read, dealt).join(dealt, "doc_id")
         .select("root", "i", "j", "node", "text")
         .groupBy("root", "i", "j")
         .applyInPandas(lambda block: _block_links(block, words, percent), "a long, b long")
