@@ -7,6 +7,7 @@ one id, the count of an id or its occurrences can be read without the rest.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -41,10 +42,13 @@ class ByteEncoder:
         ranks = {bytes(byte_of[c] for c in t): i for t, i in tokenizer["model"]["vocab"].items() if t not in special}
         self.digits = int(max([*ranks.values(), *special.values()])).bit_length()
         self.encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.words = Memo(self._word)
+        self.special = tuple(special)
+        self.words = Memo(self._word, 1_500_000)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        found = any(s in text for s in self.special)
+        ids = self.encoding.encode(text, allowed_special="all") if found else self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes | None:
         """None where white space stands next to the space: such texts are encoded whole."""
