@@ -27,7 +27,7 @@ _SPACE = regex.compile(r"[\s--[\x1c-\x1f]]+", regex.V1)
 _CONTROL = regex.compile(r"[\x1c-\x1f]")
 _END = "</w>"
 _NEVER = np.iinfo(np.int64).max
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 
 
 class WordEncoder:
@@ -39,7 +39,12 @@ class WordEncoder:
         self.is_special = regex.compile("(" + ("|".join(map(regex.escape, self.special)) or "(?!)") + ")")
         self.ids = {t: i for t, i in vocabulary.items() if t not in self.special}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.longest = max(map(len, self.ids))
+        #: Length of the longest token that begins with two given characters: inside words, and up to their end.
+        self.inside, self.at_end = {}, {}
+        for token in sorted(self.ids, key=len):
+            if token.endswith(_END):
+                self.at_end[token[: -len(_END)][:2]] = len(token) - len(_END)
+            self.inside[token[:2]] = len(token)
         self.names = byte_names()
         self.ranks = {tuple(m): r for r, m in reversed([*enumerate(tokenizer["model"]["merges"])])}
         size = max(self.tokens) + 1
@@ -81,17 +86,17 @@ class WordEncoder:
 
     def guess(self, word: str) -> list[int]:
         """The longest token from each place on."""
-        out, at, ids = [], 0, self.ids
-        while at < len(word):
-            whole = ids.get(word[at:] + _END) if len(word) - at <= self.longest else None
-            if whole is not None:
-                return [*out, whole]
-            end = min(len(word) - 1, at + self.longest)
-            while word[at:end] not in ids:
+        out, at, ids, size = [], 0, self.ids, len(word)
+        while True:
+            start = word[at : at + 2]
+            if size - at <= self.at_end.get(start, 1) and (whole := ids.get(word[at:] + _END)) is not None:
+                out.append(whole)
+                return out
+            end = min(size - 1, at + self.inside.get(start, 1))
+            while (token := ids.get(word[at:end])) is None:
                 end -= 1
-            out.append(ids[word[at:end]])
+            out.append(token)
             at = end
-        return out
 
     def merge(self, word: str) -> list[int]:
         """Merge the pair of lowest rank, the leftmost first, until no pair can be merged."""
