@@ -205,7 +205,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     * passages: their spans as word positions, the end excluded,
     * surplus: the spans of which a document with a smaller doc_id keeps a copy.
 
-    Words are compared as they stand.  Passages that repeat only inside one
+    Words are compared as they stand; at the edges of a passage they are compared
+    by codes of one byte, so that one in 255 passages takes in a word too many.  Passages that repeat only inside one
     document don't count, and where a document runs the same words over and
     over, only the first place of each run of words is compared.  Empty, null and shorter texts give no row.
     """

@@ -15,7 +15,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,28 +35,29 @@ def _starts(word: str) -> set[str]:
     return {word[:n] for n in _STARTS}
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with each word beginning, toxic and in all."""
     starts = Memo(_starts)
     for batch in batches:
         toxic, total = Counter(), Counter()
-        for text, label in zip(batch["text"], batch["toxic"], strict=True):
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             found = set().union(*map(starts.__getitem__, set(_WORD.findall(text.decode().lower()))))
             total.update(found)
             if label:
                 toxic.update(found)
-        yield pd.DataFrame({"start": [*total], "toxic": [toxic[s] for s in total], "total": [*total.values()]})
+        columns = [pa.array([*total], pa.string()), pa.array([toxic[s] for s in total], pa.int64()), pa.array([*total.values()], pa.int64())]
+        yield pa.record_batch(columns, ["start", "toxic", "total"])
 
 
-def _bags(batches: Iterator[pd.DataFrame], evidence: dict[str, int]) -> Iterator[pd.DataFrame]:
+def _bags(batches: Iterator[pa.RecordBatch], evidence: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """The distinct sentences of each document, as the evidence they hold."""
     for batch in batches:
         bags = []
-        for text in batch["text"]:
+        for text in batch.column("text").to_pylist():
             sentences = (_WORD.findall(s) for s in _SENTENCE.findall(text.decode().lower()))
             held = {tuple(sorted({evidence[b] for w in s for b in _starts(w) if b in evidence})) for s in sentences}
             bags.append([list(s) for s in held if s])
-        yield pd.DataFrame({"toxic": batch["toxic"], "bag": bags})
+        yield pa.record_batch({"toxic": batch.column("toxic"), "bag": pa.array(bags, pa.list_(pa.list_(pa.int32())))})
 
 
 def _fit(bags: list[list[list[int]]], toxic: np.ndarray, size: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     n, n_toxic = training.agg(F.count("*"), F.count_if("toxic")).first()
     if not n_toxic:
         return {}
-    counts = training.mapInPandas(_count, "start string, toxic long, total long").groupBy("start")
+    counts = training.mapInArrow(_count, "start string, toxic long, total long").groupBy("start")
     # How much likelier the word's documents are toxic than all documents.
     gain = F.col("toxic") * F.log(F.col("toxic") / (F.col("total") + 0.5) * F.lit(n / n_toxic))
     best = (
@@ -114,7 +114,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
         .limit(EVIDENCE)
     )
     evidence = {r["start"]: i for i, r in enumerate(best.collect())}
-    bags = training.mapInPandas(lambda b: _bags(b, evidence), "toxic boolean, bag array<array<int>>").collect()
+    bags = training.mapInArrow(lambda b: _bags(b, evidence), "toxic boolean, bag array<array<int>>").collect()
     weights = _fit([r["bag"] for r in bags], np.array([r["toxic"] for r in bags]), len(evidence))
     return {s: float(weights[i]) for s, i in evidence.items()} | {"": float(weights[-1])}
 
