@@ -192,7 +192,7 @@ def test_page_text_leaves_the_article(spark):
         "<article><h1>Head &amp; line</h1><p>One\n two<br>three{more}</article><div id=comments>me</div><footer>f</footer></body>"
     )
     rows = [(1, "http://a/1", page.format(more="<p>four")), (2, "http://a/2", page.format(more="<p>5<p>6<ul><li>7</ul>"))]
-    rows += [(3, None, None), (4, "nowhere", "plain < text"), (5, "http://b/", page[:90])]
+    rows += [(3, None, None), (4, "nowhere", "plain < text"), (5, "http://b/", page[:60])]
     found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "Head & line\n\nOne two three\n\nfour"
     assert found[2] == "Head & line\n\nOne two three\n\n5\n\n6\n\n7"
