@@ -17,9 +17,14 @@ TEXT_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
 
 
+def closed_text(body: Column) -> Column:
+    """The text if it ends with a closing brace, else NULL: the parsers ignore what follows an object."""
+    return F.when(F.rtrim(body, F.lit(" \t\r\n")).endswith("}"), body)
+
+
 def json_object_text(body: Column) -> Column:
     """Parse a JSON object into key -> value text; NULL when it is not an object."""
-    return F.from_json(body, TEXT_MAP)
+    return F.from_json(closed_text(body), TEXT_MAP)
 
 
 def json_object_variant(body: Column) -> Column:

@@ -177,7 +177,8 @@ def dau_unseen_users(starts: DataFrame, cut: str | _dt.datetime) -> DataFrame:
     later day cannot have been seen earlier that day.
     """
     cut_ts = utc_instant(cut)
-    cut_day = (cut if isinstance(cut, _dt.datetime) else _dt.datetime.fromisoformat(cut)).date()
+    moment = cut if isinstance(cut, _dt.datetime) else _dt.datetime.fromisoformat(cut)
+    cut_day = (moment.astimezone(_dt.timezone.utc) if moment.tzinfo else moment).date()
     s = _with_uid(starts)
     seen = (
         s.where(received_between(F.col("received_at"), cut_day, cut_day) & (F.col("received_at") < cut_ts))

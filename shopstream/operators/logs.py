@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import json_object_text, stamped_object_text
+from shopstream.functions.json_fields import closed_text, json_object_text, stamped_object_text
 from shopstream.functions.times import epoch_millis, utc_date, utc_hour
 from shopstream.sources.tables import LOG_POSTS, drop_copies
 
@@ -74,7 +74,7 @@ def body_fields(posts: DataFrame, fields: list[tuple[str, str]], keep: tuple[str
     """
     names = [n for n, _ in fields]
     keys = [k for _, k in fields]
-    return posts.select(*keep, F.json_tuple(F.col("body"), *keys).alias(*names))
+    return posts.select(*keep, F.json_tuple(closed_text(F.col("body")), *keys).alias(*names))
 
 
 def startups(posts: DataFrame, require_uid: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ the batch operators apply unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,11 +26,16 @@ def table_stream(
     return reader.load(path)
 
 
+def kafka_position(partition: Column, offset: Column) -> Column:
+    """One position for a message of a topic; offsets alone repeat across partitions."""
+    return F.shiftleft(partition.cast("long"), 48).bitwiseOR(offset)
+
+
 def kafka_posts(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """App-log posts from a Kafka topic as (post_id, received_at, body).
 
-    The topic offset is the delivery position and the broker timestamp the
-    receive time.  Needs the Spark Kafka connector on the classpath.
+    The delivery position is made of the partition (upper 16 bits) and the
+    offset in it, and the broker timestamp is the receive time.  Needs the Spark Kafka connector on the classpath.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -40,7 +45,7 @@ def kafka_posts(spark: SparkSession, bootstrap_servers: str, topic: str, startin
         .load()
     )
     return raw.select(
-        F.col("offset").alias("post_id"),
+        kafka_position(F.col("partition"), F.col("offset")).alias("post_id"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("body"),
     )

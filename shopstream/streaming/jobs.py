@@ -8,12 +8,10 @@ checkpoint replays at most the unfinished batch and overwrites its own
 output: nothing is lost or duplicated.
 
 Re-delivered copies share their delivery position (``post_id`` for app logs,
-``sequence`` for captured changes), and positions only grow in delivery
-order.  Copies are therefore dropped with a watermark on the position itself
-(see :func:`drop_redeliveries`): the state holds the last ``redelivery_window``
-positions, and a row further behind than that can only be a copy.  Event-time
-lateness never drops a post this way, so a post delivered days late still
-counts.
+``sequence`` for captured changes).  Jobs that publish rows remember the
+positions they have published (see :func:`first_deliveries`), so a post counts
+once, however late and in whatever order it is delivered; jobs that keep the
+earliest or latest row of a key absorb copies by themselves.
 """
 
 from __future__ import annotations
@@ -27,21 +25,41 @@ from shopstream.operators import alerts, changes, logs, orders
 from shopstream.operators.activity import ACTIVE_USER_COLUMNS, earliest_startup_struct
 from shopstream.sources.sinks import overwrite_partitions, read_keyed_table, write_batch_version
 
-# How many delivery positions back a re-delivered copy may still arrive.
-REDELIVERY_WINDOW = 1_000_000
+# Delivery positions per storage partition of the positions already published.
+POSITION_BUCKET = 1_000_000
 # Event-time lateness after which a device window is final and emitted.
 ALERT_LATENESS = "6 hours"
 
 
-def drop_redeliveries(df: DataFrame, position: str, window: int = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop re-delivered copies of a stream keyed by a delivery position that only grows.
+def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str, position: str, row: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a micro-batch whose delivery position no earlier batch has published.
 
-    The position is read as a clock (one second per position) so Spark's
-    watermark bounds the de-duplication state to the last ``window`` positions.
+    ``row`` names columns that tell apart several rows of one position.
+    ``seen_dir`` holds the published positions of each batch in buckets, of
+    which only those that the batch touches are read.  A position counts
+    however late it comes, and a replayed batch finds the same rows again.
     """
-    clock = df.withColumn("_delivered", F.timestamp_seconds(F.col(position)))
-    unique = clock.withWatermark("_delivered", f"{int(window)} seconds").dropDuplicatesWithinWatermark([position])
-    return unique.drop("_delivered")
+    rows = batch.dropDuplicates([position, *row])
+    bucket = F.floor(F.col(position) / F.lit(POSITION_BUCKET)).cast("long")
+    touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+    seen = batch.sparkSession.read.schema(f"{position} long, bucket long, batch_id long").parquet(_made(batch, seen_dir))
+    seen = seen.where(F.col("bucket").isin(touched) & (F.col("batch_id") < F.lit(int(batch_id))))
+    return rows.join(seen.select(position), position, "left_anti").select(batch.columns)
+
+
+def _made(batch: DataFrame, folder: str) -> str:
+    """The folder of a partitioned table, which is created without rows if it is missing."""
+    spark = batch.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
+
+
+def _publish_positions(rows: DataFrame, batch_id: int, seen_dir: str, position: str) -> None:
+    """Remember the positions that a batch has published, after its output is written."""
+    bucket = F.floor(F.col(position) / F.lit(POSITION_BUCKET)).cast("long")
+    positions = rows.select(position, bucket.alias("bucket"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
+    overwrite_partitions(positions.distinct(), seen_dir, ["bucket", "batch_id"])
 
 
 def _start(df: DataFrame, name: str, checkpoint_dir: str, sink, trigger: dict | None, mode: str = "append"):
@@ -54,7 +72,6 @@ def start_log_intake(
     posts: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    redelivery_window: int = REDELIVERY_WINDOW,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stamp, route, archive and quarantine app-log posts.
@@ -64,15 +81,16 @@ def start_log_intake(
     topic) and ``quarantine/batch_id=<n>`` (post_id, body, reason).  Each
     post is published once, however late it was delivered.
     """
-    staged = logs.stamp_and_route(drop_redeliveries(posts, "post_id", redelivery_window))
+    staged, seen_dir = logs.stamp_and_route(posts), f"{output_dir}/published"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
+        batch = first_deliveries(batch, batch_id, seen_dir, "post_id").withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
         routed = batch.where(F.col("reason").isNull())
         overwrite_partitions(routed.select("value", "log_date", "batch_id"), f"{output_dir}/archive", ["log_date", "batch_id"], "text")
         overwrite_partitions(routed.select("value", "topic", "batch_id"), f"{output_dir}/topics", ["topic", "batch_id"], "text")
         rejected = batch.where(F.col("reason").isNotNull()).select("post_id", "body", "reason", "batch_id")
         overwrite_partitions(rejected, f"{output_dir}/quarantine", ["batch_id"])
+        _publish_positions(batch, batch_id, seen_dir, "post_id")
         batch.unpersist()
 
     return _start(staged, "log_intake", checkpoint_dir, sink, trigger)
@@ -83,7 +101,6 @@ def start_dau_job(
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    redelivery_window: int = REDELIVERY_WINDOW,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep each account's first startup of each day, upserted by (log_date, uid).
@@ -95,8 +112,6 @@ def start_dau_job(
     and a replayed batch rewrites its own version.  The same batch writes the
     quarantine: posts with bad JSON, no logType, or a startup without uid.
     """
-    unique = drop_redeliveries(posts, "post_id", redelivery_window)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         starts = logs.startups(batch, require_uid=True)
@@ -108,10 +123,12 @@ def start_dau_job(
             F.col("f.post_id").alias("post_id"),
         )
         write_batch_version(rows, table_dir, batch_id)
-        write_batch_version(logs.rejected_posts(batch), quarantine_dir, batch_id)
+        rejected = logs.rejected_posts(batch).dropDuplicates(["post_id"])
+        earlier = batch.sparkSession.read.schema("post_id long, batch_id long").parquet(_made(batch, quarantine_dir)).where(F.col("batch_id") < F.lit(int(batch_id)))
+        write_batch_version(rejected.join(earlier, "post_id", "left_anti"), quarantine_dir, batch_id)
         batch.unpersist()
 
-    return _start(unique, "dau_job", checkpoint_dir, upsert, trigger)
+    return _start(posts, "dau_job", checkpoint_dir, upsert, trigger)
 
 
 def start_first_seen(
@@ -273,7 +290,6 @@ def start_change_capture(
     topics_dir: str,
     checkpoint_dir: str,
     routes=changes.CHANGE_ROUTES,
-    redelivery_window: int = REDELIVERY_WINDOW,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Route captured row changes to topic folders as camelCase JSON, in sequence order.
@@ -281,13 +297,16 @@ def start_change_capture(
     A replayed entry (same sequence) is published once; the checkpoint makes a
     restart resume after the last published batch.
     """
-    unique = drop_redeliveries(entries, "sequence", redelivery_window)
-    routed = changes.routed_changes(unique, routes, drop_replays=False)
+    routed, seen_dir = changes.routed_changes(entries, routes, drop_replays=False), f"{checkpoint_dir}/published"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.repartition("topic").sortWithinPartitions("sequence", "row_index")
+        batch = first_deliveries(batch, batch_id, seen_dir, "sequence", ("row_index", "topic")).persist()
+        # Files of a topic, read by name, hold its rows in order; a busy topic is written by many tasks.
+        ordered = batch.repartitionByRange("topic", "sequence", "row_index").sortWithinPartitions("topic", "sequence", "row_index")
         out = ordered.select("sequence", "row_index", "value", "topic", F.lit(int(batch_id)).cast("long").alias("batch_id"))
         overwrite_partitions(out, topics_dir, ["topic", "batch_id"])
+        _publish_positions(batch, batch_id, seen_dir, "sequence")
+        batch.unpersist()
 
     return _start(routed, "change_capture", checkpoint_dir, sink, trigger)
 

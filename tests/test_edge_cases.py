@@ -396,3 +396,15 @@ def test_late_post_counts_where_it_arrives(spark):
     clocked = logs.events(posts).join(alerts.arrival_clock(posts, block_size=2), "post_id")
     by_arrival = alerts.alerting_windows(clocked, time_col="arrival_at")
     assert by_event_time.count() == 56 and by_arrival.count() == 0
+
+
+def test_text_after_an_object_and_after_a_date_time_is_not_accepted(spark):
+    from shopstream.functions.times import is_local_datetime
+    from shopstream.operators import logs
+
+    # Made-up bodies: text after the object, and white space, which is fine.
+    rows = [(1, '{"logType":"startup","uid":"u"} junk'), (2, ' {"logType":"startup","uid":"u"} \n')]
+    rejects = logs.log_rejects(spark.createDataFrame(rows, "post_id long, body string")).collect()
+    assert [(r["post_id"], r["reason"]) for r in rejects] == [(1, "bad_json")]
+    texts = spark.createDataFrame([("2025-12-01 10:00:00",), ("2025-12-01 10:00:00\n",)], "t string")
+    assert [r[0] for r in texts.select(is_local_datetime(texts["t"])).collect()] == [True, False]

@@ -269,3 +269,22 @@ def test_first_seen_stream_gives_new_devices(spark, sf001, scratch_dir):
     assert sorted_rows(cards) == sorted_rows(activity.activity_cards(spark, sf001, "2025-12-02"))
     totals = reports.report_totals(spark, sf001, "2025-12-02", first_seen_dir=table)
     assert sorted_rows(totals) == sorted_rows(reports.report_totals(spark, sf001, "2025-12-02"))
+
+
+def test_posts_far_behind_the_newest_position_are_published_once(spark, scratch_dir):
+    from shopstream.sources.streams import kafka_position
+
+    watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("posts", "out", "ckpt"))
+    schema = "post_id long, received_at timestamp, body string"
+    # Offset 7 of partitions 0 and 1, made up here, then copies and much lower positions in later batches.
+    rows = spark.createDataFrame([(p, 7) for p in (0, 1)], "p int, o long")
+    same_offset = [r[0] for r in rows.select(kafka_position(F.col("p"), F.col("o"))).collect()]
+    assert len(set(same_offset)) == 2
+    for batch in ([9_000_000, *same_offset], [9_000_000, 1, 2], [2, 3, same_offset[0]]):
+        posts = spark.createDataFrame([(i, '{"logType":"event"}' if i % 2 else "cut {") for i in batch], "post_id long, body string")
+        posts.selectExpr("post_id", "timestamp_seconds(1765000000) received_at", "body").coalesce(1).write.mode("append").parquet(watch)
+        run_to_end(jobs.start_log_intake(table_stream(spark, watch, spark.read.schema(schema).parquet(watch).schema, 1), out, ckpt, trigger=AVAILABLE_NOW))
+    every = {9_000_000, *same_offset, 1, 2, 3}
+    rejected = [r[0] for r in spark.read.parquet(os.path.join(out, "quarantine")).select("post_id").collect()]
+    assert sorted(rejected) == sorted(i for i in every if i % 2 == 0)
+    assert spark.read.text(os.path.join(out, "topics")).count() == sum(i % 2 for i in every)
