@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 
-_WORDS = 32  # a bitmap has 64 times as many bits
+#: Bits of a bitmap, as a power of 2: few enough are set that the OR of several sets still tells them apart.
+_BITS = 16
 _FANOUT = 8
 
 
 def _bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(_WORDS * 64, np.uint8)
-    bits[(tokens >> np.uint64(53)).astype(np.int64)] = 1
+    bits = np.zeros(1 << _BITS, np.uint8)
+    bits[(tokens >> np.uint64(64 - _BITS)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
@@ -94,7 +95,7 @@ def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     todo = [(len(levels) - 1, np.zeros(1, int), np.zeros(1, int))]
     while todo:
         depth, i, j = todo.pop()
-        if len(i) > 4096:
+        if len(i) > 1024:
             half = len(i) // 2
             todo += [(depth, i[half:], j[half:]), (depth, i[:half], j[:half])]
             continue
