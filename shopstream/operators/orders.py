@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.json_fields import json_object_text, lenient_entries, lenient_field
 from shopstream.functions.text import mask_name, mask_phone, money
 from shopstream.functions.times import as_date, is_local_datetime, local_date, local_hour
-from shopstream.sources.tables import TOPIC_RECORDS, drop_copies
+from shopstream.sources.tables import ORDER_MESSAGES, TOPIC_RECORDS, drop_copies
 
 ORDER_TOPIC = "order_info"
 LINE_TOPIC = "order_detail"
@@ -252,3 +252,31 @@ def join_lines_to_orders(orders: DataFrame, lines: DataFrame, within_s: int = 12
         "order_broker_ts",
         "line_broker_ts",
     )
+
+
+def orders_with_lateness(messages: DataFrame) -> DataFrame:
+    """Current state of each order from messages that come late and out of order.
+
+    The accepted message with the highest broker_ts, then message_id, wins,
+    however late it was read; ``lateness_ms`` tells how late that was and
+    ``messages`` counts the accepted messages.  The largest lateness is the
+    watermark with which a stream would lose no order.
+    """
+    entries = lenient_entries(json_object_text(F.col("value")))
+    fields = ["id", "create_time", "order_status", "total_amount"]
+    bound = messages.select("message_id", "broker_ts", "arrived_at", entries.alias("e")).select(
+        "message_id", "broker_ts", "arrived_at", *[lenient_field(F.col("e"), f).alias(f) for f in fields]
+    )
+    accepted = bound.where((F.col("id") != "") & is_local_datetime(F.col("create_time")))
+    state = F.struct("broker_ts", "message_id", "order_status", "total_amount", "arrived_at")
+    latest = drop_copies(accepted, ORDER_MESSAGES).groupBy("id").agg(F.max(state).alias("s"), F.count("*").alias("messages"))
+    late = F.unix_micros("s.arrived_at") - F.unix_micros("s.broker_ts")
+    return latest.select(
+        "id",
+        "s.order_status",
+        F.col("s.total_amount").try_cast("decimal(18,2)").alias("total_amount"),
+        "s.broker_ts",
+        "s.arrived_at",
+        F.floor(late / 1000).cast("long").alias("lateness_ms"),
+        "messages",
+    )

@@ -52,6 +52,7 @@ JOBS = {
                 "order_amount_by_hour",
                 "order_amount_daily_series",
                 "order_hour_map",
+                "order_ingest_stream_lateness",
                 "sales_by_province",
                 "order_line_join_job",
             ],
@@ -66,6 +67,7 @@ JOBS = {
                 "sale_hit_count",
                 "sale_relevance_rank",
                 "sale_page",
+                "sale_search_deep_pages",
                 "sale_terms_facet",
                 "sale_gender_share",
                 "sale_age_share",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 LOG_POSTS = "log_posts"
 CHANGE_ENTRIES = "change_entries"
 TOPIC_RECORDS = "topic_records"
+ORDER_MESSAGES = "order_messages"
 SALE_DETAIL_DAILY = "sale_detail_daily"
 SKUS = "skus"
 PROVINCES = "provinces"
@@ -27,6 +28,7 @@ COPY_KEYS = {
     LOG_POSTS: ["post_id"],
     CHANGE_ENTRIES: ["sequence"],
     TOPIC_RECORDS: ["topic", "kafka_partition", "msg_offset"],
+    ORDER_MESSAGES: ["message_id"],
     SALE_DETAIL_DAILY: ["dt", "user_id", "sku_id"],
 }
 
@@ -89,6 +91,11 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_if_few_splits(read_table(spark, tables_dir, TOPIC_RECORDS))
 
 
+def order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order states on a topic that is read late and out of order."""
+    return read_table(spark, tables_dir, ORDER_MESSAGES)
+
+
 def sale_detail_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse day table of sale detail, all columns as stored."""
     return read_table(spark, tables_dir, SALE_DETAIL_DAILY)

@@ -13,7 +13,7 @@ ROOT = Path(__file__).resolve().parents[1]
 
 
 def test_catalog_names_its_functions():
-    assert len(JOBS) == 54 and all(fn.__name__ == name for name, fn in JOBS.items())
+    assert len(JOBS) == 56 and all(fn.__name__ == name for name, fn in JOBS.items())
 
 
 def test_list_prints_every_job():

@@ -408,3 +408,32 @@ def test_text_after_an_object_and_after_a_date_time_is_not_accepted(spark):
     assert [(r["post_id"], r["reason"]) for r in rejects] == [(1, "bad_json")]
     texts = spark.createDataFrame([("2025-12-01 10:00:00",), ("2025-12-01 10:00:00\n",)], "t string")
     assert [r[0] for r in texts.select(is_local_datetime(texts["t"])).collect()] == [True, False]
+
+
+def test_deep_pages_hold_all_hits_in_relevance_order(spark, sf01):
+    from shopstream.plans import DEFAULT_DAY, sales
+
+    pages = sales.sale_search_deep_pages(spark, sf01, size=7).where(f"dt = '{DEFAULT_DAY}'").collect()
+    got = [(r["user_id"], r["sku_id"]) for r in sorted(pages, key=lambda r: (r["page"], r["position"]))]
+    ranked = sales.sale_relevance_rank(spark, sf01).orderBy("rank").collect()
+    assert got and got == [(r["user_id"], r["sku_id"]) for r in ranked]
+    assert {r["position"] for r in pages} == set(range(1, 8))
+
+
+def test_late_order_messages_replace_older_states_only(spark):
+    from shopstream.operators.orders import orders_with_lateness
+
+    # Made-up messages: id 1 gets a newer state late and an older one later still; id 2 is rejected.
+    value = '{{"id":"{}","create_time":"{}","orderStatus":"{}","totalAmount":{}}}'
+    rows = [
+        (1, 100, 101, value.format(1, "2025-12-01 10:00:00", "a", 5)),
+        (3, 300, 9300, value.format(1, "2025-12-01 10:00:00", "c", '"x"')),
+        (3, 300, 9300, value.format(1, "2025-12-01 10:00:00", "c", '"x"')),
+        (2, 200, 9900, value.format(1, "2025-12-01 10:00:00", "b", 6)),
+        (4, 400, 401, value.format(2, "2025-12-32 10:00:00", "a", 5)),
+        (5, 500, 501, "cut {"),
+    ]
+    df = spark.createDataFrame(rows, "message_id long, b long, a long, value string")
+    df = df.selectExpr("message_id", "timestamp_seconds(b) broker_ts", "timestamp_seconds(a) arrived_at", "value")
+    (row,) = orders_with_lateness(df).collect()
+    assert (row["id"], row["order_status"], row["total_amount"], row["lateness_ms"], row["messages"]) == ("1", "c", None, 9_000_000, 3)
