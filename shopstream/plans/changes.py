@@ -77,7 +77,8 @@ def change_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily order count and revenue straight from captured order inserts."""
     fields = ["id", "total_amount", "create_time"]
     rows = changes.inserted_orders(change_entries(spark, tables_dir), fields)
-    latest = changes.latest_by_id(rows, fields).where(is_local_datetime(F.col("create_time")))
+    # A row without a valid creation time never replaces an order.
+    latest = changes.latest_by_id(rows.where(is_local_datetime(F.col("create_time"))), fields)
     per_day = latest.groupBy(local_date(F.col("create_time")).alias("create_date")).agg(
         F.count("*").alias("orders"),
         F.sum(F.coalesce(money(F.col("total_amount")), F.lit(0).cast("decimal(18,2)")))

@@ -143,10 +143,10 @@ CHANGE_TO_REVENUE_SQL = ROWS_CTE + """
 , c AS (SELECT sequence, row_index, """ + ", ".join(field(f) for f in ["id", "total_amount", "create_time"]) + """
         FROM r WHERE table_name = 'order_info' AND event_type = 'INSERT'),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY sequence DESC, row_index DESC) AS rn
-                     FROM c WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)
+                     FROM c WHERE id IS NOT NULL AND id <> '' AND """ + VALID_TIME.format(c="create_time") + """) WHERE rn = 1)
 SELECT CAST(substr(create_time, 1, 10) AS DATE) AS create_date, count(*) AS orders,
        CAST(sum(coalesce(TRY_CAST(total_amount AS DECIMAL(18,2)), 0)) AS DECIMAL(18,2)) AS order_amount
-FROM l WHERE """ + VALID_TIME.format(c="create_time") + """
+FROM l
 GROUP BY 1
 """
 
