@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words that a block holds on average at most.
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 500_000
 
 
 def _repeats(words: list[int], exponent: float) -> list[float]:
