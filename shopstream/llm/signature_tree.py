@@ -61,21 +61,32 @@ def _may_link(level: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.nda
     return able
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
-def _link_by_pivots(sets: list[np.ndarray], percent: int, union: _Union) -> None:
+class _Overlaps:
+    """Exact comparison of one set with many at once."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sizes, self.percent = np.array([len(s) for s in sets]), percent
+        distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+        self.numbers = np.split(number, np.cumsum(self.sizes)[:-1])
+        self.marked = np.zeros(len(distinct), bool)
+
+    def near(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are similar enough to set i."""
+        sizes = self.sizes[others]
+        self.marked[self.numbers[i]] = True
+        found = self.marked[np.concatenate([self.numbers[k] for k in others])]
+        self.marked[self.numbers[i]] = False
+        both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return others[100 * both >= self.percent * (sizes + self.sizes[i] - both)]
+
+
+def _link_by_pivots(overlaps: _Overlaps, union: _Union) -> None:
     """Connect large groups of near copies in a few passes: compare one set with all, while that links many."""
-    sizes = np.array([len(s) for s in sets])
-    tokens, starts = np.concatenate(sets), np.append(0, np.cumsum(sizes)[:-1])
-    free = np.ones(len(sets), bool)
+    every = np.arange(len(overlaps.sizes))
+    free = np.ones(len(every), bool)
     while free.any():
         i = int(np.argmax(free))
-        place = np.minimum(np.searchsorted(sets[i], tokens), sizes[i] - 1)
-        both = np.add.reduceat(sets[i][place] == tokens, starts, dtype=np.int64)
-        near = np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both))
+        near = overlaps.near(i, every)
         union.join(i, near)
         gone = int(free[near].sum())
         free[near] = free[i] = False
@@ -83,18 +94,38 @@ def _link_by_pivots(sets: list[np.ndarray], percent: int, union: _Union) -> None
             return
 
 
+def _link_leaves(i: np.ndarray, j: np.ndarray, overlaps: _Overlaps, union: _Union) -> None:
+    """Compare the pairs (i, j) that are left, all of one i together."""
+    small, large = np.minimum(overlaps.sizes[i], overlaps.sizes[j]), np.maximum(overlaps.sizes[i], overlaps.sizes[j])
+    able = 100 * small >= overlaps.percent * large
+    if not able.any():
+        return
+    i, j = i[able], j[able]
+    by_i = np.argsort(i, kind="stable")
+    firsts, starts = np.unique(i[by_i], return_index=True)
+    for one, others in zip(firsts, np.split(j[by_i], starts[1:]), strict=True):
+        others = others[union.root[others] != union.root[one]]
+        if len(others) and len(near := overlaps.near(one, others)):
+            union.join(one, near)
+
+
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each non-empty sorted set its component's first index, linking Jaccard >= percent / 100."""
     union = _Union(len(sets))
-    if len(sets) > 1:
-        _link_by_pivots(sets, percent, union)
-    if len(np.unique(union.root)) == 1:
+    if len(sets) < 2:
+        return union.root
+    overlaps = _Overlaps(sets, percent)
+    _link_by_pivots(overlaps, union)
+    if not union.root.any():
         return union.root
     order = np.lexsort(([int(s[0]) for s in sets], [len(s) for s in sets]))
     levels = _levels([sets[k] for k in order])
     todo = [(len(levels) - 1, np.zeros(1, int), np.zeros(1, int))]
     while todo:
         depth, i, j = todo.pop()
+        if depth == 0:
+            _link_leaves(order[i], order[j], overlaps, union)
+            continue
         if len(i) > 1024:
             half = len(i) // 2
             todo += [(depth, i[half:], j[half:]), (depth, i[:half], j[:half])]
@@ -105,11 +136,7 @@ def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         connected = (least[i] == most[i]) & (least[j] == most[j]) & (least[i] == least[j])
         keep = ~connected & _may_link(levels[depth], i, j, percent)
         i, j = i[keep], j[keep]
-        if depth == 0:
-            for x, y in zip(order[i], order[j], strict=True):
-                if union.root[x] != union.root[y] and _similar(sets[x], sets[y], percent):
-                    union.join(x, np.array([y]))
-        elif len(i):
+        if len(i):
             step = np.arange(_FANOUT)
             a = (i[:, None, None] * _FANOUT + step[None, :, None]) + 0 * step[None, None, :]
             b = (j[:, None, None] * _FANOUT + step[None, None, :]) + 0 * step[None, :, None]
