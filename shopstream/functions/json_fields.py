@@ -60,13 +60,31 @@ def lenient_field(entries: Column, field: str) -> Column:
 
 
 
+def later_pairs(obj: Column) -> Column:
+    """The parsed object without repeated keys; the later of two equal keys wins."""
+    keys = F.map_keys(obj)
+    last = F.filter(
+        F.map_entries(obj), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), obj).otherwise(F.map_from_entries(last))
+
+
+def non_text_value(body: Column, key: str, text: Column) -> Column:
+    """Whether ``key``, already read as ``text``, holds a number, a boolean, an object or an array.
+
+    Only text that could be one of these makes the body be parsed again.
+    """
+    kind = F.schema_of_variant(F.try_element_at(json_object_variant(body), F.lit(key)))
+    return F.when(text.rlike(r"^(-?[0-9]|true$|false$|\{|\[)"), kind != F.lit("STRING")).otherwise(F.lit(False))
+
+
 def stamped_json(obj_variant: Column, key: str, value: Column) -> Column:
     """Serialise a parsed object with ``key`` set to ``value``, replacing any old value.
 
     Every other key keeps its JSON type (numbers stay numbers, nested objects
-    stay nested).
+    stay nested).  Of a key that repeats, the later value is kept.
     """
-    kept = F.map_filter(obj_variant, lambda k, v: k != F.lit(key))
+    kept = F.map_filter(later_pairs(obj_variant), lambda k, v: k != F.lit(key))
     stamp = F.create_map(F.lit(key), value.cast("variant"))
     return F.to_json(F.map_concat(kept, stamp))
 
@@ -79,9 +97,10 @@ def stamped_object_text(body: Column, key: str, value: Column) -> Column:
     it, the object cannot hold that key, so the pair is inserted after the
     opening brace without parsing; otherwise the object is rebuilt from its
     parsed form (:func:`stamped_json`).
-    Surrounding white space is dropped, so the result is one line.
+    Surrounding white space is dropped and line breaks between tokens become
+    spaces (inside a JSON string they are always escaped), so the result is one line.
     """
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.translate(body, "\r\n", "  "), r"^\s+|\s+$", "")
     plain = ~F.contains(body, F.lit(f'"{key}"')) & ~F.contains(body, F.lit("\\u")) & trimmed.startswith("{")
     inserted = F.concat(F.lit(f'{{"{key}":'), value.cast("string"), F.lit(","), F.substring(trimmed, 2, 1 << 30))
     return F.when(plain, inserted).otherwise(stamped_json(json_object_variant(body), key, value))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import closed_text, json_object_text, stamped_object_text
+from shopstream.functions.json_fields import closed_text, json_object_text, non_text_value, stamped_object_text
 from shopstream.functions.times import epoch_millis, utc_date, utc_hour
 from shopstream.sources.tables import LOG_POSTS, drop_copies
 
@@ -151,13 +151,15 @@ def stamp_and_route(posts: DataFrame) -> DataFrame:
     post_id, received_at, body, log_date, topic, ts, value, reason.  Routable
     posts have a NULL reason, a topic ('event' or 'startup') and ``value``:
     the body's object with ``ts`` set to the receive time in epoch ms, every
-    other key and JSON type kept.  Unroutable posts carry the reason instead.
+    other key and JSON type kept.  Unroutable posts carry the reason instead; a
+    logType that is not a string counts as none.
     """
     # logType comes from a one-field json_tuple: a filter on it cannot be pushed
     # under the generator, so the variant parse below runs once per post.
     typed = body_fields(posts, [("log_type", "logType")], keep=("post_id", "received_at", "body"))
     is_obj = F.when(F.col("log_type").isNotNull(), F.lit(True)).otherwise(json_object_text(F.col("body")).isNotNull())
-    reason = intake_reason(F.when(is_obj, F.lit(True)), F.col("log_type"))
+    text_type = F.when(~non_text_value(F.col("body"), "logType", F.col("log_type")), F.col("log_type"))
+    reason = intake_reason(F.when(is_obj, F.lit(True)), text_type)
     ts = epoch_millis(F.col("received_at"))
     topic = F.when(F.col("log_type") == F.lit(EVENT_TYPE), F.lit("event")).otherwise(F.lit("startup"))
     value = stamped_object_text(F.col("body"), "ts", ts)

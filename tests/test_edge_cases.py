@@ -340,6 +340,24 @@ def test_stamp_replaces_client_ts_in_every_spelling(spark):
     assert got == [{"a": 1, "ts": 9}, {"a": {"ts": 1}, "ts": 9}, {"ts": 9, "a": "x"}]
 
 
+def test_stamped_posts_are_one_line_and_keep_the_later_of_equal_keys(spark):
+    # Made-up bodies: a client ts with a repeated key, and line breaks between tokens.
+    bodies = ['{"logType":"event","ts":1,"a":1,"a":"2"}', '{"logType":"event",\r\n"a":"x\\ny"\n}']
+    rows = [(i, ts("2025-12-10 00:00:01"), b) for i, b in enumerate(bodies)]
+    got = {r.post_id: r.value for r in logs.routed_logs(posts_df(spark, rows)).collect()}
+    assert json.loads(got[0]) == {"logType": "event", "a": "2", "ts": 1765324801000}
+    assert json.loads(got[1]) == {"logType": "event", "a": "x\ny", "ts": 1765324801000}
+    assert not any(c in v for v in got.values() for c in "\r\n")
+
+
+def test_log_type_that_is_not_a_string_is_not_routed(spark):
+    # Made-up log types; "5" and "true" are strings and are routed.
+    kinds = ["5", "-1.5", "true", '{"a":1}', "[1]", "null", '"5"', '"true"', '"event"', '"{"']
+    rows = [(i, ts("2025-12-10 00:00:01"), f'{{"logType":{k}}}') for i, k in enumerate(kinds)]
+    got = {r.post_id: r.reason for r in logs.stamp_and_route(posts_df(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(6), "no_log_type") | dict.fromkeys(range(6, 10))
+
+
 def test_empty_keyword_gives_empty_responses(spark):
     rows = sale_rows(spark, [("red widget", "M", "30"), ("blue bolt", "F", "19")])
     assert sales.top_hits(rows, "", 1, 5).count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from shopstream.plans import changes, sales
 from shopstream.plans.writers import export_sale_index_day, ingest_orders_from_changes, rebuild_sale_detail
-from shopstream.sources.sinks import read_keyed_table
+from shopstream.sources.sinks import append_rows, read_keyed_table, write_batch_version
 
 
 def test_export_replaces_only_its_day(spark, sf01, scratch_dir):
@@ -44,3 +44,21 @@ def test_orders_from_changes_upsert_equals_job(spark, sf01, scratch_dir):
     got = current.select(*want.columns)
     assert sorted(rows_of_spark(got)[1], key=repr) == sorted(rows_of_spark(want)[1], key=repr)
     assert spark.read.parquet(quarantine).count() > 0
+
+
+def test_keyed_table_reads_before_its_first_row(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "keyed")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    write_batch_version(rows.where("id > 5"), table, 0)
+    assert read_keyed_table(spark, table, ["id"], F.col("v")).collect() == []
+    write_batch_version(rows, table, 1)
+    write_batch_version(rows.where("id = 1"), table, 1)
+    assert read_keyed_table(spark, table, ["id"], F.col("v")).collect() == [(1, "a")]
+
+
+def test_append_keeps_earlier_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "appended")
+    rows = spark.createDataFrame([(1,), (1,)], "n long")
+    append_rows(rows, path)
+    append_rows(rows, path)
+    assert spark.read.parquet(path).count() == 4
