@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.shared import stored, texts
@@ -33,6 +33,7 @@ _REPEAT = (
 )
 _SURPLUS = "__surplus"
 _SPANS = "array<struct<begin:int,finish:int>>"
+_FOUND = f"doc_id long, first_doc_id long, n_repeated_words long, passages {_SPANS}, surplus {_SPANS}"
 
 
 def _context(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[list[bytes], list[bytes]]:
@@ -182,19 +183,46 @@ def _across_borders(borders: list, min_words: int) -> tuple[list, dict]:
     return rows, first_doc
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans with those that touch joined."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["finish"], span["finish"]).alias("finish"))
-        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["finish"] >= span["begin"]), joined).otherwise(
-            F.concat(done, F.array(span))
+def _joined(spans: list[int]) -> list[tuple[int, int]]:
+    """Spans, each begin * 2**32 + finish, in order and with those that touch joined."""
+    out: list[tuple[int, int]] = []
+    for begin, finish in (divmod(span, 2**32) for span in sorted(spans)):
+        if out and begin <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], finish)
+        else:
+            out.append((begin, finish))
+    return out
+
+
+def _outside(spans: list[tuple[int, int]], kept: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of ``spans`` that no span of ``kept`` covers; both are in order."""
+    out, at = [], 0
+    for begin, finish in spans:
+        while at < len(kept) and kept[at][0] < finish:
+            if kept[at][0] > begin:
+                out.append((begin, kept[at][0]))
+            begin = max(begin, kept[at][1])
+            if begin >= finish:
+                break
+            at += 1
+        if begin < finish:
+            out.append((begin, finish))
+    return out
+
+
+def _of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each document, and leave out of the surplus what the document itself has to keep."""
+    kind = pa.list_(pa.struct({"begin": pa.int32(), "finish": pa.int32()}))
+    for batch in batches:
+        spans, again, kept = ([_joined(x) for x in batch.column(c).to_pylist()] for c in ("spans", "again", "kept"))
+        surplus = [_outside(a, k) for a, k in zip(again, kept, strict=True)]
+        listed = [pa.array([[{"begin": b, "finish": f} for b, f in x] for x in column], kind) for column in (spans, surplus)]
+        n_words = pa.array([sum(f - b for b, f in x) for x in spans], pa.int64())
+        yield pa.record_batch(
+            [batch.column("doc_id"), batch.column("first_doc_id"), n_words, *listed],
+            ["doc_id", "first_doc_id", "n_repeated_words", "passages", "surplus"],
         )
 
-    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), add)
-
 
 def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per document that shares a passage of ``min_words`` words or more with another document.
@@ -205,6 +233,10 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     * passages: their spans as word positions, the end excluded,
     * surplus: the spans of which a document with a smaller doc_id keeps a copy.
 
+    Of every ``min_words`` words that documents share, the smallest doc_id that
+    holds them all keeps them in one piece, also where they overlap a passage
+    that an even smaller doc_id holds.
+
     Words are compared as they stand; at the edges of a passage they are compared
     by codes of one byte, so that one in 255 passages takes in a word too many.  Passages that repeat only inside one
     document don't count, and where a document runs the same words over and
@@ -224,26 +256,19 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     spans = compared.where("seed is null").select("doc_id", "begin", "finish", "first_doc_id", "run")
     spans = spans.union(spark.createDataFrame(rows, spans.schema))
     runs = spark.createDataFrame(list(first_doc.items()), "run long, joined_first long")
-    spans = spans.join(F.broadcast(runs), "run", "left").select(
-        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-        F.struct("begin", "finish").alias("span"),
-        F.coalesce("joined_first", "first_doc_id").alias("first"),
-        (F.coalesce("joined_first", "first_doc_id") < F.col("doc_id")).alias("again"),
-    )
+    first = F.coalesce("joined_first", "first_doc_id")
+    span, whole = F.shiftleft(F.col("begin").cast("long"), 32) + F.col("finish"), F.col("run").isNull()
     return (
-        spans.groupBy("doc_id")
+        spans.join(F.broadcast(runs), "run", "left")
+        .groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"))
         .agg(
-            F.nullif(F.min("first"), F.lit(_NO_ID)).alias("first_doc_id"),
-            _merged(F.collect_set("span")).alias("passages"),
-            _merged(F.collect_set(F.when(F.col("again"), F.col("span")))).alias("surplus"),
-        )
-        .select(
-            "doc_id",
-            "first_doc_id",
-            F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["finish"] - s["begin"]).alias("n_repeated_words"),
-            "passages",
-            "surplus",
+            F.nullif(F.min(first), F.lit(_NO_ID)).alias("first_doc_id"),
+            F.collect_set(span).alias("spans"),
+            # A run links documents that hold different parts of it, so only whole passages tell who keeps them.
+            F.collect_set(F.when(whole & (first < F.col("doc_id")), span)).alias("again"),
+            F.collect_set(F.when(whole & (first == F.col("doc_id")), span)).alias("kept"),
         )
+        .mapInArrow(_of_documents, _FOUND)
     )
 
 
@@ -270,7 +295,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents with one copy left of each passage that repeats across them.
 
-    The document with the smallest doc_id keeps it.  A document of which
+    The smallest doc_id that holds the whole passage keeps it.  A document of which
     nothing but white space is left goes; all others stay, with their columns.
     """
     found = repeated_passages(documents, min_words).where("size(surplus) > 0")

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,6 +128,27 @@ def test_repeated_passages_equal_brute_force(spark):
     assert suffix_dedup.without_repeats(table(spark, odd_texts())).count() == 7
 
 
+def windows_of(text: str) -> set:
+    words = text.split()
+    return {tuple(words[k : k + 50]) for k in range(len(words) - 49)}
+
+
+def test_passages_quoted_at_different_lengths_all_survive(spark):
+    rng = random.Random(11)
+    long = prose(rng, 110).split()
+    texts = {1: " ".join(long[25:85]), 2: " ".join(long), 3: " ".join(long)}
+    source = prose(rng, 400).split()
+    for i in range(10, 40):
+        begin = rng.randrange(300)
+        texts[i] = " ".join(source[begin : begin + rng.randrange(50, 100)])
+    left = by_id(suffix_dedup.without_repeats(table(spark, texts)))
+    survive = set().union(*(windows_of(r["text"]) for r in left.values()))
+    held = Counter(itertools.chain.from_iterable(map(windows_of, texts.values())))
+    assert {w for w, n in held.items() if n > 1} <= survive
+    assert windows_of(texts[2]) <= survive
+    assert 3 not in left
+
+
 @needs_tokenizers
 def test_encoders_equal_the_library(spark):
     from tokenizers import Tokenizer
