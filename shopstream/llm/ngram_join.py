@@ -57,7 +57,8 @@ def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     for size_class in (own, own + 1):  # of the larger set of a pair
         largest = int(first[size_class]) - 1
         differ = (size + min(largest, size * 100 // percent)) * (100 - percent) // (100 + percent)
-        parts = 1 + 3 * (largest * (100 - percent) // (100 + percent))
+        # More parts than shingles that any similar pair of this class differs by, so that one part is always equal.
+        parts = 1 + 3 * ((2 * largest * (100 - percent) // (100 + percent) + 1) // 2)
         part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         edge = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         count = np.diff(edge)

@@ -75,6 +75,20 @@ def test_near_duplicates_equal_all_pairs(spark, words, percent):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
+def test_short_texts_link_with_one_word_added(spark, words, percent):
+    rng, texts = random.Random(words), {}
+    for n in range(5, 26):
+        for i in range(1000 * n, 1000 * n + 20, 2):
+            texts[i] = prose(rng, n, 10**9)
+            texts[i + 1] = texts[i] + " more"
+    found = by_id(ngram_join.near_duplicates(table(spark, texts), words, percent))
+    for i in range(0, 26_000, 2):
+        if i in texts:
+            n = i // 1000 - words + 1
+            assert (found[i + 1]["component_id"] == i) == (100 * n >= percent * (n + 1)), i
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = ngram_join.near_duplicates(table(spark, odd_texts())).collect()
     assert len(rows) == 7
