@@ -1,10 +1,10 @@
-"""Main text of web pages, by wrappers inferred for each host.
+"""Main text of web pages, by wrappers inferred for each host and kind of layout.
 
 The outline of a page is its sequence of elements and text slots, with groups
-that follow each other written once as repeated.  The outlines of one host are
-aligned step by step into a wrapper, a regular expression without unions: what
+that follow each other written once as repeated.  The outlines of one host,
+apart for pages with and without an element around the article, are aligned step by step into a wrapper, a regular expression without unions: what
 only some pages have becomes optional, what some repeat becomes repeated.  The
-wrapper tells which slots of the host hold the article; every page is then read
+wrapper tells which slots hold the article; every page is then read
 through it.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -40,6 +40,10 @@ _ASIDE_WORDS = set(
     " notices pagination popup promo recommended related reply replies search share sidebar signup social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: Elements that never have content.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements around the whole page, whose marks tell of the page and not of a part.
+_WHOLE = {"html", "body"}
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _LONGEST_GROUP = 12
 #: Parts into which the outlines of one host are dealt before their wrappers meet.
@@ -64,7 +68,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str]]:
         if name == "br":
             text.append(" ")
         words = {w for value in _NAMED.findall(token["with"] or "") for w in re.findall("[a-z]+", value.lower())}
-        marks = sorted(words & _ASIDE_WORDS)
+        marks = [] if name in _VOID | _WHOLE else sorted(words & _ASIDE_WORDS)
         closes = token["end"] and any(n == name for n, _ in path)
         if name in _BLOCKS or marks or closes:
             yield from block()
@@ -94,11 +98,6 @@ def _grouped(items: list[str]) -> list[str]:
     return items
 
 
-def outline(page: str) -> list[str]:
-    """The page's text slots, each named by its region."""
-    return _grouped([region for region, _ in _blocks(page)])
-
-
 def _folded(items: list[list], groups: set[str]) -> list[list]:
     """Write single occurrences of groups that the other side repeats as repeated, too."""
     for group in groups:
@@ -135,8 +134,13 @@ def _aside(region: str) -> bool:
     return False
 
 
+def _marked(regions: Iterable[str]) -> bool:
+    """Whether a page with these regions has its article in article or main elements."""
+    return any(_ARTICLE & set(r.split(">")) and not _aside(r) for r in regions)
+
+
 def article_slots(wrapper: list[list]) -> list[str]:
-    """Regions that hold the article: those in article or main elements if the host has any, else all not beside it."""
+    """Regions that hold the article: those in article or main elements if the layout has any, else all not beside it."""
     regions = {r for item, _ in wrapper for r in re.sub(r"[()+]", "", item).split(" ")}
     kept = {r for r in regions if not _aside(r)}
     return sorted({r for r in kept if _ARTICLE & set(r.split(">"))} or kept)
@@ -144,32 +148,40 @@ def article_slots(wrapper: list[list]) -> list[str]:
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [json.dumps([[i, False] for i in outline(p)]) for p in batch.column("html").to_pylist()]
-        yield pa.record_batch({"host": batch.column("host"), "wrapper": pa.array(rows, pa.string())})
+        regions = [[region for region, _ in _blocks(p)] for p in batch.column("html").to_pylist()]
+        rows = [json.dumps([[i, False] for i in _grouped(x)]) for x in regions]
+        marked = pa.array([_marked(set(x)) for x in regions], pa.bool_())
+        yield pa.record_batch({"host": batch.column("host"), "marked": marked, "wrapper": pa.array(rows, pa.string())})
 
 
 def _aligned(group: pd.DataFrame) -> pd.DataFrame:
     wrapper, *others = (json.loads(w) for w in sorted(group["wrapper"], key=lambda w: (-len(w), w)))
     for other in others:
         wrapper = align(wrapper, other)
-    return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(wrapper)]})
+    return group.iloc[:1][["host", "marked"]].assign(wrapper=json.dumps(wrapper))
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) over all ``pages`` (host, html); equal outlines count once, and a large host is aligned in parts."""
-    outlines = pages.select("host", "html").mapInArrow(_outlines, "host string, wrapper string").distinct()
-    parts = outlines.groupBy("host", F.pmod(F.hash("wrapper"), F.lit(_PARTS))).applyInPandas(_aligned, outlines.schema)
-    return parts.groupBy("host").applyInPandas(_aligned, outlines.schema)
+    """(host, marked, wrapper) over all ``pages`` (host, html); equal outlines count once, and a large host is aligned in parts.
+
+    Pages that mark their article by an element have a wrapper of their own, and so have the others of the host.
+    """
+    outlines = pages.select("host", "html").mapInArrow(_outlines, "host string, marked boolean, wrapper string").distinct()
+    parts = outlines.groupBy("host", "marked", F.pmod(F.hash("wrapper"), F.lit(_PARTS))).applyInPandas(_aligned, outlines.schema)
+    return parts.groupBy("host", "marked").applyInPandas(_aligned, outlines.schema)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slots: dict[str, set[str]] = {}
     for batch in batches:
         texts = []
-        for page, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
+        columns = (batch.column(c).to_pylist() for c in ("html", "with_article", "without_article"))
+        for page, with_article, without_article in zip(*columns, strict=True):
+            blocks = list(_blocks(page))
+            wrapper = with_article if _marked({region for region, _ in blocks}) else without_article
             if wrapper not in slots:
                 slots[wrapper] = set(article_slots(json.loads(wrapper)))
-            texts.append("\n\n".join(t for region, t in _blocks(page) if region in slots[wrapper]))
+            texts.append("\n\n".join(t for region, t in blocks if region in slots[wrapper]))
         yield pa.record_batch(
             {
                 "page_id": batch.column("page_id"),
@@ -185,10 +197,14 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks of the article stand in page order with an empty line between them;
     white space inside a block is one space.  Pages without html or article have
-    an empty text.  Pages whose url is null or has no host share one wrapper.
+    an empty text.  Pages whose url is null or has no host count as one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages["url"], F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select(
         pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), F.coalesce(pages["html"], F.lit("")).alias("html"), host.alias("host")
     )
-    return read.join(wrappers(read), "host").mapInArrow(_read, "page_id long, url string, text string, n_chars long")
+    of_host = wrappers(read).groupBy("host").agg(
+        F.max(F.when(F.col("marked"), F.col("wrapper"))).alias("with_article"),
+        F.max(F.when(~F.col("marked"), F.col("wrapper"))).alias("without_article"),
+    )
+    return read.join(of_host, "host").mapInArrow(_read, "page_id long, url string, text string, n_chars long")

@@ -235,6 +235,18 @@ def test_page_text_leaves_the_article(spark):
     assert (found[3], found[4], found[5]) == ("", "plain < text", "")
 
 
+def test_page_text_of_mixed_layouts(spark):
+    pages = {  # made-up pages
+        1: "<body><article><p>One.</p><img class='banner'><p>Two.</p></article></body>",
+        2: "<body class='has-sidebar'><div><p>Three.</p></div><div class='sidebar'>Links</div></body>",
+        3: "<nav>Home</nav><p>Four.</p>",
+    }
+    for host in ("http://a.example/", ""):
+        df = spark.createDataFrame([(i, f"{host}{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
+        got = {r["page_id"]: r["text"] for r in page_text.main_text(df).collect()}
+        assert got == {1: "One.\n\nTwo.", 2: "Three.", 3: "Four."}
+
+
 def test_licence_labels(spark):
     texts = {
         10: "Licensed under the Apache License, Version 2.0.",
