@@ -5,7 +5,9 @@ probability of being toxic, and the document is toxic if any of them is
 (noisy-or): 1 - product of (1 - p).  Fitting this to document labels also
 teaches which sentences carry the blame, and these are located in the result.
 
-Evidence are the beginnings of words, so that inflected forms count together.
+Evidence are whole words and their beginnings, so that inflected forms count
+together.  Clean words that begin like toxic ones are evidence, too, against it.
+In scripts without spaces, all short runs of characters are evidence.
 """
 
 from __future__ import annotations
@@ -19,34 +21,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.shared import texts
+from shopstream.llm.shared import stored, texts
 from shopstream.llm.words import Memo
 
-#: Labelled documents that the model is fitted on at most, and word beginnings that it may use.
+#: Labelled documents that the model is fitted on at most, and evidence that it may use for and against toxicity each.
 TRAINING_DOCUMENTS, EVIDENCE = 12_000, 2_000
-#: Log-likelihood that a word beginning must gain over chance; there are many that few documents have.
+#: Log-likelihood that evidence must gain over chance; there is much that few documents have.
 LEAST_GAIN = 5.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_WORD = re.compile(r"\w+")
-_STARTS = (4, 5)
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, with their vowel signs.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_ASCII_WORD, _WORD = re.compile(r"\w+"), re.compile(rf"[{_UNSPACED}]+|[^\W{_UNSPACED}]+")
+_IS_UNSPACED = re.compile(f"[{_UNSPACED}]").match
+#: Lengths of word beginnings, and of runs of characters in scripts without spaces.
+_STARTS, _RUNS = (4, 5), (2, 3, 4)
 
 
-def _starts(word: str) -> set[str]:
-    return {word[:n] for n in _STARTS}
+def _words(text: str) -> list[str]:
+    return (_ASCII_WORD if text.isascii() else _WORD).findall(text)
+
+
+def _parts(word: str) -> set[str]:
+    """The evidence in one word; a space marks the end of a whole word."""
+    if _IS_UNSPACED(word):
+        return {word[i : i + n] for n in _RUNS for i in range(len(word) - n + 1)} | {f"{word} "}
+    return {word[:n] for n in _STARTS} | {f"{word} "}
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each word beginning, toxic and in all."""
-    starts = Memo(_starts)
+    """Documents with each piece of evidence, toxic and in all."""
+    parts = Memo(_parts)
     for batch in batches:
         toxic, total = Counter(), Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            found = set().union(*map(starts.__getitem__, set(_WORD.findall(text.decode().lower()))))
+            found = set().union(*map(parts.__getitem__, set(_words(text.decode().lower()))))
             total.update(found)
             if label:
                 toxic.update(found)
         columns = [pa.array([*total], pa.string()), pa.array([toxic[s] for s in total], pa.int64()), pa.array([*total.values()], pa.int64())]
-        yield pa.record_batch(columns, ["start", "toxic", "total"])
+        yield pa.record_batch(columns, ["part", "toxic", "total"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch], evidence: dict[str, int]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +67,8 @@ def _bags(batches: Iterator[pa.RecordBatch], evidence: dict[str, int]) -> Iterat
     for batch in batches:
         bags = []
         for text in batch.column("text").to_pylist():
-            sentences = (_WORD.findall(s) for s in _SENTENCE.findall(text.decode().lower()))
-            held = {tuple(sorted({evidence[b] for w in s for b in _starts(w) if b in evidence})) for s in sentences}
+            sentences = (_words(s) for s in _SENTENCE.findall(text.decode().lower()))
+            held = {tuple(sorted({evidence[b] for w in s for b in _parts(w) if b in evidence})) for s in sentences}
             bags.append([list(s) for s in held if s])
         yield pa.record_batch({"toxic": batch.column("toxic"), "bag": pa.array(bags, pa.list_(pa.list_(pa.int32())))})
 
@@ -85,7 +98,7 @@ def _fit(bags: list[list[list[int]]], toxic: np.ndarray, size: int) -> np.ndarra
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Weight of each word beginning, and of "" for every sentence with evidence.
+    """Weight of each piece of evidence, and of "" for every sentence with evidence.
 
     ``labels`` has doc_id and toxic (0 or 1).  Of repeated ids the highest label
     counts; null ids and labels don't.  Training takes the
@@ -103,35 +116,40 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     n, n_toxic = training.agg(F.count("*"), F.count_if("toxic")).first()
     if not n_toxic:
         return {}
-    counts = training.mapInArrow(_count, "start string, toxic long, total long").groupBy("start")
-    # How much likelier the word's documents are toxic than all documents.
-    gain = F.col("toxic") * F.log(F.col("toxic") / (F.col("total") + 0.5) * F.lit(n / n_toxic))
-    best = (
-        counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where("toxic > 0")
-        .where(gain > LEAST_GAIN)
-        .orderBy(gain.desc(), "start")
-        .limit(EVIDENCE)
+    counts = stored(
+        training.mapInArrow(_count, "part string, toxic long, total long")
+        .groupBy("part")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")),
+        "toxicity-evidence",
     )
-    evidence = {r["start"]: i for i, r in enumerate(best.collect())}
+    # How much likelier the evidence's documents are toxic than all documents.
+    gain = F.col("toxic") * F.log(F.col("toxic") / (F.col("total") + 0.5) * F.lit(n / n_toxic))
+    best = counts.where("toxic > 0").where(gain > LEAST_GAIN).orderBy(gain.desc(), "part").limit(EVIDENCE)
+    parts = [r["part"] for r in best.collect()]
+    alike = F.lit(False)
+    for length in _STARTS:
+        alike |= F.col("part").substr(1, length).isin([p for p in parts if len(p) == length])
+    clean = counts.where(F.col("part").endswith(" ") & alike & (F.col("toxic") * n <= F.col("total") * n_toxic))
+    parts += [r["part"] for r in clean.orderBy(F.desc("total"), "part").limit(EVIDENCE).collect()]
+    evidence = {p: i for i, p in enumerate(parts)}
     bags = training.mapInArrow(lambda b: _bags(b, evidence), "toxic boolean, bag array<array<int>>").collect()
     weights = _fit([r["bag"] for r in bags], np.array([r["toxic"] for r in bags]), len(evidence))
     return {s: float(weights[i]) for s, i in evidence.items()} | {"": float(weights[-1])}
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: dict[str, float]) -> Iterator[pa.RecordBatch]:
-    word_starts = Memo(lambda word: tuple(s for s in _starts(word) if s in weights))
+    word_parts = Memo(lambda word: tuple(p for p in _parts(word) if p in weights))
     for batch in batches:
         scores, worst = [], []
         for raw in batch.column("text").to_pylist():
             text, clean, found = raw.decode(), 1.0, []
             lowered = text.lower()
-            if any(map(word_starts.__getitem__, _WORD.findall(lowered))):
+            if any(map(word_parts.__getitem__, _words(lowered))):
                 lowered = lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text)  # keeps places
                 for sentence in _SENTENCE.finditer(lowered):
-                    held = {s for w in _WORD.findall(sentence[0]) for s in word_starts[w]}
+                    held = {p for w in _words(sentence[0]) for p in word_parts[w]}
                     if held:
-                        p = 1 / (1 + np.exp(-weights[""] - sum(weights[s] for s in held)))
+                        p = 1 / (1 + np.exp(-weights[""] - sum(weights[p] for p in held)))
                         clean *= 1 - p
                         if p >= 0.5:
                             found.append({"begin": sentence.start(), "finish": sentence.end(), "p": float(p)})

@@ -212,6 +212,24 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
     assert toxicity.fit(df, labels.where("false")) == {}
 
 
+def test_toxicity_sees_all_of_a_clause_and_spares_like_words(spark):
+    rng, letters = random.Random(4), [chr(0x4E00 + i) for i in range(300)]
+    texts = {}
+    for i in range(600):  # made-up insults: two characters late in a clause, and one word that begins like a clean one
+        clauses = ["".join(rng.choices(letters, k=14)) for _ in range(4)] + [prose(rng, 8, 300) for _ in range(4)]
+        if i % 4 == 0:
+            clauses[1] += "\u9f98\u9f99" + "".join(rng.choices(letters, k=3))
+        if i % 4 == 1:
+            clauses[5] += " snarpit"
+        if i % 4 == 2:
+            clauses[5] += " snarpel"
+        texts[i] = ". ".join(clauses)
+    df = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(400)], "doc_id long, toxic int")
+    rows = [r for r in toxicity.score(df, toxicity.fit(df, labels)).collect() if r["doc_id"] >= 400]
+    assert sum((r["score"] > 0.5) == (r["doc_id"] % 4 < 2) for r in rows) >= 0.95 * len(rows)
+
+
 def test_quality_rules_reject_symbols_and_keep_prose(spark):
     rng = random.Random(4)
     texts = {i: prose(rng, 60) if i % 5 else " ".join(w + "###" for w in prose(rng, 60).split()) for i in range(300)}
