@@ -4,14 +4,16 @@ Suffixes are kept only at content-selected positions: where the hash of the
 next ``SEED`` words is the least among ``WINDOW`` neighbours.  Any two copies of
 a passage of ``min_words`` words or more keep a suffix at the same place in it.
 The kept suffixes of all documents are sorted together, over many partitions.
-Suffixes that start alike are compared, and their match is extended to the left
-and to the right, word by word, as far as the next kept suffix can lie.
+Around suffixes that start alike, all passages of ``min_words`` words are
+compared by their hashes: inside a partition at once, and for seeds that may go
+on in the next partition by a second exchange of the hashes alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,12 @@ SEED = 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _NO_ID = -(2**63)
 _SUFFIX = "seed long, after binary, before binary, doc_id long, place int"
-_REPEAT = (
-    "doc_id long, begin int, finish int, first_doc_id long, run long, seed long, border int,"
-    " after binary, before binary"
-)
+#: Suffixes of border seeds that are compared in one piece.
+_CHUNK = 4096
+_SPAN = "doc_id long, begin int, finish int, first_doc_id long"
+_REPEAT = f"{_SPAN}, chunk long, seed long, after binary, before binary"
+_KINDS = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.binary(), pa.binary()]
+_NAMES = "doc_id begin finish first_doc_id chunk seed after before".split()
 _SURPLUS = "__surplus"
 _SPANS = "array<struct<begin:int,finish:int>>"
 _FOUND = f"doc_id long, first_doc_id long, n_repeated_words long, passages {_SPANS}, surplus {_SPANS}"
@@ -87,12 +91,6 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
         )
 
 
-def _matched(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many codes agree from the start of each row, up to the end of a text."""
-    unlike = (a != b) | (a == 0)
-    return np.where(unlike.any(1), unlike.argmax(1), a.shape[1])
-
-
 def _prefixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's first 0, 1, 2, ... codes, and how many codes stand before the end of the text."""
     out = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
@@ -101,86 +99,132 @@ def _prefixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, np.where((codes == 0).any(1), (codes == 0).argmax(1), codes.shape[1])
 
 
-def _windows(seed, doc, place, after, before) -> Iterator[tuple[np.ndarray, ...]]:
-    """(doc, begin, finish, first doc) of each passage of the least length around a seed that another document has.
-
-    The words still missing are taken from both sides in every possible way.
-    """
+def _passages(seed: np.ndarray, after: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, hashes) of the passages of the least length that begin 0, 1, 2, ... words before the seed."""
     reach = after.shape[1]
     hash_after, n_after = _prefixes(after)
     hash_before, n_before = _prefixes(before)
     for left in range(reach + 1):
         rows = np.flatnonzero((n_before >= left) & (n_after >= reach - left))
-        if len(rows) < 2:
-            continue
-        passage = mixed(mixed(seed[rows].view(np.uint64) + hash_after[rows, reach - left]) + hash_before[rows, left])
-        order = np.argsort(passage, kind="stable")
-        rows, passage = rows[order], passage[order]
-        starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-        sizes = np.diff(np.append(starts, len(rows)))
-        first, last = (np.repeat(f.reduceat(doc[rows], starts), sizes) for f in (np.minimum, np.maximum))
-        found, first = rows[first != last], first[first != last]
-        yield doc[found], place[found] - left, place[found] + SEED + reach - left, first
+        passage = mixed(seed[rows].view(np.uint64) + hash_after[rows, reach - left]) + hash_before[rows, left]
+        yield rows, mixed(passage + np.uint64(left))
+
+
+def _holders(passage: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct passages in order, with the smallest and the largest doc_id of each."""
+    order = np.argsort(passage, kind="stable")
+    passage, doc = passage[order], doc[order]
+    starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1])[: len(passage)])
+    if not len(starts):
+        return passage, doc, doc
+    return passage[starts], np.minimum.reduceat(doc, starts), np.maximum.reduceat(doc, starts)
+
+
+def _first_docs(passage: np.ndarray, shared: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which passages are among the ``shared`` ones, which are in order, and the first document of each that is."""
+    if not len(shared):
+        return np.zeros(0, int), first
+    at = np.minimum(np.searchsorted(shared, passage), len(shared) - 1)
+    found = np.flatnonzero(shared[at] == passage)
+    return found, first[at[found]]
+
+
+def _spans(found: Iterator[tuple[np.ndarray, np.ndarray]], doc, place, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(doc, begin, finish, first doc) from the (rows, first docs) of shared passages that begin 0, 1, 2, ... words before the seed.
+
+    Passages of one suffix that follow each other and have the same first document make one span.
+    """
+    since, keeper = np.full(len(doc), -1), np.zeros(len(doc), np.int64)
+    for left, (rows, first) in enumerate(chain(found, [(np.zeros(0, int), np.zeros(0, np.int64))])):
+        shared, now = np.zeros(len(doc), bool), np.zeros(len(doc), np.int64)
+        shared[rows], now[rows] = True, first
+        ended = np.flatnonzero((since >= 0) & ~(shared & (now == keeper)))
+        yield doc[ended], place[ended] - left + 1, place[ended] - since[ended] + min_words, keeper[ended]
+        since[ended] = -1
+        new = shared & (since < 0)
+        since[new], keeper[new] = left, now[new]
+
+
+def _columns(table: pa.Table, min_words: int) -> tuple[np.ndarray, ...]:
+    """seed, after and before of suffixes, the contexts as one row of codes each."""
+    codes = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("after", "before"))
+    return table.column("seed").to_numpy(), *(c.reshape(table.num_rows, min_words - SEED) for c in codes)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Compare the suffixes of a sorted partition, and return their repeated passages.
+    """The spans of a sorted partition that other documents share.
 
-    Neighbours that match form a run, which knows its smallest doc_id.  The
-    first and the last suffix come back once more, with their contexts, so that
-    runs can be joined across the borders of partitions.
+    Suffixes with the first or the last seed come back as they are, in chunks,
+    since other partitions may hold more of them.
     """
     table = pa.Table.from_batches(batches)
-    reach, n = min_words - SEED, table.num_rows
-    if not n:
+    if not table.num_rows:
         return
-    partition = TaskContext.get().partitionId()
-    texts_of = {name: table.column(name).to_pylist() for name in ("after", "before")}
-    after, before = (np.frombuffer(b"".join(x), np.uint8).reshape(n, reach) for x in texts_of.values())
-    seed, doc, place = (table.column(c).to_numpy() for c in ("seed", "doc_id", "place"))
-    right, left = _matched(after[:-1], after[1:]), _matched(before[:-1], before[1:])
-    linked = (seed[:-1] == seed[1:]) & (doc[:-1] != doc[1:]) & (SEED + left + right >= min_words)
-    starts = np.flatnonzero(np.append(True, ~linked))
-    run = np.cumsum(np.append(True, ~linked)) - 1
-    first_doc = np.minimum.reduceat(doc, starts)[run]
-    rows = np.concatenate([np.flatnonzero(linked), np.flatnonzero(linked) + 1])
-    left, right = np.tile(left[linked], 2), np.tile(right[linked], 2)
-    yield from _spans(doc[rows], place[rows] - left, place[rows] + SEED + right, first_doc[rows], run[rows] + (partition << 33))
+    seed = table.column("seed").to_numpy()
+    border = (seed == seed[0]) | (seed == seed[-1])
     same = seed[1:] == seed[:-1]
-    rows = np.flatnonzero(np.append(False, same) | np.append(same, False))
-    for found in _windows(seed[rows], doc[rows], place[rows], after[rows], before[rows]):
-        yield from _spans(*found, None)
-    ends = np.array([0, n - 1])
-    yield from _spans(
-        doc[ends], place[ends], place[ends], first_doc[ends], run[ends] + (partition << 33),
-        seed=seed[ends], border=[0, 1], **{k: [x[0], x[-1]] for k, x in texts_of.items()},
+    inner = table.filter(pa.array(~border & (np.append(False, same) | np.append(same, False))))
+    doc, place = inner.column("doc_id").to_numpy(), inner.column("place").to_numpy()
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, passage in _passages(*_columns(inner, min_words)):
+            distinct, least, most = _holders(passage, doc[rows])
+            at, first = _first_docs(passage, distinct[least != most], least[least != most])
+            yield rows[at], first
+
+    for span in _spans(found(), doc, place, min_words):
+        n = len(span[0])
+        yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(span, _KINDS, strict=False)] + [pa.nulls(n, k) for k in _KINDS[4:]], _NAMES)
+    rest = table.filter(pa.array(border)).combine_chunks()
+    chunk = (TaskContext.get().partitionId() << 33) + np.arange(rest.num_rows) // _CHUNK
+    columns = {"begin": rest.column("place"), "chunk": pa.array(chunk)} | {c: rest.column(c) for c in ("doc_id", "seed", "after", "before")}
+    full = [columns.get(c, pa.nulls(rest.num_rows, k)) for c, k in zip(_NAMES, _KINDS, strict=True)]
+    yield from pa.table([c.cast(k) for c, k in zip(full, _KINDS, strict=True)], _NAMES).to_batches(_CHUNK)
+
+
+def _chunk_passages(chunk: pa.Table, min_words: int) -> pa.Table:
+    """All passages of a chunk, with the smallest and the largest doc_id that has each."""
+    doc = chunk.column("doc_id").to_numpy()
+    held = [_holders(passage, doc[rows]) for rows, passage in _passages(*_columns(chunk, min_words))]
+    passage, least, most = (np.concatenate(x) for x in zip(*held, strict=True))
+    ids = np.full(len(passage), chunk.column("chunk")[0].as_py())
+    return pa.table({"passage": passage.view(np.int64), "chunk": ids, "least": least, "most": most})
+
+
+def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
+    """The spans of a chunk that other documents share, given its shared passages."""
+    doc, place = chunk.column("doc_id").to_numpy(), chunk.column("begin").to_numpy()
+    passages, first = shared.column("passage").to_numpy().view(np.uint64), shared.column("first_doc_id").to_numpy()
+    order = np.argsort(passages)
+    passages, first = passages[order], first[order]
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, passage in _passages(*_columns(chunk, min_words)) if chunk.num_rows else ():
+            at, first_docs = _first_docs(passage, passages, first)
+            yield rows[at], first_docs
+
+    spans = [np.concatenate(x) for x in zip(*_spans(found(), doc, place, min_words), strict=True)]
+    return pa.table([pa.array(c).cast(k) for c, k in zip(spans, _KINDS, strict=False)], _NAMES[:4])
+
+
+def _across_partitions(border: DataFrame, min_words: int) -> DataFrame:
+    """The shared spans of seeds that may occur in several partitions.
+
+    Each chunk sends every passage once, so a frequent one is no large group.
+    """
+    shared = (
+        border.groupBy("chunk")
+        .applyInArrow(lambda t: _chunk_passages(t, min_words), "passage long, chunk long, least long, most long")
+        .groupBy("passage")
+        .agg(F.min("least").alias("first_doc_id"), F.max("most").alias("most"), F.collect_list("chunk").alias("chunks"))
+        .where("first_doc_id <> most")
+        .select("passage", "first_doc_id", F.explode("chunks").alias("chunk"))
+    )
+    return (
+        border.groupBy("chunk")
+        .cogroup(shared.groupBy("chunk"))
+        .applyInArrow(lambda suffixes, passages: _chunk_spans(suffixes, passages, min_words), _SPAN)
     )
-
-
-def _spans(doc, begin, finish, first_doc, run, **border) -> Iterator[pa.RecordBatch]:
-    columns = [doc, begin, finish, first_doc, [None] * len(doc) if run is None else run]
-    columns += [border.get(k, [None] * len(doc)) for k in ("seed", "border", "after", "before")]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.binary(), pa.binary()]
-    names = "doc_id begin finish first_doc_id run seed border after before".split()
-    if len(doc):
-        yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True)], names)
-
-
-def _across_borders(borders: list, min_words: int) -> tuple[list, dict]:
-    """Repeats found between the last suffix of a partition and the first of the next, and each joined run's first document."""
-    borders = sorted(borders, key=lambda r: (r["run"] >> 33, r["border"]))
-    rows, joined = [], []
-    for a, b in zip(borders[1::2], borders[2::2], strict=False):
-        codes = [(np.frombuffer(a[k], np.uint8)[None], np.frombuffer(b[k], np.uint8)[None]) for k in ("before", "after")]
-        left, right = (int(_matched(x, y)[0]) for x, y in codes)
-        if a["seed"] == b["seed"] and a["doc_id"] != b["doc_id"] and SEED + left + right >= min_words:
-            joined.append((a, b))
-            rows += [(r["doc_id"], r["begin"] - left, r["begin"] + SEED + right, r["first_doc_id"], r["run"]) for r in (a, b)]
-    first_doc = {r["run"]: r["first_doc_id"] for pair in joined for r in pair}
-    for pairs in (joined, joined[::-1]):
-        for a, b in pairs:
-            first_doc[a["run"]] = first_doc[b["run"]] = min(first_doc[a["run"]], first_doc[b["run"]])
-    return rows, first_doc
 
 
 def _joined(spans: list[int]) -> list[tuple[int, int]]:
@@ -250,23 +294,16 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
         suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _repeats(b, min_words), _REPEAT),
         "repeats",
     )
-    # Two rows for each partition of the sort.
-    rows, first_doc = _across_borders(compared.where("seed is not null").collect(), min_words)
-    spark = documents.sparkSession
-    spans = compared.where("seed is null").select("doc_id", "begin", "finish", "first_doc_id", "run")
-    spans = spans.union(spark.createDataFrame(rows, spans.schema))
-    runs = spark.createDataFrame(list(first_doc.items()), "run long, joined_first long")
-    first = F.coalesce("joined_first", "first_doc_id")
-    span, whole = F.shiftleft(F.col("begin").cast("long"), 32) + F.col("finish"), F.col("run").isNull()
+    spans = compared.where("chunk is null").select("doc_id", "begin", "finish", "first_doc_id")
+    spans = spans.union(_across_partitions(compared.where("chunk is not null"), min_words))
+    first, span = F.col("first_doc_id"), F.shiftleft(F.col("begin").cast("long"), 32) + F.col("finish")
     return (
-        spans.join(F.broadcast(runs), "run", "left")
-        .groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"))
+        spans.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"))
         .agg(
             F.nullif(F.min(first), F.lit(_NO_ID)).alias("first_doc_id"),
             F.collect_set(span).alias("spans"),
-            # A run links documents that hold different parts of it, so only whole passages tell who keeps them.
-            F.collect_set(F.when(whole & (first < F.col("doc_id")), span)).alias("again"),
-            F.collect_set(F.when(whole & (first == F.col("doc_id")), span)).alias("kept"),
+            F.collect_set(F.when(first < F.col("doc_id"), span)).alias("again"),
+            F.collect_set(F.when(first == F.col("doc_id"), span)).alias("kept"),
         )
         .mapInArrow(_of_documents, _FOUND)
     )

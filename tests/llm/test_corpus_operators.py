@@ -163,6 +163,21 @@ def test_passages_quoted_at_different_lengths_all_survive(spark):
     assert 3 not in left
 
 
+def test_passages_around_a_frequent_sentence_are_found(spark):
+    rng, texts = random.Random(12), {}
+    sentence = prose(rng, 20)
+    for i in range(0, 600, 2):
+        quoted = f"{prose(rng, 30)} {sentence}"
+        texts[i], texts[i + 1] = (f"{quoted} {prose(rng, 40)}" for _ in range(2))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = by_id(suffix_dedup.repeated_passages(table(spark, texts)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(i in found and found[i]["first_doc_id"] <= i - i % 2 for i in texts)
+    assert all(found[i]["passages"][0]["begin"] == 0 for i in texts)
+
+
 @needs_tokenizers
 def test_encoders_equal_the_library(spark):
     from tokenizers import Tokenizer
