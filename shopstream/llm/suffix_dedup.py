@@ -28,7 +28,7 @@ from shopstream.llm.words import mixed, ngrams, word_hashes
 SEED = 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _NO_ID = -(2**63)
-_SUFFIX = "seed long, after binary, before binary, doc_id long, place int"
+_SUFFIX = "seed long, after binary, before binary, doc_id long, place int, last int"
 #: Suffixes of border seeds that are compared in one piece.
 _CHUNK = 4096
 _SPAN = "doc_id long, begin int, finish int, first_doc_id long"
@@ -64,16 +64,32 @@ def selected(seeds: np.ndarray, window: int) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
+def _periodic(hashes: np.ndarray, at: np.ndarray, seeds: np.ndarray, reach: int) -> np.ndarray:
+    """Which places have the same seed and the same ``reach`` words on both sides as the place before them."""
+    out = np.zeros(len(at), bool)
+    again = np.flatnonzero(seeds[at[1:]] == seeds[at[:-1]]) + 1
+    period = at[again] - at[again - 1]
+    for step in np.unique(period):
+        unlike = np.append(0, np.cumsum(hashes[step:] != hashes[:-step]))
+        rows = again[period == step]
+        rows = rows[(at[rows - 1] >= reach) & (at[rows] + SEED + reach <= len(hashes))]
+        begin = at[rows - 1] - reach
+        out[rows] = unlike[begin + SEED + 2 * reach] == unlike[begin]
+    return out
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     reach = min_words - SEED
     for batch in batches:
-        seed, after, before, docs, place = [np.zeros(0, np.uint64)], [], [], [], [np.zeros(0, int)]
+        seed, after, before, docs, place, last = [np.zeros(0, np.uint64)], [], [], [], [np.zeros(0, int)], [np.zeros(0, int)]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             hashes = word_hashes(text)
             seeds = ngrams(hashes, SEED)
             at = selected(seeds, reach + 1)
-            # A suffix that comes again in the same document is kept once.
-            at = at[np.sort(np.unique(seeds[at], return_index=True)[1])]
+            # Inside a text that runs the same words over and over, one suffix stands for all places up to the last.
+            starts = np.flatnonzero(~_periodic(hashes, at, seeds, reach))
+            last.append(at[np.append(starts[1:], len(at))[: len(starts)] - 1])
+            at = at[starts]
             right, left = _context(hashes, at, reach)
             seed.append(seeds[at])
             after += right
@@ -87,6 +103,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
                 "before": pa.array(before, pa.binary()),
                 "doc_id": pa.array(docs, pa.int64()),
                 "place": pa.array(np.concatenate(place), pa.int32()),
+                "last": pa.array(np.concatenate(last), pa.int32()),
             }
         )
 
@@ -129,7 +146,7 @@ def _first_docs(passage: np.ndarray, shared: np.ndarray, first: np.ndarray) -> t
     return found, first[at[found]]
 
 
-def _spans(found: Iterator[tuple[np.ndarray, np.ndarray]], doc, place, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _spans(found: Iterator[tuple[np.ndarray, np.ndarray]], doc, place, last, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(doc, begin, finish, first doc) from the (rows, first docs) of shared passages that begin 0, 1, 2, ... words before the seed.
 
     Passages of one suffix that follow each other and have the same first document make one span.
@@ -139,7 +156,7 @@ def _spans(found: Iterator[tuple[np.ndarray, np.ndarray]], doc, place, min_words
         shared, now = np.zeros(len(doc), bool), np.zeros(len(doc), np.int64)
         shared[rows], now[rows] = True, first
         ended = np.flatnonzero((since >= 0) & ~(shared & (now == keeper)))
-        yield doc[ended], place[ended] - left + 1, place[ended] - since[ended] + min_words, keeper[ended]
+        yield doc[ended], place[ended] - left + 1, last[ended] - since[ended] + min_words, keeper[ended]
         since[ended] = -1
         new = shared & (since < 0)
         since[new], keeper[new] = left, now[new]
@@ -164,7 +181,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
     border = (seed == seed[0]) | (seed == seed[-1])
     same = seed[1:] == seed[:-1]
     inner = table.filter(pa.array(~border & (np.append(False, same) | np.append(same, False))))
-    doc, place = inner.column("doc_id").to_numpy(), inner.column("place").to_numpy()
+    doc, place, last = (inner.column(c).to_numpy() for c in ("doc_id", "place", "last"))
 
     def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, passage in _passages(*_columns(inner, min_words)):
@@ -172,12 +189,12 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
             at, first = _first_docs(passage, distinct[least != most], least[least != most])
             yield rows[at], first
 
-    for span in _spans(found(), doc, place, min_words):
+    for span in _spans(found(), doc, place, last, min_words):
         n = len(span[0])
         yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(span, _KINDS, strict=False)] + [pa.nulls(n, k) for k in _KINDS[4:]], _NAMES)
     rest = table.filter(pa.array(border)).combine_chunks()
     chunk = (TaskContext.get().partitionId() << 33) + np.arange(rest.num_rows) // _CHUNK
-    columns = {"begin": rest.column("place"), "chunk": pa.array(chunk)} | {c: rest.column(c) for c in ("doc_id", "seed", "after", "before")}
+    columns = {"begin": rest.column("place"), "finish": rest.column("last"), "chunk": pa.array(chunk)} | {c: rest.column(c) for c in ("doc_id", "seed", "after", "before")}
     full = [columns.get(c, pa.nulls(rest.num_rows, k)) for c, k in zip(_NAMES, _KINDS, strict=True)]
     yield from pa.table([c.cast(k) for c, k in zip(full, _KINDS, strict=True)], _NAMES).to_batches(_CHUNK)
 
@@ -193,7 +210,7 @@ def _chunk_passages(chunk: pa.Table, min_words: int) -> pa.Table:
 
 def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
     """The spans of a chunk that other documents share, given its shared passages."""
-    doc, place = chunk.column("doc_id").to_numpy(), chunk.column("begin").to_numpy()
+    doc, place, last = (chunk.column(c).to_numpy() for c in ("doc_id", "begin", "finish"))
     passages, first = shared.column("passage").to_numpy().view(np.uint64), shared.column("first_doc_id").to_numpy()
     order = np.argsort(passages)
     passages, first = passages[order], first[order]
@@ -203,7 +220,7 @@ def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
             at, first_docs = _first_docs(passage, passages, first)
             yield rows[at], first_docs
 
-    spans = [np.concatenate(x) for x in zip(*_spans(found(), doc, place, min_words), strict=True)]
+    spans = [np.concatenate(x) for x in zip(*_spans(found(), doc, place, last, min_words), strict=True)]
     return pa.table([pa.array(c).cast(k) for c, k in zip(spans, _KINDS, strict=False)], _NAMES[:4])
 
 
@@ -283,8 +300,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     Words are compared as they stand; at the edges of a passage they are compared
     by codes of one byte, so that one in 255 passages takes in a word too many.  Passages that repeat only inside one
-    document don't count, and where a document runs the same words over and
-    over, only the first place of each run of words is compared.  Empty, null and shorter texts give no row.
+    document don't count.  Empty, null and shorter texts give no row.
     """
     suffixes = stored(
         texts(documents).mapInArrow(lambda b: _suffixes(b, min_words), _SUFFIX), "suffixes"

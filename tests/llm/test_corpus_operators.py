@@ -165,19 +165,35 @@ def test_passages_quoted_at_different_lengths_all_survive(spark):
 
 def test_passages_around_a_frequent_sentence_are_found(spark):
     rng, texts = random.Random(12), {}
-    sentence = prose(rng, 20)
+    sentence = prose(rng, 45)
     for i in range(0, 600, 2):
-        quoted = f"{prose(rng, 30)} {sentence}"
+        quoted = f"{prose(rng, 5)} {sentence}"
         texts[i], texts[i + 1] = (f"{quoted} {prose(rng, 40)}" for _ in range(2))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = by_id(suffix_dedup.repeated_passages(table(spark, texts)))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert all(i in found and found[i]["first_doc_id"] <= i - i % 2 for i in texts)
+    many = spark.newSession()
+    many.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    many.conf.set("spark.sql.shuffle.partitions", "40")
+    found = by_id(suffix_dedup.repeated_passages(table(many, texts)))
+    assert all(i in found and found[i]["first_doc_id"] == i - i % 2 for i in texts)
     assert all(found[i]["passages"][0]["begin"] == 0 for i in texts)
 
 
+def test_passages_that_a_document_repeats_are_all_found(spark):
+    rng = random.Random(13)
+    shared, a, b, c = prose(rng, 60), prose(rng, 30), prose(rng, 30), prose(rng, 30)
+    periodic = "over and " * 500
+    texts = {1: f"{a} {shared}", 2: f"{shared} {b} {shared} {c}", 3: f"{a} {periodic}", 4: f"{b} {periodic}{c}", 5: f"{c} {c}"}
+    # Each notice of 20 words stands alone before the passage that holds it.
+    notices = [" ".join(shared.split()[k : k + 20]) for k in range(41)]
+    texts[6] = f" {prose(rng, 30)} ".join([*notices, shared])
+    df = table(spark, texts)
+    found = by_id(suffix_dedup.repeated_passages(df))
+    assert [tuple(s) for s in found[2]["surplus"]] == [(0, 60), (90, 150)]
+    begin, finish = found[4]["surplus"][-1]
+    assert 28 <= begin <= 30 and 1030 <= finish <= 1032  # an edge may take in a word too many
+    left = by_id(suffix_dedup.without_repeats(df))
+    assert shared in left[1]["text"] and not any(shared in left[i]["text"] for i in left if i != 1)
+
+
 @needs_tokenizers
 def test_encoders_equal_the_library(spark):
     from tokenizers import Tokenizer
