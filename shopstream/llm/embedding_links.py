@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
 Distinct vectors are dealt to shards and each shard's graph is built once.
-Every vector is then searched for in every shard.  A task compares part of its
-queries with all vectors of the shard; while the graph misses too many of their
+Every vector is then searched for in every shard.  A task compares queries with
+all vectors of the shard until it has seen enough links; while the graph misses too many of their
 links, the beam widens and the search runs again.  Links are checked with
 cosines in double precision, and reach the rest of the job as a forest.
 """
@@ -24,8 +24,9 @@ from shopstream.llm.shared import stored
 SHARDS, SHARD_VECTORS = 12, 50_000
 #: Queries that one task searches for on average at most.
 QUERY_VECTORS = 200_000
-#: Queries of a task that are compared with the whole shard, and the share of their links to be found.
-AUDITED, RECALL = 128, 0.99
+#: Queries that are compared with the whole shard at a time, links to other vectors that this goes on for, and the
+#: share of these to be found.
+AUDITED, AUDITED_LINKS, RECALL = 128, 300, 0.99
 
 
 def _usable(vector: Column) -> Column:
@@ -47,19 +48,31 @@ def _graph(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"dims": [shard["dims"].iloc[0]], "shard": [shard["shard"].iloc[0]], "graph": [graph]})
 
 
-def _pairs(graph: Graph, rows: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _pairs(
+    graph: Graph, rows: np.ndarray, nodes: np.ndarray, queries: np.ndarray, asked: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) of each link, with a beam that an audit by full comparison approves."""
-    audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audit] @ rows.T >= least
-    single, margin, beam = queries.astype(np.float32), 1e-5, 16
-    while True:
-        found = graph.near(single[audit], least - margin, beam)
-        hits = sum(int(t[f].sum()) for t, f in zip(truth, found, strict=True))
-        if hits >= RECALL * truth.sum() or beam >= len(rows):
-            break
-        beam *= 2
-    found = graph.near(single, least - margin, beam)
-    query, row = np.repeat(np.arange(len(queries)), [len(f) for f in found]), np.concatenate(found)
+    single, columns, near = queries.astype(np.float32), rows.astype(np.float32).T, least - 1e-5
+    order, compared, seen = np.random.default_rng(0).permutation(len(queries)), 0, 0
+    parts = []
+    while compared < len(order) and seen < AUDITED_LINKS:
+        part = order[compared : compared + AUDITED]
+        query, row = np.nonzero(single[part] @ columns >= near)
+        parts.append((part[query], row))
+        seen += np.count_nonzero(asked[part[query]] != nodes[row])
+        compared += len(part)
+    query, row = (np.concatenate(x) for x in zip(*parts, strict=True))
+    if compared < len(order):  # else these are all links already
+        audit, other, beam = order[:compared], asked[query] != nodes[row], 16
+        truth = query[other] * len(rows) + row[other]
+        while True:
+            found = graph.near(single[audit], near, beam)
+            got = np.repeat(audit, [len(f) for f in found]) * len(rows) + np.concatenate(found)
+            if np.isin(truth, got).sum() >= RECALL * len(truth) or beam >= len(rows):
+                break
+            beam *= 2
+        found = graph.near(single, near, beam)
+        query, row = np.repeat(np.arange(len(queries)), [len(f) for f in found]), np.concatenate(found)
     exact = np.concatenate(
         [np.einsum("nd,nd->n", queries[query[i : i + 65536]], rows[row[i : i + 65536]]) for i in range(0, len(row), 65536)]
         or [np.zeros(0)]
@@ -73,7 +86,7 @@ def _links(graphs: pd.DataFrame, queries: pd.DataFrame, least: float) -> pd.Data
         return pd.DataFrame({"node": [], "n_links": [], "to": []}).astype("int64")
     graph, rows, nodes, copies = pickle.loads(graphs["graph"].iloc[0])
     asked = queries["node"].to_numpy()
-    query, row = _pairs(graph, rows, _rows(queries["vector"]), least)
+    query, row = _pairs(graph, rows, nodes, _rows(queries["vector"]), asked, least)
     other = asked[query] != nodes[row]  # a row's own copies are counted apart
     n_links = np.bincount(query[other], copies[row[other]], len(asked)).astype(np.int64)
     of_query, of_row = asked.copy(), nodes.copy()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import pickle
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shopstream.llm import (
@@ -115,6 +117,29 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in odd)
 
 
+class NarrowGraph:
+    """Finds only a vector itself until the beam is wide."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows = rows
+
+    def near(self, queries: np.ndarray, least: float, beam: int) -> list:
+        return [np.flatnonzero(self.rows @ q >= (least if beam >= 64 else 0.9999)) for q in queries]
+
+
+@pytest.mark.parametrize("n_links", [5, 1000])
+def test_rare_links_widen_the_beam(n_links):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(1000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = rows[:n_links] + 0.03 * rng.normal(size=(n_links, 32))
+    vectors = np.concatenate([rng.normal(size=(4500, 32)), near, rng.normal(size=(4500, 32)), rows])
+    queries = pd.DataFrame({"node": np.arange(len(vectors)), "vector": list(vectors)})
+    shard = pickle.dumps((NarrowGraph(rows), rows, np.arange(9000, 10_000) + n_links, np.ones(1000, int)))
+    found = embedding_links._links(pd.DataFrame({"graph": [shard]}), queries, 0.9)
+    assert found["n_links"].sum() >= 0.99 * ((near / np.linalg.norm(near, axis=1, keepdims=True) * rows[:n_links]).sum(1) >= 0.9).sum() > 0
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(5)
     shared = [prose(rng, n).split() for n in (49, 50, 70, 200)]
