@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (
+    collocations,
     embedding_links,
+    lexical_search,
     license_scan,
     ngram_join,
     page_text,
@@ -15,8 +17,10 @@ from shopstream.llm import (
     suffix_dedup,
     token_tables,
     toxicity,
+    web_archive,
     word_bpe,
 )
+from shopstream.llm.shared import new_folder
 from shopstream.llm.tokenizer_files import tokenizer_json
 from shopstream.sources.tables import read_table
 
@@ -86,3 +90,29 @@ def encoding_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share passages of 50 words or more, with the passages."""
     return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"), min_words=50)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return lexical_search.ranked_documents(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")), top=20)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest word pairs and triples of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), min_count=10, top=2000)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and read the records back: size and digest of each payload, and which records revisit another."""
+    folder = new_folder(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    records = web_archive.parsed_records(web_archive.read_records(spark, folder))
+    # The digest and size of a response are taken from its payload as read.
+    read = F.col("payload").isNotNull()
+    return records.select(
+        "page_id",
+        F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(read, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
