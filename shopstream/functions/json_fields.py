@@ -1,11 +1,12 @@
 """Column expressions for reading JSON text that arrives as strings.
 
-App logs and order messages are JSON objects sent as text.  They are parsed
-with ``from_json`` into a ``map<string,string>``: string values come back as
-their text, numbers as the digits written, nested values as JSON text, and
-JSON ``null`` as NULL.  A body that is not a JSON object (cut short, an array,
-a bare scalar, empty) parses to NULL, which is how callers tell bad JSON apart.
-Leading and trailing white space around the object is accepted.
+App logs and order messages are JSON objects sent as text.  String values come
+back as their text, numbers in plain decimal, nested values as JSON text, and
+JSON ``null`` as NULL.  White space around the object is accepted.
+
+Spark's parsers stop at the end of the first object and ignore what follows.
+:func:`marked_text` therefore adds a last key to the object: only if the parser
+finds it was the whole text one object, so that one parse both reads and checks it.
 """
 
 from __future__ import annotations
@@ -15,16 +16,28 @@ from pyspark.sql import functions as F
 
 TEXT_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
+#: The key that a parser finds in :func:`marked_text` of a JSON object.
+END_MARK = "end of text"
+
 
+def marked_text(body: Column) -> Column:
+    """The text with the key END_MARK before its last brace; NULL if it doesn't end with one."""
+    text = F.rtrim(body, F.lit(" \t\r\n"))
+    mark = f'"{END_MARK}":1}}'
+    inside = text.substr(F.lit(1), F.length(text) - 1)
+    full = F.when(text.rlike(r"^\s*\{\s*\}$"), F.lit("{" + mark)).otherwise(F.concat(inside, F.lit("," + mark)))
+    return F.when(text.endswith("}"), full)
 
-def closed_text(body: Column) -> Column:
-    """The text if it ends with a closing brace, else NULL: the parsers ignore what follows an object."""
-    return F.when(F.rtrim(body, F.lit(" \t\r\n")).endswith("}"), body)
 
+def plain_number(value: Column, body: Column) -> Column:
+    """A value read from ``body``, without the exponent or the ``.0`` that the parser gives some numbers.
 
-def json_object_text(body: Column) -> Column:
-    """Parse a JSON object into key -> value text; NULL when it is not an object."""
-    return F.from_json(closed_text(body), TEXT_MAP)
+    A value that stands in the body as it is was not rewritten, and stays.
+    """
+    number = value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    rewritten = (value.contains("E") | value.endswith(".0")) & number & ~F.contains(body, value)
+    plain = F.regexp_replace(F.format_string("%.18f", value.try_cast("double")), r"\.?0+$", "")
+    return F.when(rewritten, plain).otherwise(value)
 
 
 def json_object_variant(body: Column) -> Column:
@@ -32,15 +45,17 @@ def json_object_variant(body: Column) -> Column:
     return F.from_json(body, VARIANT_MAP)
 
 
-
 def _normalize_literal(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def lenient_entries(obj: Column) -> Column:
-    """The object's entries with keys normalised for lenient binding, in order."""
+def lenient_entries(body: Column) -> Column:
+    """The entries of the JSON object in ``body`` with keys normalised for lenient binding, in order.
+
+    Of other text, entries may come too; :func:`is_object` tells them apart.
+    """
     return F.transform(
-        F.map_entries(obj),
+        F.map_entries(F.from_json(marked_text(body), TEXT_MAP)),
         lambda e: F.struct(
             F.lower(F.regexp_replace(e["key"], "_", "")).alias("k"),
             e["value"].alias("v"),
@@ -48,6 +63,11 @@ def lenient_entries(obj: Column) -> Column:
     )
 
 
+def is_object(entries: Column) -> Column:
+    """Whether the text that :func:`lenient_entries` read was one JSON object and nothing else."""
+    return F.coalesce(F.exists(entries, lambda e: e["k"] == F.lit(END_MARK)), F.lit(False))
+
+
 def lenient_field(entries: Column, field: str) -> Column:
     """Bind one record field from normalised entries; the later of two matches wins.
 
@@ -59,7 +79,6 @@ def lenient_field(entries: Column, field: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
-
 def later_pairs(obj: Column) -> Column:
     """The parsed object without repeated keys; the later of two equal keys wins."""
     keys = F.map_keys(obj)
@@ -69,15 +88,6 @@ def later_pairs(obj: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), obj).otherwise(F.map_from_entries(last))
 
 
-def non_text_value(body: Column, key: str, text: Column) -> Column:
-    """Whether ``key``, already read as ``text``, holds a number, a boolean, an object or an array.
-
-    Only text that could be one of these makes the body be parsed again.
-    """
-    kind = F.schema_of_variant(F.try_element_at(json_object_variant(body), F.lit(key)))
-    return F.when(text.rlike(r"^(-?[0-9]|true$|false$|\{|\[)"), kind != F.lit("STRING")).otherwise(F.lit(False))
-
-
 def stamped_json(obj_variant: Column, key: str, value: Column) -> Column:
     """Serialise a parsed object with ``key`` set to ``value``, replacing any old value.
 

@@ -6,7 +6,7 @@ A post is the JSON body an app sent to the collector plus the collector's
 * ``bad_json``     - the body (white space around it ignored) is not a JSON object;
 * ``no_log_type``  - ``logType`` is absent or JSON null;
 * event            - ``logType`` is exactly ``'event'``;
-* startup          - any other ``logType`` (``'Startup '`` and ``'Event'`` included).
+* startup          - any other ``logType``, of whatever JSON type (``'Startup '``, ``'Event'`` and ``5`` included).
 
 Any client ``ts`` inside the body is ignored: ``ts`` is always the receive
 time in epoch milliseconds, so replays give the same stamp.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import closed_text, json_object_text, non_text_value, stamped_object_text
+from shopstream.functions.json_fields import END_MARK, marked_text, plain_number, stamped_object_text
 from shopstream.functions.times import epoch_millis, utc_date, utc_hour
 from shopstream.sources.tables import LOG_POSTS, drop_copies
 
@@ -69,12 +69,14 @@ def body_fields(posts: DataFrame, fields: list[tuple[str, str]], keep: tuple[str
     """Read body keys as text columns with one JSON parse per post.
 
     ``json_tuple`` is a generator, so later filters on its columns stay above
-    it and the body is parsed once.  A body that is not a JSON object gives
-    NULL for every field.
+    it and the body is parsed once.  ``is_object`` tells whether the body is one
+    JSON object; the fields of other bodies mean nothing.
     """
     names = [n for n, _ in fields]
     keys = [k for _, k in fields]
-    return posts.select(*keep, F.json_tuple(closed_text(F.col("body")), *keys).alias(*names))
+    read = posts.select(*dict.fromkeys((*keep, "body")), F.json_tuple(marked_text(F.col("body")), *keys, END_MARK).alias(*names, "_end"))
+    values = [F.col(n) if n == "log_type" else plain_number(F.col(n), F.col("body")).alias(n) for n in names]
+    return read.select(*keep, *values, F.col("_end").isNotNull().alias("is_object"))
 
 
 def startups(posts: DataFrame, require_uid: bool = False) -> DataFrame:
@@ -85,7 +87,7 @@ def startups(posts: DataFrame, require_uid: bool = False) -> DataFrame:
     """
     parsed = body_fields(posts, STARTUP_FIELDS)
     lt = F.col("log_type")
-    typed = parsed.where(lt.isNotNull() & (lt != F.lit(EVENT_TYPE)))
+    typed = parsed.where(F.col("is_object") & (lt != F.lit(EVENT_TYPE)))
     if require_uid:
         typed = typed.where(non_empty(F.col("uid")))
     return typed.select("post_id", "received_at", *[n for n, _ in STARTUP_FIELDS], *_time_columns())
@@ -98,7 +100,7 @@ def events(posts: DataFrame) -> DataFrame:
     page_id, next_page_id, item_id, ts, log_date, log_hour.
     """
     parsed = body_fields(posts, [*EVENT_FIELDS, ("log_type", "logType")])
-    typed = parsed.where(F.col("log_type") == F.lit(EVENT_TYPE))
+    typed = parsed.where(F.col("is_object") & (F.col("log_type") == F.lit(EVENT_TYPE)))
     return typed.select("post_id", "received_at", *[n for n, _ in EVENT_FIELDS], *_time_columns())
 
 
@@ -120,17 +122,10 @@ def event_records(posts: DataFrame) -> DataFrame:
 
 
 def rejected_posts(posts: DataFrame) -> DataFrame:
-    """Posts failing a check, with the first failing check (copies not yet removed).
-
-    The body is parsed once for logType and uid; only posts without a logType
-    are parsed again to tell bad JSON from a missing key.
-    """
+    """Posts failing a check, with the first failing check (copies not yet removed)."""
     parsed = body_fields(posts, [("log_type", "logType"), ("uid", "uid")], keep=("post_id", "body"))
-    lt = F.col("log_type")
-    reason = (
-        F.when(lt.isNull(), F.when(json_object_text(F.col("body")).isNull(), F.lit("bad_json")).otherwise(F.lit("no_log_type")))
-        .when((lt != F.lit(EVENT_TYPE)) & ~non_empty(F.col("uid")), F.lit("no_uid"))
-    )
+    no_uid = (F.col("log_type") != F.lit(EVENT_TYPE)) & ~non_empty(F.col("uid"))
+    reason = intake_reason(F.col("is_object"), F.col("log_type")).when(no_uid, F.lit("no_uid"))
     return parsed.select("post_id", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
 
 
@@ -139,9 +134,9 @@ def log_rejects(posts: DataFrame) -> DataFrame:
     return drop_copies(rejected_posts(posts), LOG_POSTS)
 
 
-def intake_reason(obj: Column, log_type: Column) -> Column:
+def intake_reason(is_object: Column, log_type: Column) -> Column:
     """Why a post cannot be routed to a topic, or NULL when it can."""
-    return F.when(obj.isNull(), F.lit("bad_json")).when(log_type.isNull(), F.lit("no_log_type"))
+    return F.when(~is_object, F.lit("bad_json")).when(log_type.isNull(), F.lit("no_log_type"))
 
 
 def stamp_and_route(posts: DataFrame) -> DataFrame:
@@ -151,15 +146,10 @@ def stamp_and_route(posts: DataFrame) -> DataFrame:
     post_id, received_at, body, log_date, topic, ts, value, reason.  Routable
     posts have a NULL reason, a topic ('event' or 'startup') and ``value``:
     the body's object with ``ts`` set to the receive time in epoch ms, every
-    other key and JSON type kept.  Unroutable posts carry the reason instead; a
-    logType that is not a string counts as none.
+    other key and JSON type kept.  Unroutable posts carry the reason instead.
     """
-    # logType comes from a one-field json_tuple: a filter on it cannot be pushed
-    # under the generator, so the variant parse below runs once per post.
     typed = body_fields(posts, [("log_type", "logType")], keep=("post_id", "received_at", "body"))
-    is_obj = F.when(F.col("log_type").isNotNull(), F.lit(True)).otherwise(json_object_text(F.col("body")).isNotNull())
-    text_type = F.when(~non_text_value(F.col("body"), "logType", F.col("log_type")), F.col("log_type"))
-    reason = intake_reason(F.when(is_obj, F.lit(True)), text_type)
+    reason = intake_reason(F.col("is_object"), F.col("log_type"))
     ts = epoch_millis(F.col("received_at"))
     topic = F.when(F.col("log_type") == F.lit(EVENT_TYPE), F.lit("event")).otherwise(F.lit("startup"))
     value = stamped_object_text(F.col("body"), "ts", ts)

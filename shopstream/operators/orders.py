@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json_fields import json_object_text, lenient_entries, lenient_field
+from shopstream.functions.json_fields import is_object, lenient_entries, lenient_field, plain_number
 from shopstream.functions.text import mask_name, mask_phone, money
 from shopstream.functions.times import as_date, is_local_datetime, local_date, local_hour
 from shopstream.sources.tables import ORDER_MESSAGES, TOPIC_RECORDS, drop_copies
@@ -55,6 +55,17 @@ REVENUE_FIELDS = ["id", "user_id", "province_id", "total_amount", "create_time"]
 MESSAGE_KEYS = ["broker_ts", "kafka_partition", "msg_offset"]
 
 
+def bound_fields(msgs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """All columns, is_object, and one text column for each field that ``value`` binds leniently.
+
+    The parse stands in a generator, so filters on the fields stay above it and
+    a message is parsed once, whatever its columns are used for.
+    """
+    read = msgs.select("*", F.explode(F.array(lenient_entries(F.col("value")))).alias("_entries"))
+    bound = [plain_number(lenient_field(F.col("_entries"), f), F.col("value")).alias(f) for f in fields]
+    return read.select(*msgs.columns, is_object(F.col("_entries")).alias("is_object"), *bound)
+
+
 def bound_messages(msgs: DataFrame, topic: str, fields: Sequence[str]) -> DataFrame:
     """Messages of one topic with fields bound leniently (copies not yet removed).
 
@@ -62,18 +73,7 @@ def bound_messages(msgs: DataFrame, topic: str, fields: Sequence[str]) -> DataFr
     text column per field.
     """
     m = msgs.where(F.col("topic") == F.lit(topic))
-    obj = json_object_text(F.col("value"))
-    staged = m.select("kafka_partition", "msg_offset", "broker_ts", "value", obj.alias("_obj"))
-    # Normalise the keys once per message; every field is then a filter over it.
-    entries = staged.select("*", lenient_entries(F.col("_obj")).alias("_entries"))
-    return entries.select(
-        "kafka_partition",
-        "msg_offset",
-        "broker_ts",
-        "value",
-        F.col("_obj").isNotNull().alias("is_object"),
-        *[lenient_field(F.col("_entries"), f).alias(f) for f in fields],
-    )
+    return bound_fields(m.select("kafka_partition", "msg_offset", "broker_ts", "value"), fields)
 
 
 def order_reject_reason(is_object: Column, order_id: Column, create_time: Column) -> Column:
@@ -262,12 +262,8 @@ def orders_with_lateness(messages: DataFrame) -> DataFrame:
     ``messages`` counts the accepted messages.  The largest lateness is the
     watermark with which a stream would lose no order.
     """
-    entries = lenient_entries(json_object_text(F.col("value")))
-    fields = ["id", "create_time", "order_status", "total_amount"]
-    bound = messages.select("message_id", "broker_ts", "arrived_at", entries.alias("e")).select(
-        "message_id", "broker_ts", "arrived_at", *[lenient_field(F.col("e"), f).alias(f) for f in fields]
-    )
-    accepted = bound.where((F.col("id") != "") & is_local_datetime(F.col("create_time")))
+    bound = bound_fields(messages.select("message_id", "broker_ts", "arrived_at", "value"), ["id", "create_time", "order_status", "total_amount"])
+    accepted = bound.where(order_reject_reason(F.col("is_object"), F.col("id"), F.col("create_time")).isNull()).drop("value", "is_object")
     state = F.struct("broker_ts", "message_id", "order_status", "total_amount", "arrived_at")
     latest = drop_copies(accepted, ORDER_MESSAGES).groupBy("id").agg(F.max(state).alias("s"), F.count("*").alias("messages"))
     late = F.unix_micros("s.arrived_at") - F.unix_micros("s.broker_ts")

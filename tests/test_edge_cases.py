@@ -350,12 +350,34 @@ def test_stamped_posts_are_one_line_and_keep_the_later_of_equal_keys(spark):
     assert not any(c in v for v in got.values() for c in "\r\n")
 
 
-def test_log_type_that_is_not_a_string_is_not_routed(spark):
-    # Made-up log types; "5" and "true" are strings and are routed.
-    kinds = ["5", "-1.5", "true", '{"a":1}', "[1]", "null", '"5"', '"true"', '"event"', '"{"']
+def test_a_log_type_of_any_json_type_is_routed(spark):
+    # Made-up log types; only null counts as none.
+    kinds = ["5", "-1.5", "true", '{"a":1}', "[1]", '"5"', '"{"', '"event"', "null"]
     rows = [(i, ts("2025-12-10 00:00:01"), f'{{"logType":{k}}}') for i, k in enumerate(kinds)]
+    got = {r.post_id: (r.topic, r.reason) for r in logs.stamp_and_route(posts_df(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(7), ("startup", None)) | {7: ("event", None), 8: (None, "no_log_type")}
+
+
+def test_text_is_json_only_if_it_is_one_object(spark):
+    # Made-up bodies: what follows or breaks an object, and objects that only look broken.
+    broken = ['{"logType":"event"}}', '{"logType":"event"} {"a":1}', '{"logType":"event"},{"a":1}', '{"logType":"event","a":{"b":1}', '[{"logType":"event"}]', '{"logType":"event",}', '{"logType":"a}', ""]
+    whole = ['{"logType":"event"}', ' {"logType":"event","a":"}{"}\r\n', '{"logType":"event","a":{}}']
+    rows = [(i, ts("2025-12-10 00:00:01"), body) for i, body in enumerate([*broken, *whole, "{ }"])]
     got = {r.post_id: r.reason for r in logs.stamp_and_route(posts_df(spark, rows)).collect()}
-    assert got == dict.fromkeys(range(6), "no_log_type") | dict.fromkeys(range(6, 10))
+    assert got == dict.fromkeys(range(8), "bad_json") | dict.fromkeys(range(8, 11)) | {11: "no_log_type"}
+    assert {r.post_id for r in logs.events(posts_df(spark, rows)).collect()} == {8, 9, 10}
+    fields = orders.bound_fields(spark.createDataFrame([(i, b) for i, _, b in rows], "i int, value string"), ["log_type"])
+    assert {r.i for r in fields.where("is_object").collect()} == {8, 9, 10, 11}
+
+
+def test_numbers_come_as_plain_decimals_and_are_parsed_once(spark):
+    # Made-up values; text that looks like a parser's number stays as it is.
+    value = '{"id":12345678.9,"userId":1e3,"totalAmount":1e-7,"img_url":"1.0E7","tradeBody":25,"province_id":2.50}'
+    fields = ["id", "user_id", "total_amount", "img_url", "trade_body", "province_id"]
+    bound = orders.bound_fields(spark.createDataFrame([(value,)], "value string"), fields)
+    assert tuple(bound.select(fields).first()) == ("12345678.9", "1000", "0.0000001", "1.0E7", "25", "2.5")
+    wanted = bound.where("is_object and id > '1' and user_id is not null").select("id")
+    assert wanted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_empty_keyword_gives_empty_responses(spark):
