@@ -46,12 +46,14 @@ def device_panes(
     slide_s: int = 5,
     time_col: str = "received_at",
     order_millis: bool = False,
+    split_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per-device panes of events.
 
     ``evts`` needs post_id, mid, uid, event_id, item_id and the instant column
     ``time_col``.  Returns mid, pane, posts (distinct (t, event_id, post_id)),
-    uids, items (coupon accounts and items), browsed.
+    uids, items (coupon accounts and items), browsed.  Events that differ in a
+    ``split_by`` column come in panes of their own, with that column.
     """
     pane_s = _pane_seconds(length_s, slide_s)
     t_us = F.unix_micros(F.col(time_col))
@@ -59,7 +61,7 @@ def device_panes(
     order_t = epoch_millis(F.col(time_col)) if order_millis else t_us
     e = evts.where(F.col("mid").isNotNull())
     return e.groupBy(
-        "mid", F.floor(t_us / F.lit(pane_s * MICROS)).cast("long").alias("pane")
+        "mid", F.floor(t_us / F.lit(pane_s * MICROS)).cast("long").alias("pane"), *split_by
     ).agg(
         F.collect_set(F.struct(order_t.alias("t"), F.col("event_id"), F.col("post_id"))).alias("posts"),
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
@@ -145,12 +147,16 @@ def window_segments(
     busy device is split by time and no partition holds more than one block
     of one device.
 
+    Panes may have a column ``seen_from``, the first window (by index) that sees
+    them, for events that were delivered after earlier windows were judged.
+
     Columns: mid, first_j, last_j (window indices of the run), coupon_uids,
     coupon_items, events, coupon_events, browsed.
     """
     pane_s = _pane_seconds(length_s, slide_s)
     span = length_s // pane_s  # panes per window
     step = slide_s // pane_s  # panes per slide
+    partly_seen = "seen_from" in panes.columns
     q = F.col("pane")
     first_j = F.floor((q - F.lit(span) + F.lit(step)) / F.lit(step)).cast("long")  # first window holding q
     last_j = F.floor(q / F.lit(step)).cast("long")  # last window holding q
@@ -172,9 +178,10 @@ def window_segments(
         trail.alias("trail"),
         first_j.alias("first_j"),
         last_j.alias("last_j"),
-    )
-    p_type = "struct<pane:bigint,uids:array<string>,items:array<string>,browsed:boolean,n_coupon:bigint,trail:array<string>>"
-    pane = F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail")
+        (F.greatest("seen_from", first_j) if partly_seen else F.lit(None).cast("long")).alias("seen_from"),
+    ).where(F.lit(True) if not partly_seen else F.col("seen_from") <= F.col("last_j"))
+    p_type = "struct<pane:bigint,uids:array<string>,items:array<string>,browsed:boolean,n_coupon:bigint,trail:array<string>,seen_from:bigint>"
+    pane = F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail", "seen_from")
     no_pane = F.lit(None).cast(p_type)
     no_j = F.lit(None).cast("long")
 
@@ -191,13 +198,15 @@ def window_segments(
     generated = F.concat(
         F.transform(blocks, lambda b: row(b, F.col("pane"), no_j, pane.cast(p_type))),
         F.transform(blocks, lambda b: start_row(b * F.lit(block_windows))),
-        F.array(start_row(F.col("first_j")), start_row(F.col("last_j") + 1)),
+        F.array(start_row(F.col("first_j")), start_row(F.col("last_j") + 1), *([start_row(F.col("seen_from"))] if partly_seen else [])),
     )
     rows = base.select("mid", F.explode(generated).alias("r")).select("mid", "r.block", "r.pos", "r.j", "r.p")
     frame = (
         Window.partitionBy("mid", "block").orderBy("pos").rangeBetween(Window.currentRow, span - 1)
     )
     gathered = rows.select("mid", "block", "j", F.collect_list("p").over(frame).alias("ps"))
+    if partly_seen:
+        gathered = gathered.withColumn("ps", F.filter("ps", lambda p: p["seen_from"] <= F.col("j")))
     runs = gathered.where(F.col("j").isNotNull()).dropDuplicates(["mid", "block", "j"])
     ordered = Window.partitionBy("mid", "block").orderBy("j")
     block_end = (F.col("block") + 1) * F.lit(block_windows) - 1
@@ -264,7 +273,11 @@ def alerting_windows(
     # The rule only reads a run's accounts and click flag, so runs are filtered
     # before they are expanded to single windows.
     runs = alert_rule(window_segments(panes, length_s, slide_s, block_windows), min_accounts)
-    hits = segments_to_windows(runs, length_s, slide_s)
+    return alert_columns(segments_to_windows(runs, length_s, slide_s))
+
+
+def alert_columns(hits: DataFrame) -> DataFrame:
+    """Alerting windows with the column names of alerts."""
     return hits.select(
         "mid",
         "window_start",
@@ -275,6 +288,63 @@ def alerting_windows(
     )
 
 
+def first_alerts(
+    evts: DataFrame, length_s: int = 300, slide_s: int = 5, min_accounts: int = 3, wait_s: int = 120
+) -> DataFrame:
+    """Alerts as first raised, ``wait_s`` seconds after the end of each window.
+
+    A window sees the events whose ``delivered_at`` is by then; columns as in
+    :func:`throttle_alerts`.  Events without a delivery time are never seen.
+    """
+    # The first window that ends late enough to see the event.
+    due = F.unix_micros("delivered_at") - F.lit((length_s + wait_s) * MICROS)
+    seen_from = F.ceil(due / F.lit(slide_s * MICROS)).cast("long")
+    # All windows see an event in time; the windows of its pane begin after this one.
+    own_first = F.floor((F.unix_micros("received_at") - F.lit(length_s * MICROS)) / F.lit(slide_s * MICROS)).cast("long")
+    in_time = evts.where("delivered_at is not null").withColumn("seen_from", F.greatest(seen_from, own_first))
+    panes = device_panes(in_time, length_s, slide_s, order_millis=True, split_by=("seen_from",))
+    runs = alert_rule(window_segments(panes, length_s, slide_s), min_accounts)
+    return throttle_alerts(alert_columns(segments_to_windows(runs, length_s, slide_s)))
+
+
+def alert_revisions(first: DataFrame, final: DataFrame) -> DataFrame:
+    """What became of each alert: alert_id, mid, outcome, first and final ts and uids.
+
+    ``added`` alerts are only final and ``withdrawn`` ones only first; others are
+    ``kept`` if window and accounts are the same, else ``corrected``.
+    """
+    sides = [side.select("alert_id", "mid", "ts", "uids").alias(name) for name, side in (("a", first), ("b", final))]
+    both = sides[0].join(sides[1], "alert_id", "full_outer")
+    same = (F.col("a.ts") == F.col("b.ts")) & (F.col("a.uids") == F.col("b.uids"))
+    outcome = F.when(F.col("a.ts").isNull(), "added").when(F.col("b.ts").isNull(), "withdrawn").when(same, "kept").otherwise("corrected")
+    return both.select(
+        "alert_id",
+        F.coalesce("a.mid", "b.mid").alias("mid"),
+        outcome.alias("outcome"),
+        F.col("a.ts").alias("first_ts"),
+        F.col("b.ts").alias("final_ts"),
+        F.col("a.uids").alias("first_uids"),
+        F.col("b.uids").alias("final_uids"),
+    )
+
+
+def flagged_accounts(stored_alerts: DataFrame) -> DataFrame:
+    """The accounts that alerts name: uid, alerts, devices, first_ts and last_ts."""
+    named = stored_alerts.select("mid", "ts", F.explode("uids").alias("uid"))
+    return named.groupBy("uid").agg(
+        F.count("*").alias("alerts"), F.count_distinct("mid").alias("devices"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+def merged_panes(panes: DataFrame) -> DataFrame:
+    """One row per device pane from parts that were counted apart, copies of a post among them."""
+
+    def all_of(column: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+
+    return panes.groupBy("mid", "pane").agg(*[all_of(c) for c in ("posts", "uids", "items")], F.bool_or("browsed").alias("browsed"))
+
+
 def alert_id(mid: Column, window_end: Column) -> Column:
     """Device, '_', and whole minutes since the epoch of the window end."""
     minute = F.floor(F.unix_millis(window_end) / F.lit(60000)).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts, logs
-from shopstream.sources.tables import log_posts
+from shopstream.sources.tables import log_deliveries, log_posts
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,20 @@ def alert_arrival_time_windows(
     evts = logs.events(posts).join(clock, "post_id", "inner")
     return alerts.alerting_windows(evts, length_s, slide_s, min_accounts, time_col="arrival_at")
 
+
+
+def coupon_abuse_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts that coupon-abuse alerts name, with how often and on how many devices."""
+    return alerts.flagged_accounts(coupon_alert_job(spark, tables_dir))
+
+
+def alert_revision_job(spark: SparkSession, tables_dir: str, wait_s: int = 120) -> DataFrame:
+    """How late posts change alerts that are raised ``wait_s`` seconds after each window.
+
+    ``alerts`` of the streaming job are corrected in the same way; this compares
+    both states for the whole log, by when each post reached the log topic.
+    """
+    evts = _events(spark, tables_dir)
+    delivered = log_deliveries(spark, tables_dir).distinct()
+    first = alerts.first_alerts(evts.join(delivered, "post_id"), wait_s=wait_s)
+    return alerts.alert_revisions(first, coupon_alert_job(spark, tables_dir))

@@ -26,7 +26,17 @@ JOBS = {
                 "approx_hourly_actives",
             ],
         ),
-        (alerts, ["alert_device_windows", "alert_windows", "coupon_alert_job", "alert_arrival_time_windows"]),
+        (
+            alerts,
+            [
+                "alert_device_windows",
+                "alert_windows",
+                "coupon_alert_job",
+                "alert_arrival_time_windows",
+                "coupon_abuse_accounts_job",
+                "alert_revision_job",
+            ],
+        ),
         (
             changes,
             [

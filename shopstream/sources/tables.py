@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_POSTS = "log_posts"
+LOG_DELIVERIES = "log_deliveries"
 CHANGE_ENTRIES = "change_entries"
 TOPIC_RECORDS = "topic_records"
 ORDER_MESSAGES = "order_messages"
@@ -26,6 +27,7 @@ PROVINCES = "provinces"
 # Columns that identify exact copies of a row in each input table.
 COPY_KEYS = {
     LOG_POSTS: ["post_id"],
+    LOG_DELIVERIES: ["post_id"],
     CHANGE_ENTRIES: ["sequence"],
     TOPIC_RECORDS: ["topic", "kafka_partition", "msg_offset"],
     ORDER_MESSAGES: ["message_id"],
@@ -81,6 +83,11 @@ def log_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_if_few_splits(read_table(spark, tables_dir, LOG_POSTS))
 
 
+def log_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each post reached the log topic: post_id, delivered_at."""
+    return read_table(spark, tables_dir, LOG_DELIVERIES)
+
+
 def change_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured database change log, one row per log entry."""
     return spread_if_few_splits(read_table(spark, tables_dir, CHANGE_ENTRIES))

@@ -16,19 +16,19 @@ earliest or latest row of a key absorb copies by themselves.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import alerts, changes, logs, orders
 from shopstream.operators.activity import ACTIVE_USER_COLUMNS, earliest_startup_struct
-from shopstream.sources.sinks import overwrite_partitions, read_keyed_table, write_batch_version
+from shopstream.sources.sinks import made_folder, overwrite_partitions, read_keyed_table, read_versions, write_batch_version
 
 # Delivery positions per storage partition of the positions already published.
 POSITION_BUCKET = 1_000_000
-# Event-time lateness after which a device window is final and emitted.
-ALERT_LATENESS = "6 hours"
+# Seconds after its end at which a device window is first judged.
+ALERT_WAIT_S = 120
+ALERT_COLUMNS = "alert_id string, mid string, ts long, uids array<string>, item_ids array<string>, events array<string>"
 
 
 def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str, position: str, row: tuple[str, ...] = ()) -> DataFrame:
@@ -42,19 +42,11 @@ def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str, position: s
     rows = batch.dropDuplicates([position, *row])
     bucket = F.floor(F.col(position) / F.lit(POSITION_BUCKET)).cast("long")
     touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-    seen = batch.sparkSession.read.schema(f"{position} long, bucket long, batch_id long").parquet(_made(batch, seen_dir))
+    seen = batch.sparkSession.read.schema(f"{position} long, bucket long, batch_id long").parquet(made_folder(batch.sparkSession, seen_dir))
     seen = seen.where(F.col("bucket").isin(touched) & (F.col("batch_id") < F.lit(int(batch_id))))
     return rows.join(seen.select(position), position, "left_anti").select(batch.columns)
 
 
-def _made(batch: DataFrame, folder: str) -> str:
-    """The folder of a partitioned table, which is created without rows if it is missing."""
-    spark = batch.sparkSession
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
-    return folder
-
-
 def _publish_positions(rows: DataFrame, batch_id: int, seen_dir: str, position: str) -> None:
     """Remember the positions that a batch has published, after its output is written."""
     bucket = F.floor(F.col(position) / F.lit(POSITION_BUCKET)).cast("long")
@@ -124,7 +116,7 @@ def start_dau_job(
         )
         write_batch_version(rows, table_dir, batch_id)
         rejected = logs.rejected_posts(batch).dropDuplicates(["post_id"])
-        earlier = batch.sparkSession.read.schema("post_id long, batch_id long").parquet(_made(batch, quarantine_dir)).where(F.col("batch_id") < F.lit(int(batch_id)))
+        earlier = batch.sparkSession.read.schema("post_id long, batch_id long").parquet(made_folder(batch.sparkSession, quarantine_dir)).where(F.col("batch_id") < F.lit(int(batch_id)))
         write_batch_version(rejected.join(earlier, "post_id", "left_anti"), quarantine_dir, batch_id)
         batch.unpersist()
 
@@ -187,102 +179,81 @@ def start_coupon_alert_job(
     length_s: int = 300,
     slide_s: int = 5,
     min_accounts: int = 3,
-    lateness: str = ALERT_LATENESS,
+    wait_s: int = ALERT_WAIT_S,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Flag coupon abuse per device window and store at most one alert per device-minute.
-
-    The stream keeps one state row per device pane (``gcd(length, slide)``
-    seconds) and emits a pane once the event-time watermark passes its end,
-    so a later click can no longer change it.  Each micro-batch stores its
-    final panes under ``state_dir/panes`` (partitioned by day) and advances a
-    pane clock, the latest end of any final pane.  Every window ending after
-    the previous clock and at or before the new one has all its panes stored;
-    those windows are computed as runs of identical windows (as in the batch
-    job), filtered by the rule, throttled to one per device-minute and
-    upserted by alert_id.  A replayed batch rewrites its own panes, clock and
-    alerts.
+    """Flag coupon abuse per device window and keep at most one alert per device-minute.
+
+    Each micro-batch stores its events as device panes under ``state_dir/panes``
+    (by day) and moves the clock, the latest pane seen.  A window is judged once
+    the clock is ``wait_s`` seconds past its end.  Posts that come later, however
+    late, have the device-minutes around them judged again from all stored panes: an
+    alert that changes replaces the stored one, and one that no longer holds is
+    withdrawn.  A replayed batch rewrites its own panes, clock and alerts.
     """
     pane_s = alerts._pane_seconds(length_s, slide_s)
-    pane_us = pane_s * alerts.MICROS
+    wait, span, day = -(-wait_s // pane_s), length_s // pane_s, max(1, 86400 // pane_s)
     evts = logs.events(posts).where(F.col("mid").isNotNull())
-    is_coupon = F.col("event_id") == F.lit(alerts.COUPON)
-    panes = (
-        evts.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", f"{pane_s} seconds").alias("w"), "mid")
-        .agg(
-            F.collect_set(F.struct(F.col("ts").alias("t"), "event_id", "post_id")).alias("posts"),
-            F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-            F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
-            F.bool_or(F.coalesce(F.col("event_id") == F.lit(alerts.CLICK_ITEM), F.lit(False))).alias("browsed"),
-        )
-        .select(
-            "mid",
-            F.floor(F.unix_micros(F.col("w.start")) / F.lit(pane_us)).cast("long").alias("pane"),
-            "posts",
-            "uids",
-            "items",
-            "browsed",
-        )
-    )
     panes_dir, clock_dir = f"{state_dir}/panes", f"{state_dir}/clock"
-    day_panes = max(1, 86400 // pane_s)  # panes per storage partition (about a day)
+    pane_type = "mid string, pane long, posts array<struct<t:long,event_id:string,post_id:long>>, uids array<string>, items array<string>, browsed boolean, pane_day long"
+    minute = F.floor((F.col("end") * pane_s) / 60).cast("long")
+
+    def device_minutes(panes: DataFrame, after: int, until: int) -> DataFrame:
+        """The device-minutes in which windows over these panes end, for ends in (after, until]."""
+        ends = alerts.ascending(F.greatest(F.col("pane") + 1, F.lit(after + 1)), F.least(F.col("pane") + span, F.lit(until)))
+        return panes.select("mid", F.explode(ends).alias("end")).select("mid", minute.alias("minute")).distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("pane_day", F.floor(F.col("pane") / F.lit(day_panes)).cast("long")).persist()
-        overwrite_partitions(
-            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).repartition("pane_day"),
-            panes_dir,
-            ["pane_day", "batch_id"],
-        )
-        newest = batch.agg(F.max("pane")).first()[0]
-        earlier = _read_clock(spark, clock_dir, batch_id)
-        known = [x for x in (earlier, None if newest is None else newest + 1) if x is not None]
-        clock = max(known) if known else None
-        spark.createDataFrame([(int(batch_id), clock)], "batch_id long, clock long").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(clock_dir)
-        batch.unpersist()
-        if clock is None or clock == earlier:
-            return
-        # Windows ending in (earlier, clock] panes; they need panes from one window length before.
-        start_pane = (earlier if earlier is not None else _first_pane(spark, panes_dir)) - length_s // pane_s
-        stored = spark.read.parquet(panes_dir).where(
-            (F.col("pane_day") >= F.lit(start_pane // day_panes)) & (F.col("pane_day") <= F.lit(clock // day_panes))
-        )
-        stored = stored.where((F.col("pane") >= F.lit(start_pane)) & (F.col("pane") < F.lit(clock)))
-        stored = stored.dropDuplicates(["mid", "pane"]).drop("pane_day", "batch_id")
-        runs = alerts.alert_rule(alerts.window_segments(stored, length_s, slide_s), min_accounts)
-        windows = alerts.segments_to_windows(runs, length_s, slide_s)
-        end_pane = F.floor(F.unix_micros(F.col("window_end")) / F.lit(pane_us))
-        final = windows.where((end_pane <= F.lit(clock)) & (end_pane > F.lit(earlier if earlier is not None else -(2**62))))
-        hits = final.select(
-            "mid", "window_start", "window_end", F.col("coupon_uids").alias("uids"), F.col("coupon_items").alias("item_ids"), "events"
-        )
-        write_batch_version(alerts.throttle_alerts(hits), alerts_dir, batch_id)
-
-    return _start(panes, "coupon_alert_job", checkpoint_dir, sink, trigger)
-
+        panes = alerts.device_panes(batch, length_s, slide_s, order_millis=True)
+        panes = panes.withColumn("pane_day", F.floor(F.col("pane") / day).cast("long")).persist()
+        numbered = panes.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        overwrite_partitions(numbered.repartition("pane_day"), panes_dir, ["pane_day", "batch_id"])
+        earliest, latest = panes.agg(F.min("pane"), F.max("pane")).first()
+        clocks = read_versions(spark, clock_dir, "clock long").where(F.col("batch_id") < int(batch_id))
+        before = clocks.agg(F.max("clock")).first()[0]
+        clock = max((x for x in (before, latest) if x is not None), default=None)
+        write_batch_version(spark.createDataFrame([(clock,)], "clock long"), clock_dir, batch_id)
+        judged, until = (-(2**40) if before is None else before - wait), 0 if clock is None else clock - wait
+        if earliest is None:
+            until = judged
+        # Minutes of windows that are due now, and of windows judged before that the batch adds to.
+        stored = read_versions(spark, panes_dir, pane_type).where(F.col("batch_id") <= int(batch_id))
+        first = min(judged, earliest if earliest is not None else judged) - 2 * span - 120 // pane_s
+        stored = stored.where((F.col("pane_day") >= first // day) & (F.col("pane") >= first) & (F.col("pane") < until))
+        late = device_minutes(panes, -(2**40), judged)
+        affected = device_minutes(stored, judged, until).union(late).distinct().persist()
+        # All panes that a window ending in an affected minute holds, found by blocks of its length.
+        block_s = length_s + 60
+        blocks = F.sequence(F.floor((F.col("minute") * 60 - length_s) / block_s), F.floor((F.col("minute") * 60 + 59) / block_s))
+        wanted = affected.select("mid", F.explode(blocks).alias("block")).distinct()
+        needed = stored.withColumn("block", F.floor(F.col("pane") * pane_s / block_s)).join(wanted, ["mid", "block"], "left_semi")
+        runs = alerts.alert_rule(alerts.window_segments(alerts.merged_panes(needed), length_s, slide_s), min_accounts)
+        windows = alerts.alert_columns(alerts.segments_to_windows(runs, length_s, slide_s))
+        windows = windows.where(F.unix_micros("window_end") <= until * pane_s * alerts.MICROS)
+        found = alerts.throttle_alerts(windows)
+        key = affected.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), F.col("mid").alias("device"))
+        # A minute without an alert is written too, without a time: it withdraws what is stored.
+        rows = key.join(found, "alert_id", "left").select("alert_id", F.col("device").alias("mid"), "ts", "uids", "item_ids", "events")
+        known = read_versions(spark, alerts_dir, ALERT_COLUMNS).where(F.col("batch_id") < int(batch_id)).select("alert_id").distinct()
+        withdrawn = rows.where("ts is null").join(known, "alert_id", "left_semi")
+        write_batch_version(rows.where("ts is not null").union(withdrawn), alerts_dir, batch_id)
+        panes.unpersist()
+        affected.unpersist()
+
+    return _start(evts, "coupon_alert_job", checkpoint_dir, sink, trigger)
 
-def _read_clock(spark: SparkSession, clock_dir: str, batch_id: int):
-    """The pane clock reached before ``batch_id`` (None before the first pane)."""
-    try:
-        clocks = spark.read.parquet(clock_dir)
-    except AnalysisException:
-        # No clock folder yet: nothing has been emitted.
-        return None
-    return clocks.where(F.col("batch_id") < F.lit(int(batch_id))).agg(F.max("clock")).first()[0]
 
-
-def _first_pane(spark: SparkSession, panes_dir: str) -> int:
-    return spark.read.parquet(panes_dir).agg(F.min("pane")).first()[0]
+def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """Stored alerts as they stand now: one per alert_id, withdrawn ones left out."""
+    current = read_keyed_table(spark, alerts_dir, ["alert_id"], F.col("batch_id"), schema=ALERT_COLUMNS)
+    return current.where("ts is not null")
 
 
-def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    """Stored alerts: one per alert_id, the latest window's alert winning."""
-    current = read_keyed_table(spark, alerts_dir, ["alert_id"], F.col("ts"))
-    return current.select("alert_id", "mid", "ts", "uids", "item_ids", "events")
+def read_alert_revisions(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """How late posts changed stored alerts, from when each was first raised to now (see ``alert_revisions``)."""
+    raised = read_keyed_table(spark, alerts_dir, ["alert_id"], F.col("batch_id"), pick_max=False, schema=ALERT_COLUMNS)
+    return alerts.alert_revisions(raised, read_alerts(spark, alerts_dir))
 
 
 def start_change_capture(

@@ -477,3 +477,41 @@ def test_late_order_messages_replace_older_states_only(spark):
     df = df.selectExpr("message_id", "timestamp_seconds(b) broker_ts", "timestamp_seconds(a) arrived_at", "value")
     (row,) = orders_with_lateness(df).collect()
     assert (row["id"], row["order_status"], row["total_amount"], row["lateness_ms"], row["messages"]) == ("1", "c", None, 9_000_000, 3)
+
+
+def test_first_alerts_see_only_posts_delivered_in_time(spark):
+    from collections import defaultdict
+
+    rng = random.Random(5)
+    # Made-up events: (device, second, account, kind, seconds until delivery or None).
+    rows = [
+        (i, f"m{rng.randrange(3)}", rng.randrange(1500), f"u{rng.randrange(5)}", "coupon" if rng.random() < 0.97 else "clickItem", rng.choice([0, 0, 0, 30, 200, 350, 900, None]))
+        for i in range(160)
+    ]
+    start = 1_765_000_200
+    evts = spark.createDataFrame(rows, "post_id long, mid string, s long, uid string, event_id string, late long").select(
+        "post_id", "mid", "uid", "event_id", F.lit("1").alias("item_id"),
+        F.timestamp_seconds(F.col("s") + start).alias("received_at"), F.timestamp_seconds(F.col("s") + F.col("late") + start).alias("delivered_at"),
+    )
+    want = {}
+    for end in range(5, 1805, 5):
+        seen = defaultdict(list)
+        for _, mid, s, uid, kind, late in rows:
+            if end - 300 <= s < end and late is not None and s + late <= end + 120:
+                seen[mid].append((uid, kind))
+        for mid, found in seen.items():
+            uids = {u for u, kind in found if kind == "coupon"}
+            if len(uids) >= 3 and all(kind == "coupon" for _, kind in found):
+                want[f"{mid}_{(start + end) // 60}"] = ((start + end) * 1000, sorted(uids))
+    got = {r["alert_id"]: (r["ts"], r["uids"]) for r in alerts.first_alerts(evts).collect()}
+    assert want and got == want
+
+
+def test_alert_revisions_name_what_changed(spark):
+    def side(rows):
+        return spark.createDataFrame(rows, "alert_id string, mid string, ts long, uids array<string>")
+
+    first = side([("a", "m", 1, ["x"]), ("b", "m", 1, ["x"]), ("c", "m", 1, ["x"]), ("e", "m", 1, ["x"])])
+    final = side([("a", "m", 1, ["x"]), ("b", "m", 2, ["x"]), ("d", "m", 1, ["x"]), ("e", "m", 1, ["x", "y"])])
+    got = {r["alert_id"]: (r["outcome"], r["first_ts"], r["final_ts"]) for r in alerts.alert_revisions(first, final).collect()}
+    assert got == {"a": ("kept", 1, 1), "b": ("corrected", 1, 2), "c": ("withdrawn", 1, None), "d": ("added", None, 1), "e": ("corrected", 1, 1)}

@@ -101,42 +101,53 @@ def test_log_intake_stream_publishes_each_post_once(spark, sf001, scratch_dir):
     assert quarantined.count() + batch.count() == posts
 
 
-def test_coupon_alert_stream_equals_batch(spark, sf001, scratch_dir):
+def test_coupon_alert_stream_equals_batch_however_late_posts_come(spark, sf001, scratch_dir):
     src = os.path.join(sf001, "log_posts.parquet")
-    posts = spark.read.parquet(src)
-    schema = posts.schema
-    watch = os.path.join(scratch_dir, "in")
-    state = os.path.join(scratch_dir, "state")
-    stored = os.path.join(scratch_dir, "alerts")
-    ckpt = os.path.join(scratch_dir, "ckpt")
+    schema = spark.read.parquet(src).schema
+    watch, state, stored, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "state", "alerts", "ckpt"))
     # Rule with a one-hour window and one-minute slide so the small table alerts.
     params = dict(length_s=3600, slide_s=60, min_accounts=2)
-    # Long enough that no post of the table is too late for its windows.
-    lateness = "30 days"
 
-    def start():
+    def run():
         stream = table_stream(spark, watch, schema, 1)
-        return jobs.start_coupon_alert_job(stream, state, stored, ckpt, lateness=lateness, trigger=AVAILABLE_NOW, **params)
-
-    drop_chunks(spark, src, watch, "post_id", [0, 1])
-    run_to_end(start())
-    drop_chunks(spark, src, watch, "post_id", [2, 3])
-    # Two made-up posts far after the data: the second moves the watermark past the
-    # first, whose final pane moves the pane clock past every real window.
-    closing = spark.createDataFrame(
-        [
-            (10**12, "2030-01-01 00:00:00", '{"logType":"event","mid":"closing","eventId":"addCart"}'),
-            (10**12 + 1, "2030-03-01 00:00:00", '{"logType":"event","mid":"closing","eventId":"addCart"}'),
-        ],
-        "post_id long, received_at string, body string",
-    ).select("post_id", F.to_timestamp("received_at").alias("received_at"), "body")
+        run_to_end(jobs.start_coupon_alert_job(stream, state, stored, ckpt, trigger=AVAILABLE_NOW, **params))
+
+    assert jobs.read_alerts(spark, stored).count() == 0
+    # The later half of the days comes first, so that all other posts are days late.
+    drop_chunks(spark, src, watch, "post_id", [2, 0])
+    run()
+    drop_chunks(spark, src, watch, "post_id", [3, 1])
+    # A made-up post after the data moves the clock past the last windows.
+    closing = spark.createDataFrame([(10**12, '{"logType":"event","mid":"closing","eventId":"addCart"}')], "post_id long, body string")
+    closing = closing.select("post_id", F.to_timestamp(F.lit("2026-01-01 00:00:00")).alias("received_at"), "body")
     closing.coalesce(1).write.mode("append").parquet(watch)
-    run_to_end(start())
+    run()
 
-    streamed = jobs.read_alerts(spark, stored)
     batch = alerts.coupon_alert_job(spark, sf001, **params)
     assert batch.count() > 0
-    assert sorted_rows(streamed) == sorted_rows(batch)
+    assert sorted_rows(jobs.read_alerts(spark, stored)) == sorted_rows(batch)
+    assert jobs.read_alert_revisions(spark, stored).count() >= batch.count()
+
+
+def test_a_late_click_withdraws_a_stored_alert(spark, scratch_dir):
+    watch, state, stored, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "state", "alerts", "ckpt"))
+    start = 1_765_000_200
+
+    def run(*events):  # (post_id, second, account, kind), made up
+        rows = [(i, start + s, f'{{"logType":"event","mid":"m","uid":"{u}","eventId":"{kind}"}}') for i, s, u, kind in events]
+        posts = spark.createDataFrame(rows, "post_id long, s long, body string").select("post_id", F.timestamp_seconds("s").alias("received_at"), "body")
+        posts.coalesce(1).write.mode("append").parquet(watch)
+        stream = table_stream(spark, watch, posts.schema, 1)
+        run_to_end(jobs.start_coupon_alert_job(stream, state, stored, ckpt, trigger=AVAILABLE_NOW))
+        return {r["ts"] // 1000 - start: r["uids"] for r in jobs.read_alerts(spark, stored).collect()}
+
+    first = run((1, 0, "a", "coupon"), (2, 10, "b", "coupon"), (3, 250, "c", "coupon"), (4, 9000, "z", "addCart"))
+    assert first == {295: ["a", "b", "c"], 300: ["a", "b", "c"]}
+    corrected = run((5, 260, "d", "coupon"))
+    assert corrected == {295: ["a", "b", "c", "d"], 310: ["b", "c", "d"]}
+    assert run((6, 200, "e", "clickItem")) == {}
+    outcomes = {r["alert_id"]: r["outcome"] for r in jobs.read_alert_revisions(spark, stored).collect()}
+    assert set(outcomes.values()) == {"withdrawn"}
 
 
 def test_change_capture_stream_equals_batch(spark, sf001, scratch_dir):
