@@ -268,3 +268,21 @@ def approx_hourly_actives(posts_typed: DataFrame, lg_config_k: int = 16) -> Data
         distinct_estimate(uid, lg_config_k).alias("accounts_estimate"),
         distinct_estimate(mid, lg_config_k).alias("devices_estimate"),
     )
+
+
+def account_retention(starts: DataFrame) -> DataFrame:
+    """How many accounts first seen on each day came back on each later day.
+
+    Columns: first_date, days_after (0 on first_date itself), accounts, returned.
+    Each account is reduced to the set of its active days, so days are never joined to days.
+    """
+    active = _with_uid(starts).groupBy("uid").agg(F.collect_set("log_date").alias("days"))
+    first = F.array_min("days")
+    counts = active.select(first.alias("first_date"), F.explode("days").alias("day")).groupBy("first_date", "day").agg(F.count("*").alias("returned"))
+    # One row per pair of days from here on.
+    last = F.max("day").over(Window.partitionBy(F.lit(1)))
+    cohorts = counts.withColumn("last", last).where("day = first_date").select("first_date", F.col("returned").alias("accounts"), "last")
+    grid = cohorts.select("first_date", "accounts", F.explode(F.sequence("first_date", "last")).alias("day"))
+    return grid.join(counts, ["first_date", "day"], "left").select(
+        "first_date", F.datediff("day", "first_date").alias("days_after"), "accounts", F.coalesce("returned", F.lit(0)).alias("returned")
+    )

@@ -121,12 +121,16 @@ def event_records(posts: DataFrame) -> DataFrame:
 
 
 
+def reject_reason() -> Column:
+    """The first check that a post with is_object, log_type and uid fails, NULL if it passes all."""
+    no_uid = (F.col("log_type") != F.lit(EVENT_TYPE)) & ~non_empty(F.col("uid"))
+    return intake_reason(F.col("is_object"), F.col("log_type")).when(no_uid, F.lit("no_uid"))
+
+
 def rejected_posts(posts: DataFrame) -> DataFrame:
     """Posts failing a check, with the first failing check (copies not yet removed)."""
     parsed = body_fields(posts, [("log_type", "logType"), ("uid", "uid")], keep=("post_id", "body"))
-    no_uid = (F.col("log_type") != F.lit(EVENT_TYPE)) & ~non_empty(F.col("uid"))
-    reason = intake_reason(F.col("is_object"), F.col("log_type")).when(no_uid, F.lit("no_uid"))
-    return parsed.select("post_id", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+    return parsed.select("post_id", reject_reason().alias("reason"), "body").where(F.col("reason").isNotNull())
 
 
 def log_rejects(posts: DataFrame) -> DataFrame:

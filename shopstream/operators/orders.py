@@ -254,6 +254,33 @@ def join_lines_to_orders(orders: DataFrame, lines: DataFrame, within_s: int = 12
     )
 
 
+def bound_order_states(messages: DataFrame) -> DataFrame:
+    """Messages with order states, their fields bound, and the reason why one is rejected."""
+    fields = ["id", "create_time", "order_status", "total_amount"]
+    bound = bound_fields(messages.select("message_id", "broker_ts", "arrived_at", "value"), fields)
+    return bound.withColumn("reason", order_reject_reason(F.col("is_object"), F.col("id"), F.col("create_time")))
+
+
+def latest_order_states(accepted: DataFrame) -> DataFrame:
+    """Per id, the state with the highest broker_ts, then message_id, and the number of messages (no copies among them)."""
+    state = F.struct("broker_ts", "message_id", "order_status", "total_amount", "arrived_at")
+    return accepted.groupBy("id").agg(F.max(state).alias("state"), F.count("*").alias("messages"))
+
+
+def with_lateness(states: DataFrame) -> DataFrame:
+    """The state of each order as columns, with how late its message was read."""
+    late = F.unix_micros("state.arrived_at") - F.unix_micros("state.broker_ts")
+    return states.select(
+        "id",
+        "state.order_status",
+        F.col("state.total_amount").try_cast("decimal(18,2)").alias("total_amount"),
+        "state.broker_ts",
+        "state.arrived_at",
+        F.floor(late / 1000).cast("long").alias("lateness_ms"),
+        "messages",
+    )
+
+
 def orders_with_lateness(messages: DataFrame) -> DataFrame:
     """Current state of each order from messages that come late and out of order.
 
@@ -262,17 +289,5 @@ def orders_with_lateness(messages: DataFrame) -> DataFrame:
     ``messages`` counts the accepted messages.  The largest lateness is the
     watermark with which a stream would lose no order.
     """
-    bound = bound_fields(messages.select("message_id", "broker_ts", "arrived_at", "value"), ["id", "create_time", "order_status", "total_amount"])
-    accepted = bound.where(order_reject_reason(F.col("is_object"), F.col("id"), F.col("create_time")).isNull()).drop("value", "is_object")
-    state = F.struct("broker_ts", "message_id", "order_status", "total_amount", "arrived_at")
-    latest = drop_copies(accepted, ORDER_MESSAGES).groupBy("id").agg(F.max(state).alias("s"), F.count("*").alias("messages"))
-    late = F.unix_micros("s.arrived_at") - F.unix_micros("s.broker_ts")
-    return latest.select(
-        "id",
-        "s.order_status",
-        F.col("s.total_amount").try_cast("decimal(18,2)").alias("total_amount"),
-        "s.broker_ts",
-        "s.arrived_at",
-        F.floor(late / 1000).cast("long").alias("lateness_ms"),
-        "messages",
-    )
+    accepted = bound_order_states(messages).where("reason is null").drop("value", "is_object", "reason")
+    return with_lateness(latest_order_states(drop_copies(accepted, ORDER_MESSAGES)))

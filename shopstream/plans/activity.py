@@ -87,4 +87,9 @@ def approx_hourly_actives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct accounts and devices per hour from HyperLogLog sketches, any log kind."""
     fields = [("log_type", "logType"), ("uid", "uid"), ("mid", "mid")]
     parsed = logs.body_fields(log_posts(spark, tables_dir), fields, keep=("received_at",))
-    return activity.approx_hourly_actives(parsed.where(F.col("log_type").isNotNull()))
+    return activity.approx_hourly_actives(parsed.where(F.col("is_object") & F.col("log_type").isNotNull()))
+
+
+def account_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the accounts first seen on each day started the app again on each later day."""
+    return activity.account_retention(_startups(spark, tables_dir))

@@ -22,6 +22,7 @@ JOBS = {
                 "dau_unseen_users",
                 "dau_first_arrival",
                 "dau_job",
+                "account_retention_job",
                 "approx_dau_daily",
                 "approx_hourly_actives",
             ],
@@ -67,7 +68,7 @@ JOBS = {
                 "order_line_join_job",
             ],
         ),
-        (reports, ["report_totals", "report_hourly", "report_hourly_dense"]),
+        (reports, ["report_totals", "report_hourly", "report_hourly_dense", "dashboard_store_job", "quarantine_report_job"]),
         (
             sales,
             [
@@ -83,6 +84,8 @@ JOBS = {
                 "sale_age_share",
                 "sale_search",
                 "report_sale_detail",
+                "sale_index_search_job",
+                "realtime_sale_detail_job",
             ],
         ),
     ]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators import alerts, changes, logs, orders
+from shopstream.operators import alerts, changes, dashboard, logs, orders, quarantine, sale_documents
 from shopstream.operators.activity import ACTIVE_USER_COLUMNS, earliest_startup_struct
 from shopstream.sources.sinks import made_folder, overwrite_partitions, read_keyed_table, read_versions, write_batch_version
 
@@ -28,6 +28,11 @@ from shopstream.sources.sinks import made_folder, overwrite_partitions, read_key
 POSITION_BUCKET = 1_000_000
 # Seconds after its end at which a device window is first judged.
 ALERT_WAIT_S = 120
+# Columns of the keyed tables, so that they can be read before their first batch.
+_ORDER = ", ".join(f"{f} {'decimal(18,2)' if f == 'total_amount' else 'string'}" for f in orders.ORDER_FIELDS) + ", create_date date, create_hour string"
+_CHANGE = "sequence long, row_index int"
+_USERS = ", ".join(f"{f} string" for f in changes.USER_INFO_FIELDS)
+_ACTIVE_USERS = ", ".join(f"{c} {({'log_date': 'date', 'ts': 'long'}).get(c, 'string')}" for c in ACTIVE_USER_COLUMNS) + ", post_id long"
 ALERT_COLUMNS = "alert_id string, mid string, ts long, uids array<string>, item_ids array<string>, events array<string>"
 
 
@@ -150,7 +155,7 @@ def start_first_seen(
 
 def read_first_seen(spark: SparkSession, table_dir: str, key: str = "mid") -> DataFrame:
     """(key, first_day) for every key, from all upserted versions."""
-    versions = spark.read.parquet(table_dir)
+    versions = read_versions(spark, table_dir, f"{key} string, first_day date")
     return versions.groupBy(key).agg(F.min("first_day").alias("first_day"))
 
 
@@ -167,7 +172,7 @@ def compact_active_users(spark: SparkSession, table_dir: str, compact_dir: str,
 def read_active_users(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current daily-active-user table from all upserted versions."""
     winner = F.struct(F.col("ts"), F.col("mid").isNull(), F.col("mid"), F.col("post_id"))
-    current = read_keyed_table(spark, table_dir, ["log_date", "uid"], winner, pick_max=False)
+    current = read_keyed_table(spark, table_dir, ["log_date", "uid"], winner, pick_max=False, schema=_ACTIVE_USERS)
     return current.select(*ACTIVE_USER_COLUMNS)
 
 
@@ -297,7 +302,7 @@ def start_user_dimension(
 
 def read_users(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current users: the change with the highest (sequence, row_index) per id."""
-    current = read_keyed_table(spark, table_dir, ["id"], F.struct("sequence", "row_index"))
+    current = read_keyed_table(spark, table_dir, ["id"], F.struct("sequence", "row_index"), schema=f"{_USERS}, {_CHANGE}")
     return current.select(
         F.col("id").alias("user_id"),
         "login_name",
@@ -315,6 +320,7 @@ def read_users(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 ORDER_STATE_FIELDS = ["id", "order_status", "user_id", "total_amount", "create_time", "operate_time", "province_id"]
+_STATE = ", ".join(f"{f} string" for f in ORDER_STATE_FIELDS)
 
 
 def start_orders_current(
@@ -337,7 +343,7 @@ def start_orders_current(
 
 def read_orders_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current orders: the latest change per id, ids whose latest change is a delete left out."""
-    current = read_keyed_table(spark, table_dir, ["id"], F.struct("sequence", "row_index"))
+    current = read_keyed_table(spark, table_dir, ["id"], F.struct("sequence", "row_index"), schema=f"{_STATE}, event_type string, {_CHANGE}")
     live = current.where(F.col("event_type") != F.lit("DELETE"))
     return live.select(*ORDER_STATE_FIELDS, F.col("sequence").alias("last_sequence"))
 
@@ -392,7 +398,7 @@ def start_orders_from_changes(
 
 def read_orders_from_changes(spark: SparkSession, orders_dir: str) -> DataFrame:
     """Orders from the change log: the latest inserted row per id."""
-    current = read_keyed_table(spark, orders_dir, ["id"], F.struct("sequence", "row_index"))
+    current = read_keyed_table(spark, orders_dir, ["id"], F.struct("sequence", "row_index"), schema=f"{_ORDER}, {_CHANGE}")
     return current.select(*orders.ORDER_FIELDS, "create_date", "create_hour")
 
 
@@ -428,7 +434,7 @@ def start_order_ingest(
 
 def read_orders(spark: SparkSession, orders_dir: str) -> DataFrame:
     """Current orders table: the latest message per id."""
-    current = read_keyed_table(spark, orders_dir, ["id"], F.struct(*orders.MESSAGE_KEYS))
+    current = read_keyed_table(spark, orders_dir, ["id"], F.struct(*orders.MESSAGE_KEYS), schema=f"{_ORDER}, broker_ts timestamp, kafka_partition int, msg_offset long")
     return current.select(*orders.ORDER_FIELDS, "create_date", "create_hour")
 
 
@@ -463,3 +469,124 @@ def start_order_line_join(
         .trigger(**(trigger or {"processingTime": "2 seconds"}))
     )
     return writer.start()
+
+
+def start_startup_store(posts: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the dashboard's first startups of accounts and devices current (see ``dashboard.hourly_figures``)."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        dashboard.store_startups(batch, store_dir, batch_id)
+
+    return _start(posts, "startup_store", checkpoint_dir, sink, trigger)
+
+
+def start_order_store(records: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the dashboard's orders by creation day current."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        dashboard.store_orders(batch, store_dir, batch_id)
+
+    return _start(records, "order_store", checkpoint_dir, sink, trigger)
+
+
+def start_quarantine_collection(outcomes: DataFrame, collection_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the rejected records of one source to ``collection_dir`` with their source and reason.
+
+    ``outcomes`` comes from :mod:`shopstream.operators.quarantine`.  A batch
+    without rejected records writes nothing; a replayed batch replaces what it
+    appended, and a re-delivered record is appended once.
+    """
+    seen_dir = f"{checkpoint_dir}/appended"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rejected = first_deliveries(batch, batch_id, seen_dir, "position", ("row_index",)).where(F.col("outcome") != quarantine.OK).persist()
+        if not rejected.isEmpty():
+            rows = rejected.select("source", "log_date", F.col("outcome").alias("reason"), "record", F.lit(int(batch_id)).cast("long").alias("batch_id"))
+            overwrite_partitions(rows, collection_dir, ["source", "batch_id"])
+            _publish_positions(rejected, batch_id, seen_dir, "position")
+        rejected.unpersist()
+
+    return _start(outcomes, "quarantine_collection", checkpoint_dir, sink, trigger)
+
+
+DOCUMENTS = (
+    "line_id string, order_id string, dt date, user_id string, user_gender string, user_age int, user_level string,"
+    " sku_id string, sku_name string, sku_num long, order_price decimal(18,2), is_joined boolean"
+)
+
+
+def start_sale_documents(
+    records: DataFrame, entries: DataFrame, skus: DataFrame, state_dir: str, documents_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a sale document for every order line, however far apart line, order and user arrive.
+
+    ``state_dir`` holds all orders, lines and users.  A batch finds the lines that
+    its rows touch, directly or through their order or buyer, and writes their
+    documents again, keyed by line_id.  A line without an order waits.
+    """
+    states = sale_documents.message_states(records).union(sale_documents.user_states(entries))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch_version(batch, state_dir, batch_id)
+        stored = read_versions(spark, state_dir, sale_documents.STATES).where(F.col("batch_id") <= int(batch_id)).drop("batch_id")
+        new = spark.read.schema(sale_documents.STATES).parquet(f"{state_dir}/batch_id={int(batch_id)}")
+
+        def ids(rows: DataFrame, kind: str, column: str, name: str) -> DataFrame:
+            return rows.where((F.col("kind") == kind) & F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
+
+        def of_kind(kind: str, column: str, keys: DataFrame) -> DataFrame:
+            rows = stored.where(F.col("kind") == kind)
+            return rows.join(keys, rows[column] == keys[keys.columns[0]], "left_semi")
+
+        orders_touched = ids(new, sale_documents.ORDER, "id", "key").union(
+            ids(of_kind(sale_documents.ORDER, "user_id", ids(new, sale_documents.USER, "id", "key")), sale_documents.ORDER, "id", "key")
+        )
+        lines_touched = ids(new, sale_documents.LINE, "id", "key").union(
+            ids(of_kind(sale_documents.LINE, "order_id", orders_touched), sale_documents.LINE, "id", "key")
+        ).distinct()
+        lines = sale_documents.latest_states(of_kind(sale_documents.LINE, "id", lines_touched)).persist()
+        order_rows = sale_documents.latest_states(of_kind(sale_documents.ORDER, "id", ids(lines, sale_documents.LINE, "order_id", "key"))).persist()
+        users = sale_documents.latest_states(of_kind(sale_documents.USER, "id", ids(order_rows, sale_documents.ORDER, "user_id", "key")))
+        documents = sale_documents.sale_documents(lines.union(order_rows).union(users), skus).withColumn("is_joined", F.lit(True))
+        # A line that has moved to an order that is not there yet takes its document back.
+        waiting = lines.select(F.col("id").alias("line_id")).join(documents.select("line_id"), "line_id", "left_anti").withColumn("is_joined", F.lit(False))
+        write_batch_version(documents.unionByName(waiting, allowMissingColumns=True), documents_dir, batch_id)
+        lines.unpersist()
+        order_rows.unpersist()
+
+    return _start(states, "sale_documents", checkpoint_dir, sink, trigger)
+
+
+def read_sale_documents(spark: SparkSession, documents_dir: str) -> DataFrame:
+    """Sale documents as they stand now, one per line_id; no rows before the first batch."""
+    current = read_keyed_table(spark, documents_dir, ["line_id"], F.col("batch_id"), schema=DOCUMENTS)
+    return current.where("is_joined").drop("is_joined")
+
+
+ORDER_STATES = "id string, state struct<broker_ts:timestamp,message_id:long,order_status:string,total_amount:string,arrived_at:timestamp>, messages long"
+
+
+def start_order_states(messages: DataFrame, states_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert orders from messages that come late and out of order, and quarantine rejected ones.
+
+    Each batch writes its latest state and its number of messages per order; the
+    highest position wins however late it comes, so no watermark drops a message.
+    """
+    bound = orders.bound_order_states(messages)
+    seen_dir = f"{checkpoint_dir}/accepted"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(batch, batch_id, seen_dir, "message_id").persist()
+        write_batch_version(orders.latest_order_states(batch.where("reason is null")), states_dir, batch_id)
+        write_batch_version(batch.where("reason is not null").select("message_id", "reason", "value"), quarantine_dir, batch_id)
+        _publish_positions(batch, batch_id, seen_dir, "message_id")
+        batch.unpersist()
+
+    return _start(bound, "order_states", checkpoint_dir, sink, trigger)
+
+
+def read_order_states(spark: SparkSession, states_dir: str) -> DataFrame:
+    """Current orders with how late the message behind each came (see ``orders.orders_with_lateness``)."""
+    versions = read_versions(spark, states_dir, ORDER_STATES)
+    return orders.with_lateness(versions.groupBy("id").agg(F.max("state").alias("state"), F.sum("messages").alias("messages")))

@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["log_posts", "change_entries", "topic_records", "sale_detail_daily", "skus", "provinces"]
+TABLES = ["log_posts", "change_entries", "topic_records", "order_messages", "sale_detail_daily", "skus", "provinces"]
 
 
 def data_root() -> str:
