@@ -4,9 +4,9 @@ Suffixes are kept only at content-selected positions: where the hash of the
 next ``SEED`` words is the least among ``WINDOW`` neighbours.  Any two copies of
 a passage of ``min_words`` words or more keep a suffix at the same place in it.
 The kept suffixes of all documents are sorted together, over many partitions.
-Around suffixes that start alike, all passages of ``min_words`` words are
-compared by their hashes: inside a partition at once, and for seeds that may go
-on in the next partition by a second exchange of the hashes alone.
+Matches are extended to both sides by comparing all passages of ``min_words``
+words around suffixes that start alike: inside a partition at once, and for
+seeds that lie in several partitions by a second exchange of the passages alone.
 """
 
 from __future__ import annotations
@@ -28,31 +28,31 @@ from shopstream.llm.words import mixed, ngrams, word_hashes
 SEED = 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _NO_ID = -(2**63)
-_SUFFIX = "seed long, after binary, before binary, doc_id long, place int, last int"
-#: Suffixes of border seeds that are compared in one piece.
+_SUFFIX = "seed long, windows binary, doc_id long, place int, last int"
+#: Suffixes of seeds in several partitions that are compared in one piece.
 _CHUNK = 4096
 _SPAN = "doc_id long, begin int, finish int, first_doc_id long"
-_REPEAT = f"{_SPAN}, chunk long, seed long, after binary, before binary"
-_KINDS = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.binary(), pa.binary()]
-_NAMES = "doc_id begin finish first_doc_id chunk seed after before".split()
+_REPEAT = f"{_SPAN}, seed long, chunk long, windows binary"
+_KINDS = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.binary()]
+_NAMES = "doc_id begin finish first_doc_id seed chunk windows".split()
 _SURPLUS = "__surplus"
 _SPANS = "array<struct<begin:int,finish:int>>"
 _FOUND = f"doc_id long, first_doc_id long, n_repeated_words long, passages {_SPANS}, surplus {_SPANS}"
 
 
-def _context(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[list[bytes], list[bytes]]:
-    """One-byte codes of the ``reach`` words after each seed and, nearest first, before it; 0 beyond the text.
+def _windows(hashes: np.ndarray, at: np.ndarray, min_words: int) -> list[bytes]:
+    """For each seed, fingerprints of the passages that begin 0, 1, 2, ... words before it and hold it.
 
-    A word's code depends on its distance too, so that two runs of one word each don't agree all along by chance.
+    A fingerprint has 24 bits of the hash of all ``min_words`` words; 0 stands for no passage.
     """
-    steps = np.arange(reach)
-    by_distance = mixed(steps.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
-    codes = []
-    for places in (at[:, None] + SEED + steps, at[:, None] - 1 - steps):
-        inside = (places >= 0) & (places < len(hashes))
-        code = (hashes[np.where(inside, places, 0)] * by_distance >> np.uint64(40)) % np.uint64(255) + np.uint64(1)
-        codes.append([x.tobytes() for x in np.where(inside, code, 0).astype(np.uint8)] if len(at) else [])
-    return codes[0], codes[1]
+    if not len(at):
+        return []
+    passages = ngrams(hashes, min_words)
+    begin = at[:, None] - np.arange(min_words - SEED + 1)
+    inside = (begin >= 0) & (begin < len(passages))
+    code = (passages[np.where(inside, begin, 0)] >> np.uint64(32)) % np.uint64(2**24 - 1) + np.uint64(1)
+    code = np.where(inside, code, 0).astype("<u4")
+    return [row.tobytes() for row in code.view(np.uint8).reshape(*code.shape, 4)[:, :, :3]]
 
 
 def selected(seeds: np.ndarray, window: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def _periodic(hashes: np.ndarray, at: np.ndarray, seeds: np.ndarray, reach: int)
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     reach = min_words - SEED
     for batch in batches:
-        seed, after, before, docs, place, last = [np.zeros(0, np.uint64)], [], [], [], [np.zeros(0, int)], [np.zeros(0, int)]
+        seed, windows, docs, place, last = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, int)], [np.zeros(0, int)]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             hashes = word_hashes(text)
             seeds = ngrams(hashes, SEED)
@@ -90,17 +90,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
             starts = np.flatnonzero(~_periodic(hashes, at, seeds, reach))
             last.append(at[np.append(starts[1:], len(at))[: len(starts)] - 1])
             at = at[starts]
-            right, left = _context(hashes, at, reach)
             seed.append(seeds[at])
-            after += right
-            before += left
+            windows += _windows(hashes, at, min_words)
             docs += [_NO_ID if doc_id is None else doc_id] * len(at)
             place.append(at)
         yield pa.record_batch(
             {
                 "seed": np.concatenate(seed).view(np.int64),
-                "after": pa.array(after, pa.binary()),
-                "before": pa.array(before, pa.binary()),
+                "windows": pa.array(windows, pa.binary()),
                 "doc_id": pa.array(docs, pa.int64()),
                 "place": pa.array(np.concatenate(place), pa.int32()),
                 "last": pa.array(np.concatenate(last), pa.int32()),
@@ -108,23 +105,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
         )
 
 
-def _prefixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each row's first 0, 1, 2, ... codes, and how many codes stand before the end of the text."""
-    out = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
-    for i in range(codes.shape[1]):
-        out[:, i + 1] = mixed(out[:, i] * np.uint64(257) + codes[:, i])
-    return out, np.where((codes == 0).any(1), (codes == 0).argmax(1), codes.shape[1])
-
-
-def _passages(seed: np.ndarray, after: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(rows, hashes) of the passages of the least length that begin 0, 1, 2, ... words before the seed."""
-    reach = after.shape[1]
-    hash_after, n_after = _prefixes(after)
-    hash_before, n_before = _prefixes(before)
-    for left in range(reach + 1):
-        rows = np.flatnonzero((n_before >= left) & (n_after >= reach - left))
-        passage = mixed(seed[rows].view(np.uint64) + hash_after[rows, reach - left]) + hash_before[rows, left]
-        yield rows, mixed(passage + np.uint64(left))
+def _passages(suffixes: pa.Table, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, hashes) of the passages that begin 0, 1, 2, ... words before the seed."""
+    seed = mixed(suffixes.column("seed").to_numpy().view(np.uint64))
+    parts = np.frombuffer(b"".join(suffixes.column("windows").to_pylist()), np.uint8).reshape(len(seed), min_words - SEED + 1, 3)
+    for left in range(parts.shape[1]):
+        code = parts[:, left].astype(np.uint64) @ np.array([1, 2**8, 2**16], np.uint64)
+        rows = np.flatnonzero(code)
+        yield rows, mixed(seed[rows] + code[rows] + np.uint64(left << 24))
 
 
 def _holders(passage: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -162,17 +150,29 @@ def _spans(found: Iterator[tuple[np.ndarray, np.ndarray]], doc, place, last, min
         since[new], keeper[new] = left, now[new]
 
 
-def _columns(table: pa.Table, min_words: int) -> tuple[np.ndarray, ...]:
-    """seed, after and before of suffixes, the contexts as one row of codes each."""
-    codes = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint8) for c in ("after", "before"))
-    return table.column("seed").to_numpy(), *(c.reshape(table.num_rows, min_words - SEED) for c in codes)
+def _local_spans(suffixes: pa.Table, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The spans that documents of one table of suffixes share."""
+    doc, place, last = (suffixes.column(c).to_numpy() for c in ("doc_id", "place", "last"))
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, passage in _passages(suffixes, min_words):
+            distinct, least, most = _holders(passage, doc[rows])
+            at, first = _first_docs(passage, distinct[least != most], least[least != most])
+            yield rows[at], first
+
+    return _spans(found(), doc, place, last, min_words)
+
+
+def _rows(columns: dict, n: int) -> pa.Table:
+    full = [columns.get(name, pa.nulls(n, kind)) for name, kind in zip(_NAMES, _KINDS, strict=True)]
+    return pa.table([(c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c)).cast(k) for c, k in zip(full, _KINDS, strict=True)], _NAMES)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The spans of a sorted partition that other documents share.
+    """The spans that documents of a sorted partition share.
 
-    Suffixes with the first or the last seed come back as they are, in chunks,
-    since other partitions may hold more of them.
+    The first and the last seed may go on in other partitions.  Their spans name
+    them, and their suffixes come too, in chunks, in case they do.
     """
     table = pa.Table.from_batches(batches)
     if not table.num_rows:
@@ -180,29 +180,22 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
     seed = table.column("seed").to_numpy()
     border = (seed == seed[0]) | (seed == seed[-1])
     same = seed[1:] == seed[:-1]
-    inner = table.filter(pa.array(~border & (np.append(False, same) | np.append(same, False))))
-    doc, place, last = (inner.column(c).to_numpy() for c in ("doc_id", "place", "last"))
-
-    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, passage in _passages(*_columns(inner, min_words)):
-            distinct, least, most = _holders(passage, doc[rows])
-            at, first = _first_docs(passage, distinct[least != most], least[least != most])
-            yield rows[at], first
-
-    for span in _spans(found(), doc, place, last, min_words):
-        n = len(span[0])
-        yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(span, _KINDS, strict=False)] + [pa.nulls(n, k) for k in _KINDS[4:]], _NAMES)
+    repeated = np.append(False, same) | np.append(same, False)
+    for ends in (None, *np.unique(seed[border])):
+        rows = repeated & (~border if ends is None else seed == ends)
+        for span in _local_spans(table.filter(pa.array(rows)), min_words):
+            named = {} if ends is None else {"seed": np.full(len(span[0]), ends)}
+            yield from _rows(dict(zip(_NAMES, span, strict=False)) | named, len(span[0])).to_batches()
     rest = table.filter(pa.array(border)).combine_chunks()
     chunk = (TaskContext.get().partitionId() << 33) + np.arange(rest.num_rows) // _CHUNK
-    columns = {"begin": rest.column("place"), "finish": rest.column("last"), "chunk": pa.array(chunk)} | {c: rest.column(c) for c in ("doc_id", "seed", "after", "before")}
-    full = [columns.get(c, pa.nulls(rest.num_rows, k)) for c, k in zip(_NAMES, _KINDS, strict=True)]
-    yield from pa.table([c.cast(k) for c, k in zip(full, _KINDS, strict=True)], _NAMES).to_batches(_CHUNK)
+    columns = {"begin": rest.column("place"), "finish": rest.column("last"), "chunk": chunk} | {c: rest.column(c) for c in ("doc_id", "seed", "windows")}
+    yield from _rows(columns, rest.num_rows).to_batches(_CHUNK)
 
 
 def _chunk_passages(chunk: pa.Table, min_words: int) -> pa.Table:
     """All passages of a chunk, with the smallest and the largest doc_id that has each."""
     doc = chunk.column("doc_id").to_numpy()
-    held = [_holders(passage, doc[rows]) for rows, passage in _passages(*_columns(chunk, min_words))]
+    held = [_holders(passage, doc[rows]) for rows, passage in _passages(chunk, min_words)]
     passage, least, most = (np.concatenate(x) for x in zip(*held, strict=True))
     ids = np.full(len(passage), chunk.column("chunk")[0].as_py())
     return pa.table({"passage": passage.view(np.int64), "chunk": ids, "least": least, "most": most})
@@ -216,7 +209,7 @@ def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
     passages, first = passages[order], first[order]
 
     def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, passage in _passages(*_columns(chunk, min_words)) if chunk.num_rows else ():
+        for rows, passage in _passages(chunk, min_words) if chunk.num_rows else ():
             at, first_docs = _first_docs(passage, passages, first)
             yield rows[at], first_docs
 
@@ -225,7 +218,7 @@ def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
 
 
 def _across_partitions(border: DataFrame, min_words: int) -> DataFrame:
-    """The shared spans of seeds that may occur in several partitions.
+    """The shared spans of seeds that occur in several partitions.
 
     Each chunk sends every passage once, so a frequent one is no large group.
     """
@@ -298,20 +291,23 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     holds them all keeps them in one piece, also where they overlap a passage
     that an even smaller doc_id holds.
 
-    Words are compared as they stand; at the edges of a passage they are compared
-    by codes of one byte, so that one in 255 passages takes in a word too many.  Passages that repeat only inside one
+    Words are compared as they stand.  Passages that repeat only inside one
     document don't count.  Empty, null and shorter texts give no row.
     """
     suffixes = stored(
         texts(documents).mapInArrow(lambda b: _suffixes(b, min_words), _SUFFIX), "suffixes"
     )
-    order = ["seed", "after", "before", "doc_id", "place"]
+    order = ["seed", "windows", "doc_id", "place"]
     compared = stored(
         suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _repeats(b, min_words), _REPEAT),
         "repeats",
     )
-    spans = compared.where("chunk is null").select("doc_id", "begin", "finish", "first_doc_id")
-    spans = spans.union(_across_partitions(compared.where("chunk is not null"), min_words))
+    # At most two seeds of each partition; those of several are compared across all of them.
+    ends = compared.where("chunk is not null").select("seed", F.shiftright("chunk", 33).alias("part")).distinct()
+    several = ends.groupBy("seed").count().where("count > 1").select("seed")
+    local = compared.where("chunk is null").join(several, "seed", "left_anti")
+    across = _across_partitions(compared.where("chunk is not null").join(several, "seed", "left_semi"), min_words)
+    spans = local.select("doc_id", "begin", "finish", "first_doc_id").union(across)
     first, span = F.col("first_doc_id"), F.shiftleft(F.col("begin").cast("long"), 32) + F.col("finish")
     return (
         spans.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"))

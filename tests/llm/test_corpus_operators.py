@@ -144,7 +144,7 @@ def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(5)
     shared = [prose(rng, n).split() for n in (49, 50, 70, 200)]
     texts = {}
-    for i in range(30):
+    for i in range(300):
         parts = [prose(rng, rng.randrange(80)).split(), rng.choice(shared), prose(rng, rng.randrange(80)).split()]
         texts[i] = " ".join(sum(parts, []))
     windows: dict = {}
@@ -159,7 +159,7 @@ def test_repeated_passages_equal_brute_force(spark):
                 expected[i] |= set(range(k, k + 50))
     found = by_id(suffix_dedup.repeated_passages(table(spark, texts)))
     got = {i: {k for s in found[i]["passages"] for k in range(*s)} if i in found else set() for i in texts}
-    assert all(got[i] >= expected[i] and len(got[i] - expected[i]) <= 2 for i in texts)
+    assert got == expected
     # Every word that goes stands in a document with a smaller id.
     left = by_id(suffix_dedup.without_repeats(table(spark, texts)))
     assert sum(" ".join(shared[3]) in r["text"] for r in left.values()) == 1
