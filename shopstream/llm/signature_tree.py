@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bits of a bitmap, as a power of 2: few enough are set that the OR of several sets still tells them apart.
-_BITS = 16
+#: Bits of a bitmap for each token of the largest set: the OR of several sets still tells them apart.
+_SPARSE = 32
+#: Bits of the smallest and of the largest bitmaps, as powers of 2.
+_LEAST, _MOST = 9, 16
 _FANOUT = 8
 
 
-def _bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(1 << _BITS, np.uint8)
-    bits[(tokens >> np.uint64(64 - _BITS)).astype(np.int64)] = 1
+def _bitmap(tokens: np.ndarray, power: int) -> np.ndarray:
+    bits = np.zeros(1 << power, np.uint8)
+    bits[(tokens >> np.uint64(64 - power)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
@@ -34,8 +36,9 @@ class _Union:
 
 def _levels(sets: list[np.ndarray]) -> list[dict]:
     """The tree from its leaves (sets in the given order) up to one root."""
+    power = min(_MOST, max(_LEAST, (_SPARSE * max(map(len, sets))).bit_length()))
     level = {
-        "bits": np.stack([_bitmap(s) for s in sets]),
+        "bits": np.stack([_bitmap(s, power) for s in sets]),
         "low": np.array([len(s) for s in sets]),
     }
     level["high"], level["fewest"] = level["low"], np.bitwise_count(level["bits"]).sum(1).astype(int)

@@ -16,7 +16,7 @@ _B = np.uint64(0xC2B2AE3D27D4EB4F)
 class Memo(dict):
     """Results of ``function`` by key, for one Python worker; starts again once it holds ``most``."""
 
-    def __init__(self, function, most: int = 700_000):
+    def __init__(self, function, most: int = 150_000):
         super().__init__()
         self.function, self.most = function, most
 
