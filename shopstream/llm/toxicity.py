@@ -50,7 +50,7 @@ def _parts(word: str) -> set[str]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with each piece of evidence, toxic and in all."""
-    parts = Memo(_parts)
+    parts = Memo(_parts, 700_000)
     for batch in batches:
         toxic, total = Counter(), Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
@@ -138,7 +138,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: dict[str, float]) -> Iterator[pa.RecordBatch]:
-    word_parts = Memo(lambda word: tuple(p for p in _parts(word) if p in weights))
+    word_parts = Memo(lambda word: tuple(p for p in _parts(word) if p in weights), 700_000)
     for batch in batches:
         scores, worst = [], []
         for raw in batch.column("text").to_pylist():

@@ -27,8 +27,8 @@ _SPACE = regex.compile(r"[\s--[\x1c-\x1f]]+", regex.V1)
 _CONTROL = regex.compile(r"[\x1c-\x1f]")
 _END = "</w>"
 _NEVER = np.iinfo(np.int64).max
-#: Words whose ids a worker remembers, about 60 MB.
-_REMEMBERED = 150_000
+#: Words whose ids a worker remembers, about 180 MB.
+_REMEMBERED = 450_000
 
 
 class WordEncoder:
