@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, logs
+from shopstream.operators import activity, logs, purchases, sessions
 from shopstream.plans import DEFAULT_CUT, DEFAULT_DAY
-from shopstream.sources.tables import log_posts
+from shopstream.sources.day_tables import written_once
+from shopstream.sources.tables import log_posts, skus, topic_records
 
 
 def _startups(spark: SparkSession, tables_dir: str, require_uid: bool = True) -> DataFrame:
@@ -93,3 +94,14 @@ def approx_hourly_actives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the accounts first seen on each day started the app again on each later day."""
     return activity.account_retention(_startups(spark, tables_dir))
+
+
+def app_session_job(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Every app session with its length, page path and actions."""
+    posts = written_once(sessions.session_posts(log_posts(spark, tables_dir)), "session-posts")
+    return sessions.app_sessions(posts, gap_s)
+
+
+def coupon_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, how many accounts took its coupon, how many then bought it, and what they spent."""
+    return purchases.coupon_conversion(log_posts(spark, tables_dir), topic_records(spark, tables_dir), skus(spark, tables_dir))

@@ -23,6 +23,8 @@ JOBS = {
                 "dau_first_arrival",
                 "dau_job",
                 "account_retention_job",
+                "app_session_job",
+                "coupon_conversion_job",
                 "approx_dau_daily",
                 "approx_hourly_actives",
             ],
@@ -52,6 +54,8 @@ JOBS = {
                 "change_to_revenue",
                 "sale_daily_rollup_job",
                 "sale_lines_with_users",
+                "order_buyer_history_job",
+                "order_reconciliation_job",
             ],
         ),
         (
@@ -86,6 +90,7 @@ JOBS = {
                 "report_sale_detail",
                 "sale_index_search_job",
                 "realtime_sale_detail_job",
+                "related_skus_job",
             ],
         ),
     ]

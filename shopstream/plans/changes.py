@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.text import money
 from shopstream.functions.times import is_local_datetime, local_date
-from shopstream.operators import changes, orders
+from shopstream.operators import changes, order_history, orders
 from shopstream.operators.warehouse import sale_daily_rollup
+from shopstream.sources.day_tables import written_once
 from shopstream.sources.tables import change_entries, skus, topic_records
 
 
@@ -103,3 +104,14 @@ def sale_lines_with_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = pairs.join(users, pairs["user_id"] == users["uid_key"], "left")
     return joined.select("order_id", "line_id", "user_id", "sku_id", "user_gender", "user_level")
 
+
+def order_buyer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with its buyer's level and gender as they were when it was placed, from a stored table of user versions."""
+    entries = change_entries(spark, tables_dir)
+    versions = written_once(order_history.user_versions(entries), "user-versions")
+    return order_history.orders_with_buyers(entries, versions)
+
+
+def order_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's amount against the sums of its lines and of its payments."""
+    return order_history.order_reconciliation(change_entries(spark, tables_dir))

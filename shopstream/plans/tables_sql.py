@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the jobs return that build and read stored tables, with default parameters."""
 
 from shopstream.plans.activity_sql import POSTS_CTE
-from shopstream.plans.changes_sql import ROWS_CTE_BODY, USERS_PART
+from shopstream.plans.changes_sql import ROWS_CTE, ROWS_CTE_BODY, USERS_PART, field
 from shopstream.plans.orders_sql import VALID_TIME, bind, messages_cte, revenue_cte
 from shopstream.plans.reports_sql import COUPON_ALERT_JOB_SQL, WINDOWS_CTE
 from shopstream.plans.sales_sql import KEYWORD, tokens, truncated
@@ -101,3 +101,77 @@ SELECT id, order_status, TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount
        (epoch_us(arrived_at) - epoch_us(broker_ts)) // 1000 AS lateness_ms, messages
 FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_ts DESC, message_id DESC) = 1
 """
+
+APP_SESSION_JOB_SQL = POSTS_CTE + """
+, s AS (SELECT post_id, mid, uid, received_at AS seen, log_type <> 'event' AS opens, obj->>'eventId' AS event_id, obj->>'pageId' AS page_id,
+               received_at - lag(received_at) OVER (PARTITION BY mid, uid ORDER BY received_at, post_id) > INTERVAL 30 MINUTE AS paused
+        FROM k WHERE obj IS NOT NULL AND log_type IS NOT NULL AND mid IS NOT NULL),
+parts AS (SELECT *, count(*) FILTER (opens OR paused) OVER (PARTITION BY mid, uid ORDER BY seen, post_id ROWS UNBOUNDED PRECEDING) AS part FROM s)
+SELECT max(post_id) FILTER (opens) AS session_id, mid, uid, min(seen) AT TIME ZONE 'UTC' AS started_at, max(seen) AT TIME ZONE 'UTC' AS ended_at,
+       count(*) FILTER (NOT opens) AS events,
+       coalesce(list(page_id ORDER BY seen, post_id) FILTER (NOT opens AND page_id IS NOT NULL), []) AS pages,
+       coalesce(histogram(event_id) FILTER (NOT opens AND event_id IS NOT NULL), MAP {}) AS actions
+FROM parts GROUP BY mid, uid, part HAVING bool_or(opens)
+"""
+
+COUPON_CONVERSION_JOB_SQL = (
+    POSTS_CTE
+    + messages_cte("order_info", ["id", "user_id"], tag="_o", first=False)
+    + messages_cte("order_detail", ["id", "order_id", "sku_id", "sku_num", "order_price"], tag="_l", first=False)
+    + f"""
+, taken AS (SELECT uid, obj->>'itemId' AS item_id, min(received_at) AS taken_at FROM k
+            WHERE log_type = 'event' AND obj->>'eventId' = 'coupon' AND uid <> '' AND obj->>'itemId' <> '' GROUP BY ALL),
+bought AS (SELECT user_id AS uid, sku_id AS sku, ord.broker_ts AS bought_at,
+                  coalesce(TRY_CAST(CASE WHEN regexp_full_match(sku_num, '[+-]?[0-9]+') THEN sku_num END AS BIGINT), 0) AS num,
+                  coalesce(TRY_CAST(order_price AS DECIMAL(18,2)), 0) AS paid
+           FROM {_latest('_l')} AS line JOIN {_latest('_o')} AS ord ON ord.id = line.order_id)
+SELECT item_id, any_value(sku_name) AS sku_name, count(DISTINCT taken.uid) AS takers, count(DISTINCT taken.uid) FILTER (bought_at IS NOT NULL) AS buyers,
+       coalesce(sum(num), 0) AS units, coalesce(sum(num * paid), 0) AS revenue
+FROM taken LEFT JOIN bought ON bought.uid = taken.uid AND bought.sku = item_id AND bought_at >= taken_at
+LEFT JOIN skus ON CAST(skus.sku_id AS VARCHAR) = item_id GROUP BY item_id
+"""
+)
+
+
+def _inserted(table: str, fields: list[str]) -> str:
+    """The latest inserted row of each id of a captured table."""
+    newest = "row_number() OVER (PARTITION BY id ORDER BY sequence DESC, row_index DESC) = 1"
+    columns = ", ".join(field(f) for f in fields)
+    return f"(SELECT sequence, row_index, {columns} FROM r WHERE table_name = '{table}' AND event_type = 'INSERT' AND id <> '' QUALIFY {newest})"
+
+
+ORDER_BUYER_HISTORY_JOB_SQL = ROWS_CTE + f"""
+, versions AS (SELECT sequence, row_index, {field('id')}, {field('user_level')}, {field('gender')}
+               FROM r WHERE table_name = 'user_info' AND event_type IN ('INSERT', 'UPDATE') AND id <> ''),
+latest AS (SELECT id, arg_max(coalesce(user_level, ''), (sequence, row_index)) AS latest_level,
+                  arg_max(user_level IS NULL, (sequence, row_index)) AS no_level FROM versions GROUP BY id)
+SELECT o.id AS order_id, o.user_id, o.sequence, TRY_CAST(o.total_amount AS DECIMAL(18,2)) AS total_amount,
+       v.sequence AS user_sequence, v.user_level, v.gender AS user_gender, CASE WHEN NOT no_level THEN latest_level END AS latest_level
+FROM {_inserted('order_info', ['id', 'user_id', 'total_amount'])} AS o
+LEFT JOIN versions AS v ON v.id = o.user_id AND v.sequence < o.sequence LEFT JOIN latest ON latest.id = o.user_id
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY v.sequence DESC NULLS LAST, v.row_index DESC) = 1
+"""
+
+ORDER_RECONCILIATION_JOB_SQL = ROWS_CTE + f"""
+, goods AS (SELECT order_id, sum(TRY_CAST(order_price AS DECIMAL(18,2)) * TRY_CAST(CASE WHEN regexp_full_match(sku_num, '[+-]?[0-9]+') THEN sku_num END AS BIGINT)) AS amount
+            FROM {_inserted('order_detail', ['id', 'order_id', 'order_price', 'sku_num'])} GROUP BY order_id),
+paid AS (SELECT order_id, sum(TRY_CAST(total_amount AS DECIMAL(18,2))) AS amount
+         FROM {_inserted('payment_info', ['id', 'order_id', 'total_amount'])} GROUP BY order_id),
+gone AS (SELECT DISTINCT {field('id')} FROM r WHERE table_name = 'order_info' AND event_type = 'DELETE'),
+s AS (SELECT o.id AS order_id, TRY_CAST(o.total_amount AS DECIMAL(18,2)) AS order_amount, coalesce(goods.amount, 0) AS lines_amount,
+             coalesce(paid.amount, 0) AS paid_amount, gone.id IS NOT NULL AS deleted
+      FROM {_inserted('order_info', ['id', 'total_amount'])} AS o
+      LEFT JOIN goods ON goods.order_id = o.id LEFT JOIN paid ON paid.order_id = o.id LEFT JOIN gone ON gone.id = o.id)
+SELECT order_id, order_amount, lines_amount, paid_amount, order_amount - lines_amount AS lines_gap, order_amount - paid_amount AS paid_gap, deleted FROM s
+"""
+
+RELATED_SKUS_JOB_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, sku_id FROM sale_detail_daily),
+n AS (SELECT sku_id, count(*) AS buyers FROM bought GROUP BY sku_id),
+pairs AS (SELECT a.sku_id, b.sku_id AS related_sku_id, count(*) AS common_buyers
+          FROM bought AS a JOIN bought AS b ON a.user_id = b.user_id AND a.sku_id <> b.sku_id GROUP BY ALL),
+s AS (SELECT p.*, round(common_buyers / sqrt(x.buyers * y.buyers), 6) AS similarity
+      FROM pairs AS p JOIN n AS x ON x.sku_id = p.sku_id JOIN n AS y ON y.sku_id = p.related_sku_id)
+SELECT sku_id, row_number() OVER (PARTITION BY sku_id ORDER BY similarity DESC, related_sku_id) AS rank, related_sku_id, common_buyers, similarity
+FROM s QUALIFY rank <= 10
+"""

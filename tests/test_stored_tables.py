@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 from test_streaming import AVAILABLE_NOW, drop_chunks, run_to_end, sorted_rows
 
-from shopstream.operators import dashboard, quarantine, sale_index
-from shopstream.plans import activity, alerts, orders, reports, sales, tables_sql
+from shopstream.operators import dashboard, order_history, purchases, quarantine, sale_index
+from shopstream.plans import activity, alerts, changes, orders, reports, sales, tables_sql
 from shopstream.sources.day_tables import new_table_folder, read_days, upsert_days
 from shopstream.sources.streams import table_stream
 from shopstream.streaming import jobs
@@ -22,6 +23,11 @@ CASES = {
     "quarantine_report_job": (reports.quarantine_report_job, tables_sql.QUARANTINE_REPORT_JOB_SQL),
     "sale_index_search_job": (sales.sale_index_search_job, tables_sql.SALE_INDEX_SEARCH_JOB_SQL),
     "realtime_sale_detail_job": (sales.realtime_sale_detail_job, tables_sql.REALTIME_SALE_DETAIL_JOB_SQL),
+    "app_session_job": (activity.app_session_job, tables_sql.APP_SESSION_JOB_SQL),
+    "coupon_conversion_job": (activity.coupon_conversion_job, tables_sql.COUPON_CONVERSION_JOB_SQL),
+    "order_buyer_history_job": (changes.order_buyer_history_job, tables_sql.ORDER_BUYER_HISTORY_JOB_SQL),
+    "order_reconciliation_job": (changes.order_reconciliation_job, tables_sql.ORDER_RECONCILIATION_JOB_SQL),
+    "related_skus_job": (sales.related_skus_job, tables_sql.RELATED_SKUS_JOB_SQL),
     "order_ingest_stream_lateness": (orders.order_ingest_stream_lateness, tables_sql.ORDER_INGEST_STREAM_LATENESS_SQL),
 }
 
@@ -32,6 +38,36 @@ def test_matches_sql(spark, duck, oracle_tables, name):
     assert_same(job(spark, oracle_tables), duck, sql)
 
 
+def test_buyers_are_the_same_however_small_the_blocks(spark, duck, oracle_tables, monkeypatch):
+    monkeypatch.setattr(order_history, "BLOCK", 40)
+    assert_same(changes.order_buyer_history_job(spark, oracle_tables), duck, tables_sql.ORDER_BUYER_HISTORY_JOB_SQL)
+
+
+def test_a_user_version_holds_until_the_next(spark):
+    def user(sequence: int, *levels: str):  # made-up changes of one user
+        rows = [[("id", "7"), ("user_level", level)] for level in levels]
+        return sequence, "ROWDATA", "shop", "user_info", "UPDATE", None, rows
+
+    kind = "sequence long, entry_type string, schema_name string, table_name string, event_type string, executed_at timestamp, rows array<array<struct<name:string,value:string>>>"
+    order = (5, "ROWDATA", "shop", "order_info", "INSERT", None, [[("id", "1"), ("user_id", "7")], [("id", "2"), ("user_id", None)]])
+    entries = spark.createDataFrame([user(3, "1", "2"), user(3, "1", "2"), order, user(9, "3")], kind)
+    versions = order_history.user_versions(entries)
+    assert {(r["sequence"], r["user_level"], r["until_sequence"]) for r in versions.collect()} == {(3, "1", 3), (3, "2", 9), (9, "3", None)}
+    found = {r["order_id"]: (r["user_sequence"], r["user_level"], r["latest_level"]) for r in order_history.orders_with_buyers(entries, versions).collect()}
+    assert found == {"1": (3, "2", "3"), "2": (None, None, None)}
+    nothing = entries.where("false")
+    assert order_history.orders_with_buyers(nothing, order_history.user_versions(nothing)).count() == 0
+
+
+def test_common_buyers_are_counted_across_blocks_of_products(monkeypatch):
+    monkeypatch.setattr(purchases, "_SIDE", 2)
+    baskets = [["a", "b", "c", "d", "e"], ["e", "a"], [], ["c"]]  # made up
+    batch = pa.record_batch([pa.array(baskets, pa.list_(pa.string()))], ["skus"])
+    got = {tuple(sorted((r["a"], r["b"]))): r["common"] for b in purchases._common_buyers([batch]) for r in b.to_pylist()}
+    want = {(x, y): sum(x in s and y in s for s in baskets) for x in "abcde" for y in "abcde" if x <= y}
+    assert got == want
+
+
 def split(spark, tables: str, name: str, watch: str, key: str, chunks: list[int]):
     """Drop chunks of an input table as files into ``watch`` and stream them one by one."""
     source = os.path.join(tables, f"{name}.parquet")
