@@ -2,14 +2,17 @@
 
 The outline of a page is its sequence of elements and text slots, with groups
 that follow each other written once as repeated.  The outlines of one host,
-apart for pages with and without an element around the article, are aligned step by step into a wrapper, a regular expression without unions: what
-only some pages have becomes optional, what some repeat becomes repeated.  The
-wrapper tells which slots hold the article; every page is then read
-through it.
+apart for pages with and without an element around the article, are aligned
+step by step into a wrapper, a regular expression without unions: what only some
+pages have becomes optional, what some repeat becomes repeated.  Where no element
+marks the article, text that stands on most pages of the host is part of the
+template, and only the slots whose text varies hold the article.  Every page is
+then read through its wrapper.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -21,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.shared import stored
+
 #: Elements whose content is never text of a page.
 _HIDDEN = "script|style|noscript|template|title|textarea|svg|iframe|object|select|button|canvas|audio|video"
 _TOKEN = re.compile(
@@ -48,6 +53,9 @@ _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]
 _LONGEST_GROUP = 12
 #: Parts into which the outlines of one host are dealt before their wrappers meet.
 _PARTS = 64
+#: Pages on which a text has to stand, at least, to be part of a host's template.
+_TEMPLATE_PAGES = 3
+_OUTLINE = "host string, marked boolean, wrapper string, texts array<long>, page long"
 
 
 def _blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -68,6 +76,9 @@ def _blocks(page: str) -> Iterator[tuple[str, str]]:
         if name == "br":
             text.append(" ")
         words = {w for value in _NAMED.findall(token["with"] or "") for w in re.findall("[a-z]+", value.lower())}
+        if name not in _REGIONS and any(n in _ARTICLE for n, _ in path):
+            # A paragraph of the article is only beside it if a whole name says so, and not a part like that of "search-tip".
+            words = {w for value in _NAMED.findall(token["with"] or "") for w in value.lower().strip("\"'").split()}
         marks = [] if name in _VOID | _WHOLE else sorted(words & _ASIDE_WORDS)
         closes = token["end"] and any(n == name for n, _ in path)
         if name in _BLOCKS or marks or closes:
@@ -146,12 +157,23 @@ def article_slots(wrapper: list[list]) -> list[str]:
     return sorted({r for r in kept if _ARTICLE & set(r.split(">"))} or kept)
 
 
+def _digest(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outline of each page and, of those that don't mark their article, the digests of its texts and of the whole page."""
     for batch in batches:
-        regions = [[region for region, _ in _blocks(p)] for p in batch.column("html").to_pylist()]
-        rows = [json.dumps([[i, False] for i in _grouped(x)]) for x in regions]
-        marked = pa.array([_marked(set(x)) for x in regions], pa.bool_())
-        yield pa.record_batch({"host": batch.column("host"), "marked": marked, "wrapper": pa.array(rows, pa.string())})
+        marked, rows, texts, whole = [], [], [], []
+        for page in batch.column("html").to_pylist():
+            blocks = list(_blocks(page))
+            regions = [region for region, _ in blocks]
+            marked.append(_marked(set(regions)))
+            rows.append(json.dumps([[i, False] for i in _grouped(regions)]))
+            texts.append([] if marked[-1] else sorted({_digest(*b) for b in blocks if not _aside(b[0])}))
+            whole.append(0 if marked[-1] else _digest(*(text for _, text in blocks)))
+        kinds = {"marked": (marked, pa.bool_()), "wrapper": (rows, pa.string()), "texts": (texts, pa.list_(pa.int64())), "page": (whole, pa.int64())}
+        yield pa.record_batch({"host": batch.column("host")} | {name: pa.array(values, kind) for name, (values, kind) in kinds.items()})
 
 
 def _aligned(group: pd.DataFrame) -> pd.DataFrame:
@@ -161,27 +183,45 @@ def _aligned(group: pd.DataFrame) -> pd.DataFrame:
     return group.iloc[:1][["host", "marked"]].assign(wrapper=json.dumps(wrapper))
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, marked, wrapper) over all ``pages`` (host, html); equal outlines count once, and a large host is aligned in parts.
+def wrappers(outlines: DataFrame) -> DataFrame:
+    """(host, marked, wrapper) over the outlines of all pages; equal ones count once, and a large host is aligned in parts.
 
     Pages that mark their article by an element have a wrapper of their own, and so have the others of the host.
     """
-    outlines = pages.select("host", "html").mapInArrow(_outlines, "host string, marked boolean, wrapper string").distinct()
+    outlines = outlines.select("host", "marked", "wrapper").distinct()
     parts = outlines.groupBy("host", "marked", F.pmod(F.hash("wrapper"), F.lit(_PARTS))).applyInPandas(_aligned, outlines.schema)
     return parts.groupBy("host", "marked").applyInPandas(_aligned, outlines.schema)
 
 
+def template_texts(outlines: DataFrame) -> DataFrame:
+    """(host, template): digests of the texts that stand on more than half of a host's pages without an article element.
+
+    Copies of a single page make no template, however many there are.
+    """
+    pages = outlines.where("not marked")
+    n_pages = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
+    held = pages.select("host", "page", F.explode("texts").alias("text")).groupBy("host", "text")
+    often = held.agg(F.count("*").alias("n"), F.min("page").alias("least"), F.max("page").alias("most"))
+    often = often.where((F.col("n") >= _TEMPLATE_PAGES) & (F.col("least") != F.col("most")))
+    return often.join(n_pages, "host").where("2 * n > n_pages").groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slots: dict[str, set[str]] = {}
     for batch in batches:
+        slots: dict[str, set[str]] = {}
         texts = []
-        columns = (batch.column(c).to_pylist() for c in ("html", "with_article", "without_article"))
-        for page, with_article, without_article in zip(*columns, strict=True):
+        columns = (batch.column(c).to_pylist() for c in ("html", "with_article", "without_article", "template"))
+        for page, with_article, without_article, template in zip(*columns, strict=True):
             blocks = list(_blocks(page))
-            wrapper = with_article if _marked({region for region, _ in blocks}) else without_article
+            marked = _marked({region for region, _ in blocks})
+            wrapper = with_article if marked else without_article
             if wrapper not in slots:
                 slots[wrapper] = set(article_slots(json.loads(wrapper)))
-            texts.append("\n\n".join(t for region, t in blocks if region in slots[wrapper]))
+            blocks = [b for b in blocks if b[0] in slots[wrapper]]
+            if template and not marked:
+                fixed = set(template)
+                blocks = [b for b in blocks if _digest(*b) not in fixed] or blocks
+            texts.append("\n\n".join(text for _, text in blocks))
         yield pa.record_batch(
             {
                 "page_id": batch.column("page_id"),
@@ -198,13 +238,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks of the article stand in page order with an empty line between them;
     white space inside a block is one space.  Pages without html or article have
     an empty text.  Pages whose url is null or has no host count as one host.
+    A page that has nothing but texts of its host's template keeps them.
+
+    The wrappers are written before the pages meet them, so Spark knows their size:
+    it sends them to the pages where they are small, and else joins by host.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages["url"], F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select(
         pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), F.coalesce(pages["html"], F.lit("")).alias("html"), host.alias("host")
     )
-    of_host = wrappers(read).groupBy("host").agg(
+    outlines = stored(read.select("host", "html").mapInArrow(_outlines, _OUTLINE), "page-outlines")
+    of_host = wrappers(outlines).groupBy("host").agg(
         F.max(F.when(F.col("marked"), F.col("wrapper"))).alias("with_article"),
         F.max(F.when(~F.col("marked"), F.col("wrapper"))).alias("without_article"),
     )
+    of_host = stored(of_host.join(template_texts(outlines), "host", "left"), "page-wrappers")
     return read.join(of_host, "host").mapInArrow(_read, "page_id long, url string, text string, n_chars long")

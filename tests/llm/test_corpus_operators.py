@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import (
     embedding_links,
@@ -321,6 +322,27 @@ def test_page_text_of_mixed_layouts(spark):
         assert got == {1: "One.\n\nTwo.", 2: "Three.", 3: "Four."}
 
 
+def test_texts_that_all_pages_of_a_host_share_are_no_article(spark):
+    page = "<div class='links'><a>Home</a> <a>Shop</a></div><div><p>{0}.</p><p>More on {0}.</p></div><p>Call us</p>"  # made up
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(5)]
+    rows += [(5, "http://a.example/5", "<div class='links'><a>Home</a> <a>Shop</a></div>")]
+    rows += [(i, f"http://copies.example/{i}", page.format("copy")) for i in range(6, 12)]
+    rows += [(12, None, page.format("alone"))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit("x")).withColumn("text", F.lit("y"))
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(df).collect()}
+    assert [found[i] for i in range(5)] == [f"{i}.\n\nMore on {i}." for i in range(5)]
+    assert found[5] == "Home Shop"
+    assert {found[i] for i in range(6, 12)} == {"Home Shop\n\ncopy.\n\nMore on copy.\n\nCall us"}
+    assert found[12].startswith("Home Shop\n\nalone.") and len(found) == 13
+    assert page_text.main_text(df.where("false")).count() == 0
+
+
+def test_a_paragraph_of_the_article_may_have_a_telling_name(spark):
+    page = "<article><p>One.</p><p class='search-tip'>Two.</p><p class='x ad'>Buy.</p><div class='share-box'>Share</div></article>"  # made up
+    df = spark.createDataFrame([(1, "http://a/", page)], "page_id long, url string, html string")
+    assert page_text.main_text(df).first()["text"] == "One.\n\nTwo."
+
+
 def test_licence_labels(spark):
     texts = {
         10: "Licensed under the Apache License, Version 2.0.",
