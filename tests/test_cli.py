@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import subprocess
 import sys
 from pathlib import Path
 
+from shopstream.plans import activity, alerts, changes, logs, orders, reports, sales
 from shopstream.plans.catalog import JOBS
 
 ROOT = Path(__file__).resolve().parents[1]
 
 
 def test_catalog_names_its_functions():
-    assert len(JOBS) == 56 and all(fn.__name__ == name for name, fn in JOBS.items())
+    assert len(JOBS) == 68 and all(fn.__name__ == name for name, fn in JOBS.items())
+
+
+def test_catalog_is_complete():
+    modules = (activity, alerts, changes, logs, orders, reports, sales)
+    own = {n: f for m in modules for n, f in vars(m).items() if inspect.isfunction(f) and f.__module__ == m.__name__ and n[0] != "_"}
+    assert own == JOBS
 
 
 def test_list_prints_every_job():
