@@ -7,17 +7,19 @@ windows.  A window alerts when its coupon events come from at least
 
 Plan shape (scale):
 
-1. Events are grouped into *panes* of ``gcd(length, slide)`` per device.
+1. Events are shuffled once, by device and time block, so a device holding a
+   large share of all events is split by time.  An event near the edge of a
+   block is copied into the next one, but not into every window.
+2. Inside a block, events are grouped into *panes* of ``gcd(length, slide)``.
    Each pane keeps the set of distinct posts (which also drops re-delivered
    copies without a separate shuffle), coupon accounts and items, and a
-   click flag.  Partial aggregation runs map-side.
-2. Consecutive window starts whose windows hold the same panes form a run;
-   each run is computed once with a RANGE-framed window function inside
-   ``(mid, time block)`` partitions (see :func:`window_segments`), so an
-   event is not copied into every window before the shuffle, and a device
-   holding a large share of all events is split by time.
-3. Runs are expanded to single windows last; the alert rule filters runs
-   before that, so only alerting windows are materialised.
+   click flag.
+3. Consecutive window starts whose windows hold the same panes form a run;
+   each run is computed once with RANGE-framed window functions over the
+   panes of its block (see :func:`window_segments`).
+4. The alert rule is applied to the starts of runs.  What a window holds is
+   gathered last, for alerting runs only, and never sorted: on a busy device
+   the windows together are many times larger than the events.
 """
 
 from __future__ import annotations
@@ -55,14 +57,10 @@ def device_panes(
     uids, items (coupon accounts and items), browsed.  Events that differ in a
     ``split_by`` column come in panes of their own, with that column.
     """
-    pane_s = _pane_seconds(length_s, slide_s)
-    t_us = F.unix_micros(F.col(time_col))
     is_coupon = F.col("event_id") == F.lit(COUPON)
-    order_t = epoch_millis(F.col(time_col)) if order_millis else t_us
+    order_t = epoch_millis(F.col(time_col)) if order_millis else F.unix_micros(F.col(time_col))
     e = evts.where(F.col("mid").isNotNull())
-    return e.groupBy(
-        "mid", F.floor(t_us / F.lit(pane_s * MICROS)).cast("long").alias("pane"), *split_by
-    ).agg(
+    return e.groupBy("mid", _pane_of(F.col(time_col), length_s, slide_s).alias("pane"), *split_by).agg(
         F.collect_set(F.struct(order_t.alias("t"), F.col("event_id"), F.col("post_id"))).alias("posts"),
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_coupon, F.col("item_id"))).alias("items"),
@@ -70,6 +68,28 @@ def device_panes(
     )
 
 
+def block_panes(
+    evts: DataFrame,
+    length_s: int = 300,
+    slide_s: int = 5,
+    time_col: str = "received_at",
+    order_millis: bool = False,
+    block_windows: int = 720,
+) -> DataFrame:
+    """:func:`device_panes` of each time block, with a column ``block``, from one shuffle of the events.
+
+    Events with a column ``seen_from`` come in panes of their own for each value.
+    """
+    split_by = ("seen_from",) if "seen_from" in evts.columns else ()
+    e = evts.where(F.col("mid").isNotNull()).select("post_id", "mid", "uid", "event_id", "item_id", time_col, *split_by)
+    dealt = in_blocks(e, _pane_of(F.col(time_col), length_s, slide_s), length_s, slide_s, block_windows)
+    return device_panes(dealt, length_s, slide_s, time_col, order_millis, ("block", *split_by))
+
+
+def _pane_of(time: Column, length_s: int, slide_s: int) -> Column:
+    return _floor_div(F.unix_micros(time), _pane_seconds(length_s, slide_s) * MICROS)
+
+
 def _window_index_range(pane: Column, pane_s: int, length_s: int, slide_s: int) -> Column:
     """Indices j of the windows [j*slide, j*slide+length) that contain a pane."""
     start_s = pane * F.lit(pane_s)
@@ -130,8 +150,36 @@ def device_windows_fanout(panes: DataFrame, length_s: int = 300, slide_s: int =
     )
 
 
+def in_blocks(rows: DataFrame, pane: Column, length_s: int, slide_s: int, block_windows: int) -> DataFrame:
+    """Copy rows into each ``block`` of window starts that their pane reaches, and shuffle them by device and block."""
+    first_j, last_j = _windows_holding(pane, length_s, slide_s)
+    blocks = ascending(_floor_div(first_j, block_windows), _floor_div(last_j, block_windows))
+    return rows.select("*", F.explode(blocks).alias("block")).repartition("mid", "block")
+
+
+def _floor_div(c: Column, by: int) -> Column:
+    return F.floor(c / F.lit(by)).cast("long")
+
+
+def _windows_holding(pane: Column, length_s: int, slide_s: int) -> tuple[Column, Column]:
+    """Indices of the first and the last window that hold a pane; in no window if first > last."""
+    pane_s = _pane_seconds(length_s, slide_s)
+    span, step = length_s // pane_s, slide_s // pane_s
+    return _floor_div(pane - F.lit(span) + F.lit(step), step), _floor_div(pane, step)
+
+
+def _end_minute(j: Column, length_s: int, slide_s: int) -> Column:
+    """The minute since the epoch in which window ``j`` ends."""
+    return _floor_div(j * F.lit(slide_s) + F.lit(length_s), 60)
+
+
 def window_segments(
-    panes: DataFrame, length_s: int = 300, slide_s: int = 5, block_windows: int = 720
+    panes: DataFrame,
+    length_s: int = 300,
+    slide_s: int = 5,
+    block_windows: int = 720,
+    min_accounts: int | None = None,
+    last_of_minute: bool = False,
 ) -> DataFrame:
     """Device windows grouped into runs of consecutive starts with identical content.
 
@@ -139,102 +187,121 @@ def window_segments(
     so a device has at most two such runs per pane however many windows cover
     it.  Each run is computed once: pane rows and run-start rows share one
     position axis, and a RANGE-framed window function over
-    ``[start, start + length)`` gathers the panes of each run start.
+    ``[start, start + length)`` gathers the panes of each run start.  All steps
+    use the same order of the rows, so they are sorted once, before anything
+    is gathered.
 
     Partitions are ``(mid, block)`` with ``block_windows`` window starts per
     block; a pane near a block edge is copied into each block whose windows
     reach it (about ``length / (slide * block_windows)`` extra copies), so a
     busy device is split by time and no partition holds more than one block
-    of one device.
+    of one device.  Panes that have a column ``block`` were dealt out by
+    :func:`in_blocks` with the same arguments.
 
     Panes may have a column ``seen_from``, the first window (by index) that sees
     them, for events that were delivered after earlier windows were judged.
 
+    With ``min_accounts``, only runs that meet the alert rule are returned.  With
+    ``last_of_minute`` too, those go whose windows all end in a minute in which
+    a later alerting window ends.
+
     Columns: mid, first_j, last_j (window indices of the run), coupon_uids,
     coupon_items, events, coupon_events, browsed.
     """
     pane_s = _pane_seconds(length_s, slide_s)
     span = length_s // pane_s  # panes per window
     step = slide_s // pane_s  # panes per slide
-    partly_seen = "seen_from" in panes.columns
-    q = F.col("pane")
-    first_j = F.floor((q - F.lit(span) + F.lit(step)) / F.lit(step)).cast("long")  # first window holding q
-    last_j = F.floor(q / F.lit(step)).cast("long")  # last window holding q
-
-    def block_of(j: Column) -> Column:
-        return F.floor(j / F.lit(block_windows)).cast("long")
-
+    if "block" not in panes.columns:
+        panes = in_blocks(panes, F.col("pane"), length_s, slide_s, block_windows)
+    first_j, last_j = _windows_holding(F.col("pane"), length_s, slide_s)
+    seen_from = F.greatest("seen_from", first_j) if "seen_from" in panes.columns else first_j
     trail = F.transform(
         F.filter(F.array_sort(F.col("posts")), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
     )
     coupons = F.size(F.filter(F.col("posts"), lambda p: p["event_id"] == F.lit(COUPON))).cast("long")
     base = panes.select(
         "mid",
-        "pane",
-        "uids",
-        "items",
-        "browsed",
-        coupons.alias("n_coupon"),
-        trail.alias("trail"),
-        first_j.alias("first_j"),
-        last_j.alias("last_j"),
-        (F.greatest("seen_from", first_j) if partly_seen else F.lit(None).cast("long")).alias("seen_from"),
-    ).where(F.lit(True) if not partly_seen else F.col("seen_from") <= F.col("last_j"))
-    p_type = "struct<pane:bigint,uids:array<string>,items:array<string>,browsed:boolean,n_coupon:bigint,trail:array<string>,seen_from:bigint>"
-    pane = F.struct("pane", "uids", "items", "browsed", "n_coupon", "trail", "seen_from")
-    no_pane = F.lit(None).cast(p_type)
-    no_j = F.lit(None).cast("long")
-
-    def row(block: Column, pos: Column, j: Column, p: Column) -> Column:
-        return F.struct(block.alias("block"), pos.alias("pos"), j.alias("j"), p.alias("p"))
-
-    def start_row(j: Column) -> Column:
-        return row(block_of(j), j * F.lit(step), j, no_pane)
-
-    blocks = ascending(block_of(F.col("first_j")), block_of(F.col("last_j")))
-    # From each pane, in one pass: a copy per block whose windows reach it, a
-    # head row per such block (so runs never cross blocks), and the starts of
-    # the runs it opens and closes.
-    generated = F.concat(
-        F.transform(blocks, lambda b: row(b, F.col("pane"), no_j, pane.cast(p_type))),
-        F.transform(blocks, lambda b: start_row(b * F.lit(block_windows))),
-        F.array(start_row(F.col("first_j")), start_row(F.col("last_j") + 1), *([start_row(F.col("seen_from"))] if partly_seen else [])),
-    )
-    rows = base.select("mid", F.explode(generated).alias("r")).select("mid", "r.block", "r.pos", "r.j", "r.p")
-    frame = (
-        Window.partitionBy("mid", "block").orderBy("pos").rangeBetween(Window.currentRow, span - 1)
+        "block",
+        F.struct(
+            "pane", "uids", "items", "browsed", coupons.alias("n_coupon"), trail.alias("trail"), seen_from.alias("seen_from")
+        ).alias("p"),
+        last_j.alias("pane_last_j"),
+    ).where(F.col("p.seen_from") <= F.col("pane_last_j"))
+
+    # A run starts where a pane is first seen, at the latest at the head of the
+    # block (so runs never cross blocks), and where one has left.
+    block_start = F.col("block") * F.lit(block_windows)
+    block_end = block_start + F.lit(block_windows - 1)
+    starts = F.filter(
+        F.array(F.greatest("p.seen_from", block_start), F.col("pane_last_j") + 1), lambda j: j.between(block_start, block_end)
     )
-    gathered = rows.select("mid", "block", "j", F.collect_list("p").over(frame).alias("ps"))
-    if partly_seen:
-        gathered = gathered.withColumn("ps", F.filter("ps", lambda p: p["seen_from"] <= F.col("j")))
-    runs = gathered.where(F.col("j").isNotNull()).dropDuplicates(["mid", "block", "j"])
-    ordered = Window.partitionBy("mid", "block").orderBy("j")
-    block_end = (F.col("block") + 1) * F.lit(block_windows) - 1
-    nxt = F.lead("j").over(ordered) - 1
-    # Run ends come from every run start, empty ones included; then empty runs go.
-    runs = runs.select(
-        "mid",
-        "j",
-        F.least(F.coalesce(nxt, block_end), block_end).alias("last_j"),
-        "ps",
-    ).where(F.size("ps") > 0)
+    rows = base.select("mid", "block", "p", F.explode(F.concat(F.array(F.lit(None).cast("long")), starts)).alias("j"))
+    is_pane = F.col("j").isNull()
+    # Starts have even positions and panes odd ones, so equal starts are neighbours.
+    pos = F.when(is_pane, F.col("p.pane") * 2 + 1).otherwise(F.col("j") * F.lit(2 * step))
+    rows = rows.select("mid", "block", "j", pos.alias("pos"), F.when(is_pane, F.col("p")).alias("p"))
+    by_pos = Window.partitionBy("mid", "block").orderBy("pos")
+    window = by_pos.rangeBetween(Window.currentRow, 2 * span)
+    # A window that holds a pane changes at the latest when that pane has left.
+    reach = 2 * (span + step)
+    runs = rows.select(
+        "*",
+        F.lag("pos").over(by_pos).alias("before"),
+        F.min("j").over(by_pos.rangeBetween(1, reach)).alias("next_j"),
+    ).where(is_pane | ~F.col("pos").eqNullSafe(F.col("before")))
+    runs = runs.select("mid", "block", "pos", "j", "p", F.coalesce(F.col("next_j") - 1, block_end).alias("last_j"))
+
+    def seen(gathered: Column) -> Column:
+        return F.filter(gathered, lambda p: p["seen_from"] <= F.col("j"))
+
+    if min_accounts is not None:
+        # A pane with more accounts than the rule asks for settles it with that many.
+        judged = F.struct(F.slice("p.uids", 1, min_accounts).alias("uids"), "p.browsed", "p.seen_from")
+        runs = runs.withColumn("judged", F.collect_list(F.when(is_pane, judged)).over(window))
+        runs = runs.where(is_pane | alert_rule(*_accounts_and_click(seen(F.col("judged"))), min_accounts)).drop("judged")
+        if last_of_minute:
+            minute = _end_minute(F.col("last_j"), length_s, slide_s)
+            later = F.min("j").over(by_pos.rangeBetween(1, reach + 2 * (60 // pane_s + 1)))
+            outlasted = (_end_minute(F.col("j"), length_s, slide_s) == minute) & (
+                _end_minute(F.col("later_j"), length_s, slide_s) == minute
+            )
+            runs = runs.withColumn("later_j", later).where(is_pane | ~F.coalesce(outlasted, F.lit(False)))
+    gathered = runs.select("mid", "j", "last_j", F.collect_list("p").over(window).alias("ps")).where(F.col("j").isNotNull())
     ps = F.col("ps")
-    return runs.select(
+    uids, browsed = _accounts_and_click(ps)
+    return gathered.select("mid", "j", "last_j", seen(ps).alias("ps")).where(F.size("ps") > 0).select(
         "mid",
         F.col("j").alias("first_j"),
         "last_j",
-        F.array_sort(F.array_distinct(F.flatten(F.transform(ps, lambda p: p["uids"])))).alias("coupon_uids"),
+        F.array_sort(uids).alias("coupon_uids"),
         F.array_sort(F.array_distinct(F.flatten(F.transform(ps, lambda p: p["items"])))).alias("coupon_items"),
         F.flatten(F.transform(F.array_sort(ps), lambda p: p["trail"])).alias("events"),
         F.aggregate(ps, F.lit(0).cast("long"), lambda acc, p: acc + p["n_coupon"]).alias("coupon_events"),
-        F.exists(ps, lambda p: p["browsed"]).alias("browsed"),
+        browsed.alias("browsed"),
     )
 
 
-def segments_to_windows(segments: DataFrame, length_s: int = 300, slide_s: int = 5) -> DataFrame:
-    """Expand runs of identical windows to one row per window start."""
+def _accounts_and_click(panes: Column) -> tuple[Column, Column]:
+    """Distinct coupon accounts of some panes, and whether an item was clicked in one."""
+    return F.array_distinct(F.flatten(F.transform(panes, lambda p: p["uids"]))), F.exists(panes, lambda p: p["browsed"])
+
+
+def segments_to_windows(
+    segments: DataFrame, length_s: int = 300, slide_s: int = 5, last_of_minute: bool = False
+) -> DataFrame:
+    """Expand runs of identical windows to one row per window start.
+
+    With ``last_of_minute``, of the windows of a run that end in the same minute only the last.
+    """
     start_us = F.col("j") * F.lit(slide_s * MICROS)
-    rows = segments.select("*", F.explode(F.sequence("first_j", "last_j")).alias("j"))
+    starts = F.sequence("first_j", "last_j")
+    if last_of_minute:
+
+        def is_last(j: Column) -> Column:
+            return (j == F.col("last_j")) | (_end_minute(j, length_s, slide_s) < _end_minute(j + 1, length_s, slide_s))
+
+        starts = F.filter(starts, is_last)
+    rows = segments.select("*", F.explode(starts).alias("j"))
     return rows.select(
         "mid",
         F.timestamp_micros(start_us).alias("window_start"),
@@ -254,9 +321,9 @@ def device_windows(
     return segments_to_windows(window_segments(panes, length_s, slide_s, block_windows), length_s, slide_s)
 
 
-def alert_rule(windows: DataFrame, min_accounts: int = 3) -> DataFrame:
-    """Windows with at least ``min_accounts`` coupon accounts and no item click."""
-    return windows.where((F.size("coupon_uids") >= F.lit(min_accounts)) & ~F.col("browsed"))
+def alert_rule(uids: Column, browsed: Column, min_accounts: int = 3) -> Column:
+    """Whether a window has at least ``min_accounts`` coupon accounts and no item click."""
+    return (F.size(uids) >= F.lit(min_accounts)) & ~browsed
 
 
 def alerting_windows(
@@ -267,13 +334,17 @@ def alerting_windows(
     time_col: str = "received_at",
     order_millis: bool = False,
     block_windows: int = 720,
+    last_of_minute: bool = False,
 ) -> DataFrame:
-    """Every device window meeting the rule: mid, window_start, window_end, uids, item_ids, events."""
-    panes = device_panes(evts, length_s, slide_s, time_col, order_millis)
-    # The rule only reads a run's accounts and click flag, so runs are filtered
-    # before they are expanded to single windows.
-    runs = alert_rule(window_segments(panes, length_s, slide_s, block_windows), min_accounts)
-    return alert_columns(segments_to_windows(runs, length_s, slide_s))
+    """Every device window meeting the rule: mid, window_start, window_end, uids, item_ids, events.
+
+    ``last_of_minute`` leaves out windows that can't become alerts, since a later
+    alerting window of the device ends in the same minute.  ``evts`` may have a
+    column ``seen_from`` (see :func:`window_segments`).
+    """
+    panes = block_panes(evts, length_s, slide_s, time_col, order_millis, block_windows)
+    runs = window_segments(panes, length_s, slide_s, block_windows, min_accounts, last_of_minute)
+    return alert_columns(segments_to_windows(runs, length_s, slide_s, last_of_minute))
 
 
 def alert_columns(hits: DataFrame) -> DataFrame:
@@ -302,9 +373,9 @@ def first_alerts(
     # All windows see an event in time; the windows of its pane begin after this one.
     own_first = F.floor((F.unix_micros("received_at") - F.lit(length_s * MICROS)) / F.lit(slide_s * MICROS)).cast("long")
     in_time = evts.where("delivered_at is not null").withColumn("seen_from", F.greatest(seen_from, own_first))
-    panes = device_panes(in_time, length_s, slide_s, order_millis=True, split_by=("seen_from",))
-    runs = alert_rule(window_segments(panes, length_s, slide_s), min_accounts)
-    return throttle_alerts(alert_columns(segments_to_windows(runs, length_s, slide_s)))
+    return throttle_alerts(
+        alerting_windows(in_time, length_s, slide_s, min_accounts, order_millis=True, last_of_minute=True)
+    )
 
 
 def alert_revisions(first: DataFrame, final: DataFrame) -> DataFrame:

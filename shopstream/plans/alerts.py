@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import alerts, logs
 from shopstream.sources.tables import log_deliveries, log_posts
@@ -82,6 +83,6 @@ def alert_revision_job(spark: SparkSession, tables_dir: str, wait_s: int = 120)
     both states for the whole log, by when each post reached the log topic.
     """
     evts = _events(spark, tables_dir)
-    delivered = log_deliveries(spark, tables_dir).distinct()
+    delivered = log_deliveries(spark, tables_dir).groupBy("post_id").agg(F.min("delivered_at").alias("delivered_at"))
     first = alerts.first_alerts(evts.join(delivered, "post_id"), wait_s=wait_s)
     return alerts.alert_revisions(first, coupon_alert_job(spark, tables_dir))

@@ -233,7 +233,7 @@ def start_coupon_alert_job(
         blocks = F.sequence(F.floor((F.col("minute") * 60 - length_s) / block_s), F.floor((F.col("minute") * 60 + 59) / block_s))
         wanted = affected.select("mid", F.explode(blocks).alias("block")).distinct()
         needed = stored.withColumn("block", F.floor(F.col("pane") * pane_s / block_s)).join(wanted, ["mid", "block"], "left_semi")
-        runs = alerts.alert_rule(alerts.window_segments(alerts.merged_panes(needed), length_s, slide_s), min_accounts)
+        runs = alerts.window_segments(alerts.merged_panes(needed), length_s, slide_s, min_accounts=min_accounts)
         windows = alerts.alert_columns(alerts.segments_to_windows(runs, length_s, slide_s))
         windows = windows.where(F.unix_micros("window_end") <= until * pane_s * alerts.MICROS)
         found = alerts.throttle_alerts(windows)
