@@ -45,7 +45,13 @@ def coupon_alert_job(
 ) -> DataFrame:
     """Alerts keyed by device and minute; the latest alerting window of the minute wins."""
     hits = alerts.alerting_windows(
-        _events(spark, tables_dir), length_s, slide_s, min_accounts, order_millis=True, block_windows=block_windows
+        _events(spark, tables_dir),
+        length_s,
+        slide_s,
+        min_accounts,
+        order_millis=True,
+        block_windows=block_windows,
+        last_of_minute=True,
     )
     return alerts.throttle_alerts(hits)
 

@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     ("job", "times"),
     [
         (jobs.alert_revision_job, 2),  # alerts as first raised, and as they are in the end
+        (jobs.coupon_alert_job, 1),
     ],
 )
 def test_events_are_shuffled_and_sorted_by_device_once(spark, tables, job, times):
