@@ -39,6 +39,7 @@ def tables(spark, tmp_path_factory):
         (jobs.alert_revision_job, 2),  # alerts as first raised, and as they are in the end
         (jobs.coupon_alert_job, 1),
         (jobs.alert_windows, 1),
+        (jobs.coupon_abuse_accounts_job, 1),
     ],
 )
 def test_events_are_shuffled_and_sorted_by_device_once(spark, tables, job, times):
