@@ -17,7 +17,7 @@ def alert_device_windows(
     spark: SparkSession, tables_dir: str, length_s: int = 300, slide_s: int = 5, block_windows: int = 720
 ) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, event trail, click flag."""
-    panes = alerts.device_panes(_events(spark, tables_dir), length_s, slide_s)
+    panes = alerts.block_panes(_events(spark, tables_dir), length_s, slide_s, block_windows=block_windows)
     return alerts.device_windows(panes, length_s, slide_s, block_windows)
 
 

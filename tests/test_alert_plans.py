@@ -40,6 +40,7 @@ def tables(spark, tmp_path_factory):
         (jobs.coupon_alert_job, 1),
         (jobs.alert_windows, 1),
         (jobs.coupon_abuse_accounts_job, 1),
+        (jobs.alert_device_windows, 1),
     ],
 )
 def test_events_are_shuffled_and_sorted_by_device_once(spark, tables, job, times):
