@@ -79,10 +79,15 @@ def block_panes(
     """:func:`device_panes` of each time block, with a column ``block``, from one shuffle of the events.
 
     Events with a column ``seen_from`` come in panes of their own for each value.
+
+    The events go to all of the session's shuffle partitions: grouped and sorted
+    they take many times the memory of their shuffled bytes, by which adaptive
+    execution would merge partitions until the tasks spill.
     """
     split_by = ("seen_from",) if "seen_from" in evts.columns else ()
     e = evts.where(F.col("mid").isNotNull()).select("post_id", "mid", "uid", "event_id", "item_id", time_col, *split_by)
-    dealt = in_blocks(e, _pane_of(F.col(time_col), length_s, slide_s), length_s, slide_s, block_windows)
+    partitions = int(evts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = in_blocks(e, _pane_of(F.col(time_col), length_s, slide_s), length_s, slide_s, block_windows, partitions)
     return device_panes(dealt, length_s, slide_s, time_col, order_millis, ("block", *split_by))
 
 
@@ -150,11 +155,17 @@ def device_windows_fanout(panes: DataFrame, length_s: int = 300, slide_s: int =
     )
 
 
-def in_blocks(rows: DataFrame, pane: Column, length_s: int, slide_s: int, block_windows: int) -> DataFrame:
-    """Copy rows into each ``block`` of window starts that their pane reaches, and shuffle them by device and block."""
+def in_blocks(
+    rows: DataFrame, pane: Column, length_s: int, slide_s: int, block_windows: int, partitions: int | None = None
+) -> DataFrame:
+    """Copy rows into each ``block`` of window starts that their pane reaches, and shuffle them by device and block.
+
+    Without a number of ``partitions``, Spark merges small ones.
+    """
     first_j, last_j = _windows_holding(pane, length_s, slide_s)
     blocks = ascending(_floor_div(first_j, block_windows), _floor_div(last_j, block_windows))
-    return rows.select("*", F.explode(blocks).alias("block")).repartition("mid", "block")
+    dealt = rows.select("*", F.explode(blocks).alias("block"))
+    return dealt.repartition(partitions, "mid", "block") if partitions else dealt.repartition("mid", "block")
 
 
 def _floor_div(c: Column, by: int) -> Column:

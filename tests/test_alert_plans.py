@@ -58,3 +58,9 @@ def test_alerts_equal_those_of_all_windows(spark, length, slide, block):
     want = sorted(map(tuple, alerts.throttle_alerts(every).collect()))
     assert want and sorted(map(tuple, alerts.throttle_alerts(last).collect())) == want
     assert last.count() < every.count()
+
+
+def test_grouped_events_stay_in_all_shuffle_partitions(spark, tables):
+    # Merged by their shuffled bytes, these few events would all be grouped in one task.
+    partitions = jobs.alert_windows(spark, tables).rdd.getNumPartitions()
+    assert partitions == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
