@@ -439,16 +439,11 @@ def throttle_alerts(windows: DataFrame) -> DataFrame:
     Columns: alert_id, mid, ts (window end, epoch ms), uids, item_ids, events.
     """
     keyed = windows.select(alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "*")
-    latest = keyed.groupBy("alert_id").agg(
-        F.max_by(F.struct("mid", "window_end", "uids", "item_ids", "events"), F.col("window_end")).alias("a")
-    )
-    return latest.select(
-        "alert_id",
-        F.col("a.mid").alias("mid"),
-        F.unix_millis(F.col("a.window_end")).alias("ts"),
-        F.col("a.uids").alias("uids"),
-        F.col("a.item_ids").alias("item_ids"),
-        F.col("a.events").alias("events"),
+    # Column by column, so that those a job doesn't use are never sorted or shuffled.
+    # A device has one window for each end, so all come from the same one.
+    latest = [F.max_by(c, "window_end").alias(c) for c in ("mid", "uids", "item_ids", "events")]
+    return keyed.groupBy("alert_id").agg(F.max("window_end").alias("window_end"), *latest).select(
+        "alert_id", "mid", F.unix_millis("window_end").alias("ts"), "uids", "item_ids", "events"
     )
 
 

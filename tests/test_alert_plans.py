@@ -64,3 +64,9 @@ def test_grouped_events_stay_in_all_shuffle_partitions(spark, tables):
     # Merged by their shuffled bytes, these few events would all be grouped in one task.
     partitions = jobs.alert_windows(spark, tables).rdd.getNumPartitions()
     assert partitions == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_flagged_accounts_need_no_items_or_events_of_alerts(spark, tables):
+    plan = jobs.coupon_abuse_accounts_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    latest = [line for line in plan.splitlines() if "max_by(" in line]
+    assert latest and not any("item_ids" in line or "events" in line for line in latest)
