@@ -7,6 +7,8 @@ The kept suffixes of all documents are sorted together, over many partitions.
 Matches are extended to both sides by comparing all passages of ``min_words``
 words around suffixes that start alike: inside a partition at once, and for
 seeds that lie in several partitions by a second exchange of the passages alone.
+Before that exchange, passages go that reach beyond the words which a suffix
+shares with its neighbours in sorted order, since no other text holds them.
 """
 
 from __future__ import annotations
@@ -28,13 +30,16 @@ from shopstream.llm.words import mixed, ngrams, word_hashes
 SEED = 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _NO_ID = -(2**63)
-_SUFFIX = "seed long, windows binary, doc_id long, place int, last int"
+#: Words that one byte of ``before`` and ``after`` stands for.
+_RUN = 2
+_SUFFIX = "seed long, windows binary, before binary, after binary, doc_id long, place int, last int"
+_FREQUENT = f"{_SUFFIX}, chunk long"
 #: Suffixes of seeds in several partitions that are compared in one piece.
 _CHUNK = 4096
 _SPAN = "doc_id long, begin int, finish int, first_doc_id long"
-_REPEAT = f"{_SPAN}, seed long, chunk long, windows binary"
-_KINDS = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 3, pa.binary()]
-_NAMES = "doc_id begin finish first_doc_id seed chunk windows".split()
+_REPEAT = f"{_SPAN}, seed long, part int"
+_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+_NAMES = "doc_id begin finish first_doc_id seed part".split()
 _SURPLUS = "__surplus"
 _SPANS = "array<struct<begin:int,finish:int>>"
 _FOUND = f"doc_id long, first_doc_id long, n_repeated_words long, passages {_SPANS}, surplus {_SPANS}"
@@ -55,6 +60,15 @@ def _windows(hashes: np.ndarray, at: np.ndarray, min_words: int) -> list[bytes]:
     return [row.tobytes() for row in code.view(np.uint8).reshape(*code.shape, 4)[:, :, :3]]
 
 
+def _around(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[list[bytes], list[bytes]]:
+    """For each seed, a byte for each ``_RUN`` of the words before it, the nearest first, and of those after it."""
+    runs = (ngrams(hashes, _RUN) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    onward, backward = runs.tobytes(), runs[::-1].tobytes()
+    before = [len(runs) - 1 + _RUN - place for place in at.tolist()]
+    after = (at + SEED).tolist()
+    return [backward[i : i + reach : _RUN] for i in before], [onward[i : i + reach : _RUN] for i in after]
+
+
 def selected(seeds: np.ndarray, window: int) -> np.ndarray:
     """Positions that are the leftmost least of some ``window`` neighbouring seeds."""
     if len(seeds) < window:
@@ -82,6 +96,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
     reach = min_words - SEED
     for batch in batches:
         seed, windows, docs, place, last = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, int)], [np.zeros(0, int)]
+        before, after = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             hashes = word_hashes(text)
             seeds = ngrams(hashes, SEED)
@@ -92,12 +107,16 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
             at = at[starts]
             seed.append(seeds[at])
             windows += _windows(hashes, at, min_words)
+            for column, runs in zip((before, after), _around(hashes, at, reach), strict=True):
+                column += runs
             docs += [_NO_ID if doc_id is None else doc_id] * len(at)
             place.append(at)
         yield pa.record_batch(
             {
                 "seed": np.concatenate(seed).view(np.int64),
                 "windows": pa.array(windows, pa.binary()),
+                "before": pa.array(before, pa.binary()),
+                "after": pa.array(after, pa.binary()),
                 "doc_id": pa.array(docs, pa.int64()),
                 "place": pa.array(np.concatenate(place), pa.int32()),
                 "last": pa.array(np.concatenate(last), pa.int32()),
@@ -105,10 +124,15 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
         )
 
 
+def _parts(suffixes: pa.Table, min_words: int) -> np.ndarray:
+    """The bytes of all fingerprints: suffixes x passages x 3."""
+    return np.frombuffer(b"".join(suffixes.column("windows").to_pylist()), np.uint8).reshape(-1, min_words - SEED + 1, 3)
+
+
 def _passages(suffixes: pa.Table, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(rows, hashes) of the passages that begin 0, 1, 2, ... words before the seed."""
     seed = mixed(suffixes.column("seed").to_numpy().view(np.uint64))
-    parts = np.frombuffer(b"".join(suffixes.column("windows").to_pylist()), np.uint8).reshape(len(seed), min_words - SEED + 1, 3)
+    parts = _parts(suffixes, min_words)
     for left in range(parts.shape[1]):
         code = parts[:, left].astype(np.uint64) @ np.array([1, 2**8, 2**16], np.uint64)
         rows = np.flatnonzero(code)
@@ -172,7 +196,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
     """The spans that documents of a sorted partition share.
 
     The first and the last seed may go on in other partitions.  Their spans name
-    them, and their suffixes come too, in chunks, in case they do.
+    them, and each comes once more with the number of the partition.
     """
     table = pa.Table.from_batches(batches)
     if not table.num_rows:
@@ -186,10 +210,34 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
         for span in _local_spans(table.filter(pa.array(rows)), min_words):
             named = {} if ends is None else {"seed": np.full(len(span[0]), ends)}
             yield from _rows(dict(zip(_NAMES, span, strict=False)) | named, len(span[0])).to_batches()
-    rest = table.filter(pa.array(border)).combine_chunks()
-    chunk = (TaskContext.get().partitionId() << 33) + np.arange(rest.num_rows) // _CHUNK
-    columns = {"begin": rest.column("place"), "finish": rest.column("last"), "chunk": chunk} | {c: rest.column(c) for c in ("doc_id", "seed", "windows")}
-    yield from _rows(columns, rest.num_rows).to_batches(_CHUNK)
+    ends = np.unique(seed[border])
+    yield from _rows({"seed": ends, "part": np.full(len(ends), TaskContext.get().partitionId())}, len(ends)).to_batches()
+
+
+def _trimmed(batches: Iterator[pa.RecordBatch], side: str, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes without the passages that reach further to one side than the words shared with any other suffix, in chunks.
+
+    They come sorted by seed and the words on that side, so none shares more than a
+    neighbour does.  The first and the last may have neighbours in other partitions
+    and keep all their passages.
+    """
+    table = pa.Table.from_batches(batches)
+    if not table.num_rows:
+        return
+    reach, seed = min_words - SEED, table.column("seed").to_numpy()
+    # No run is 0, and the last column always is, so it ends every match.
+    runs = np.array(table.column(side).to_pylist(), f"S{reach // _RUN + 2}").view(np.uint8).reshape(len(seed), -1)
+    alike = ((runs[1:] == runs[:-1]) & (runs[1:] > 0)).argmin(1) * _RUN + _RUN - 1
+    alike = np.where(seed[1:] == seed[:-1], alike, -1)
+    most = np.maximum(np.append(reach, alike), np.append(alike, reach))
+    left = np.arange(reach + 1)
+    inside = (left if side == "before" else reach - left) <= most[:, None]
+    parts = _parts(table, min_words) * inside[:, :, None]
+    rows = np.flatnonzero(parts.any((1, 2)))
+    windows = pa.array([row.tobytes() for row in parts[rows]], pa.binary())
+    table = table.take(pa.array(rows)).set_column(table.schema.get_field_index("windows"), "windows", windows)
+    chunk = (TaskContext.get().partitionId() << 33) + np.arange(len(rows)) // _CHUNK
+    yield from table.append_column("chunk", pa.array(chunk, pa.int64())).to_batches(_CHUNK)
 
 
 def _chunk_passages(chunk: pa.Table, min_words: int) -> pa.Table:
@@ -203,7 +251,7 @@ def _chunk_passages(chunk: pa.Table, min_words: int) -> pa.Table:
 
 def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
     """The spans of a chunk that other documents share, given its shared passages."""
-    doc, place, last = (chunk.column(c).to_numpy() for c in ("doc_id", "begin", "finish"))
+    doc, place, last = (chunk.column(c).to_numpy() for c in ("doc_id", "place", "last"))
     passages, first = shared.column("passage").to_numpy().view(np.uint64), shared.column("first_doc_id").to_numpy()
     order = np.argsort(passages)
     passages, first = passages[order], first[order]
@@ -217,13 +265,20 @@ def _chunk_spans(chunk: pa.Table, shared: pa.Table, min_words: int) -> pa.Table:
     return pa.table([pa.array(c).cast(k) for c, k in zip(spans, _KINDS, strict=False)], _NAMES[:4])
 
 
-def _across_partitions(border: DataFrame, min_words: int) -> DataFrame:
-    """The shared spans of seeds that occur in several partitions.
+def _across_partitions(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """The shared spans of suffixes whose seeds occur in several partitions.
 
-    Each chunk sends every passage once, so a frequent one is no large group.
+    Each chunk sends every passage once, so a frequent one is no large group, and
+    passages that only one suffix can hold stay out.
     """
+    columns = suffixes.columns
+    for side in ("after", "before"):
+        order = ["seed", side, "doc_id", "place"]
+        ordered = suffixes.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+        suffixes = ordered.mapInArrow(lambda b, side=side: _trimmed(b, side, min_words), _FREQUENT)
+    frequent = stored(suffixes, "frequent")
     shared = (
-        border.groupBy("chunk")
+        frequent.groupBy("chunk")
         .applyInArrow(lambda t: _chunk_passages(t, min_words), "passage long, chunk long, least long, most long")
         .groupBy("passage")
         .agg(F.min("least").alias("first_doc_id"), F.max("most").alias("most"), F.collect_list("chunk").alias("chunks"))
@@ -231,7 +286,7 @@ def _across_partitions(border: DataFrame, min_words: int) -> DataFrame:
         .select("passage", "first_doc_id", F.explode("chunks").alias("chunk"))
     )
     return (
-        border.groupBy("chunk")
+        frequent.groupBy("chunk")
         .cogroup(shared.groupBy("chunk"))
         .applyInArrow(lambda suffixes, passages: _chunk_spans(suffixes, passages, min_words), _SPAN)
     )
@@ -299,14 +354,14 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     )
     order = ["seed", "windows", "doc_id", "place"]
     compared = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _repeats(b, min_words), _REPEAT),
+        suffixes.drop("before", "after").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _repeats(b, min_words), _REPEAT),
         "repeats",
     )
     # At most two seeds of each partition; those of several are compared across all of them.
-    ends = compared.where("chunk is not null").select("seed", F.shiftright("chunk", 33).alias("part")).distinct()
-    several = ends.groupBy("seed").count().where("count > 1").select("seed")
-    local = compared.where("chunk is null").join(several, "seed", "left_anti")
-    across = _across_partitions(compared.where("chunk is not null").join(several, "seed", "left_semi"), min_words)
+    ends = compared.where("part is not null")
+    several = F.broadcast(ends.groupBy("seed").count().where("count > 1").select("seed"))
+    local = compared.where("part is null").join(several, "seed", "left_anti")
+    across = _across_partitions(suffixes.join(several, "seed", "left_semi"), min_words)
     spans = local.select("doc_id", "begin", "finish", "first_doc_id").union(across)
     first, span = F.col("first_doc_id"), F.shiftleft(F.col("begin").cast("long"), 32) + F.col("finish")
     return (

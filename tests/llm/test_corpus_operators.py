@@ -203,6 +203,30 @@ def test_passages_around_a_frequent_sentence_are_found(spark):
     assert all(found[i]["passages"][0]["begin"] == 0 for i in texts)
 
 
+def test_frequent_passages_are_exchanged_without_their_surroundings(spark, monkeypatch):
+    # Made-up texts: one passage in all of them, the words around it in none but one.
+    rng = random.Random(14)
+    shared = prose(rng, 80)
+    texts = {i: f"{prose(rng, 60, 10**9)} {shared} {prose(rng, 60, 10**9)}" for i in range(1000)}
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = shared_stored(df, name)
+        return kept[name]
+
+    shared_stored = suffix_dedup.stored
+    monkeypatch.setattr(suffix_dedup, "stored", stored)
+    many = spark.newSession()
+    many.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    many.conf.set("spark.sql.shuffle.partitions", "40")
+    found = by_id(suffix_dedup.repeated_passages(table(many, texts)))
+    assert all([tuple(s) for s in found[i]["passages"]] == [(60, 140)] for i in texts)
+    chunks = kept["frequent"].groupBy("chunk")
+    sent = chunks.applyInArrow(lambda t: suffix_dedup._chunk_passages(t, 50), "passage long, chunk long, least long, most long")
+    # With all that reach into the words around, it is 46 a text.
+    assert 31 < sent.count() < 20 * len(texts)
+
+
 def test_passages_that_a_document_repeats_are_all_found(spark):
     rng = random.Random(13)
     shared, a, b, c = prose(rng, 60), prose(rng, 30), prose(rng, 30), prose(rng, 30)
