@@ -17,7 +17,8 @@ Plan shape (scale):
 3. Consecutive window starts whose windows hold the same panes form a run;
    each run is computed once with RANGE-framed window functions over the
    panes of its block (see :func:`window_segments`).
-4. The alert rule is applied to the starts of runs.  What a window holds is
+4. For alerts, blocks of devices with a single account are left out first, then
+   the alert rule is applied to the starts of runs.  What a window holds is
    gathered last, for alerting runs only, and never sorted: on a busy device
    the windows together are many times larger than the events.
 """
@@ -224,35 +225,46 @@ def window_segments(
     step = slide_s // pane_s  # panes per slide
     if "block" not in panes.columns:
         panes = in_blocks(panes, F.col("pane"), length_s, slide_s, block_windows)
+    late = ("seen_from",) if "seen_from" in panes.columns else ()
     first_j, last_j = _windows_holding(F.col("pane"), length_s, slide_s)
-    seen_from = F.greatest("seen_from", first_j) if "seen_from" in panes.columns else first_j
+    seen_from = F.greatest("seen_from", first_j) if late else first_j
     trail = F.transform(
         F.filter(F.array_sort(F.col("posts")), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
     )
     coupons = F.size(F.filter(F.col("posts"), lambda p: p["event_id"] == F.lit(COUPON))).cast("long")
     base = panes.select(
-        "mid",
-        "block",
-        F.struct(
-            "pane", "uids", "items", "browsed", coupons.alias("n_coupon"), trail.alias("trail"), seen_from.alias("seen_from")
-        ).alias("p"),
-        last_j.alias("pane_last_j"),
-    ).where(F.col("p.seen_from") <= F.col("pane_last_j"))
+        "mid", "block", "pane", "uids", "browsed", "items", coupons.alias("n_coupon"), trail.alias("trail"),
+        seen_from.alias("seen_from"), last_j.alias("pane_last_j"),
+    ).where(F.col("seen_from") <= F.col("pane_last_j"))
 
     # A run starts where a pane is first seen, at the latest at the head of the
     # block (so runs never cross blocks), and where one has left.
     block_start = F.col("block") * F.lit(block_windows)
     block_end = block_start + F.lit(block_windows - 1)
     starts = F.filter(
-        F.array(F.greatest("p.seen_from", block_start), F.col("pane_last_j") + 1), lambda j: j.between(block_start, block_end)
+        F.array(F.greatest("seen_from", block_start), F.col("pane_last_j") + 1), lambda j: j.between(block_start, block_end)
     )
-    rows = base.select("mid", "block", "p", F.explode(F.concat(F.array(F.lit(None).cast("long")), starts)).alias("j"))
+    rows = base.select("*", F.explode(F.concat(F.array(F.lit(None).cast("long")), starts)).alias("j"))
     is_pane = F.col("j").isNull()
     # Starts have even positions and panes odd ones, so equal starts are neighbours.
-    pos = F.when(is_pane, F.col("p.pane") * 2 + 1).otherwise(F.col("j") * F.lit(2 * step))
-    rows = rows.select("mid", "block", "j", pos.alias("pos"), F.when(is_pane, F.col("p")).alias("p"))
+    pos = F.when(is_pane, F.col("pane") * 2 + 1).otherwise(F.col("j") * F.lit(2 * step))
+    # Accounts and clicks stand apart from the rest, which is never built for jobs that don't use it.
+    of_pane = {
+        "uids": F.when(F.size("uids") > 0, F.col("uids")),
+        "browsed": F.col("browsed"),
+        "content": F.struct("pane", "items", "n_coupon", "trail", *late),
+        **{name: F.col(name) for name in late},
+    }
+    rows = rows.select("mid", "block", "j", pos.alias("pos"), *[F.when(is_pane, c).alias(name) for name, c in of_pane.items()])
     by_pos = Window.partitionBy("mid", "block").orderBy("pos")
     window = by_pos.rangeBetween(Window.currentRow, 2 * span)
+    if min_accounts is not None and min_accounts > 1:
+        # Most devices have one account.  Then all lists of accounts in the block are equal,
+        # and no window needs to be judged.
+        whole_block = by_pos.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        least, greatest = F.min("uids").over(whole_block), F.max("uids").over(whole_block)
+        rows = rows.select("*", least.alias("least"), greatest.alias("greatest"))
+        rows = rows.where((F.col("least") < F.col("greatest")) | (F.size("greatest") > 1)).drop("least", "greatest")
     # A window that holds a pane changes at the latest when that pane has left.
     reach = 2 * (span + step)
     runs = rows.select(
@@ -260,15 +272,19 @@ def window_segments(
         F.lag("pos").over(by_pos).alias("before"),
         F.min("j").over(by_pos.rangeBetween(1, reach)).alias("next_j"),
     ).where(is_pane | ~F.col("pos").eqNullSafe(F.col("before")))
-    runs = runs.select("mid", "block", "pos", "j", "p", F.coalesce(F.col("next_j") - 1, block_end).alias("last_j"))
+    runs = runs.withColumn("last_j", F.coalesce(F.col("next_j") - 1, block_end)).drop("before", "next_j")
+    uids = F.coalesce("uids", F.array().cast("array<string>"))
+
+    def accounts(of_one: Column) -> Column:
+        pane = F.struct(of_one.alias("uids"), "browsed", *late)
+        return F.collect_list(F.when(is_pane, pane)).over(window)
 
     def seen(gathered: Column) -> Column:
-        return F.filter(gathered, lambda p: p["seen_from"] <= F.col("j"))
+        return F.filter(gathered, lambda p: p["seen_from"] <= F.col("j")) if late else gathered
 
     if min_accounts is not None:
         # A pane with more accounts than the rule asks for settles it with that many.
-        judged = F.struct(F.slice("p.uids", 1, min_accounts).alias("uids"), "p.browsed", "p.seen_from")
-        runs = runs.withColumn("judged", F.collect_list(F.when(is_pane, judged)).over(window))
+        runs = runs.withColumn("judged", accounts(F.slice(uids, 1, min_accounts)))
         runs = runs.where(is_pane | alert_rule(*_accounts_and_click(seen(F.col("judged"))), min_accounts)).drop("judged")
         if last_of_minute:
             minute = _end_minute(F.col("last_j"), length_s, slide_s)
@@ -277,17 +293,20 @@ def window_segments(
                 _end_minute(F.col("later_j"), length_s, slide_s) == minute
             )
             runs = runs.withColumn("later_j", later).where(is_pane | ~F.coalesce(outlasted, F.lit(False)))
-    gathered = runs.select("mid", "j", "last_j", F.collect_list("p").over(window).alias("ps")).where(F.col("j").isNotNull())
-    ps = F.col("ps")
-    uids, browsed = _accounts_and_click(ps)
-    return gathered.select("mid", "j", "last_j", seen(ps).alias("ps")).where(F.size("ps") > 0).select(
+    gathered = runs.select(
+        "mid", "j", "last_j", accounts(uids).alias("accounts"), F.collect_list("content").over(window).alias("contents")
+    ).where(F.col("j").isNotNull())
+    held = gathered.select("mid", "j", "last_j", seen(F.col("accounts")).alias("accounts"), seen(F.col("contents")).alias("contents"))
+    contents = F.col("contents")
+    coupon_uids, browsed = _accounts_and_click(F.col("accounts"))
+    return held.where(F.size("accounts") > 0).select(
         "mid",
         F.col("j").alias("first_j"),
         "last_j",
-        F.array_sort(uids).alias("coupon_uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(ps, lambda p: p["items"])))).alias("coupon_items"),
-        F.flatten(F.transform(F.array_sort(ps), lambda p: p["trail"])).alias("events"),
-        F.aggregate(ps, F.lit(0).cast("long"), lambda acc, p: acc + p["n_coupon"]).alias("coupon_events"),
+        F.array_sort(coupon_uids).alias("coupon_uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(contents, lambda p: p["items"])))).alias("coupon_items"),
+        F.flatten(F.transform(F.array_sort(contents), lambda p: p["trail"])).alias("events"),
+        F.aggregate(contents, F.lit(0).cast("long"), lambda acc, p: acc + p["n_coupon"]).alias("coupon_events"),
         browsed.alias("browsed"),
     )
 

@@ -70,3 +70,21 @@ def test_flagged_accounts_need_no_items_or_events_of_alerts(spark, tables):
     plan = jobs.coupon_abuse_accounts_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     latest = [line for line in plan.splitlines() if "max_by(" in line]
     assert latest and not any("item_ids" in line or "events" in line for line in latest)
+
+
+def test_revisions_need_no_items_or_events_of_alerts(spark, tables):
+    plan = jobs.alert_revision_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "collect_set(" in line or "collect_list(" in line]
+    assert gathered and not any(name in line for line in gathered for name in ("item_id", "post_id", "trail"))
+
+
+@pytest.mark.parametrize("min_accounts", [1, 2, 3])
+def test_devices_alert_from_the_number_of_accounts_that_the_rule_asks_for(spark, min_accounts):
+    # Made up for this test: device d<n> has n accounts, some in the same pane, and coupons without an account.
+    rows = [(f"d{n}", None if i % 5 == 4 else f"u{i % n}" if n else None, i // 2) for n in range(5) for i in range(24)]
+    evts = spark.createDataFrame(rows, "mid string, uid string, s long").select(
+        F.monotonically_increasing_id().alias("post_id"), F.timestamp_seconds(F.col("s") + 1_765_000_200).alias("received_at"),
+        "mid", "uid", F.lit("coupon").alias("event_id"), F.lit(None).cast("string").alias("item_id"),
+    )
+    found = {r.mid for r in alerts.alerting_windows(evts, min_accounts=min_accounts).select("mid").distinct().collect()}
+    assert found == {f"d{n}" for n in range(min_accounts, 5)}
