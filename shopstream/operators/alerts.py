@@ -229,7 +229,7 @@ def window_segments(
     first_j, last_j = _windows_holding(F.col("pane"), length_s, slide_s)
     seen_from = F.greatest("seen_from", first_j) if late else first_j
     trail = F.transform(
-        F.filter(F.array_sort(F.col("posts")), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
+        F.filter(F.sort_array("posts"), lambda p: p["event_id"].isNotNull()), lambda p: p["event_id"]
     )
     coupons = F.size(F.filter(F.col("posts"), lambda p: p["event_id"] == F.lit(COUPON))).cast("long")
     base = panes.select(
@@ -265,14 +265,13 @@ def window_segments(
         least, greatest = F.min("uids").over(whole_block), F.max("uids").over(whole_block)
         rows = rows.select("*", least.alias("least"), greatest.alias("greatest"))
         rows = rows.where((F.col("least") < F.col("greatest")) | (F.size("greatest") > 1)).drop("least", "greatest")
-    # A window that holds a pane changes at the latest when that pane has left.
-    reach = 2 * (span + step)
+    # A run lasts until the next other start.  Both looks ahead take one step, however dense the panes.
     runs = rows.select(
         "*",
-        F.lag("pos").over(by_pos).alias("before"),
-        F.min("j").over(by_pos.rangeBetween(1, reach)).alias("next_j"),
-    ).where(is_pane | ~F.col("pos").eqNullSafe(F.col("before")))
-    runs = runs.withColumn("last_j", F.coalesce(F.col("next_j") - 1, block_end)).drop("before", "next_j")
+        F.lead("pos").over(by_pos).alias("next_pos"),
+        F.expr("lead(j) ignore nulls over (partition by mid, block order by pos)").alias("next_j"),
+    ).where(is_pane | ~F.col("pos").eqNullSafe(F.col("next_pos")))
+    runs = runs.withColumn("last_j", F.coalesce(F.col("next_j") - 1, block_end)).drop("next_pos", "next_j")
     uids = F.coalesce("uids", F.array().cast("array<string>"))
 
     def accounts(of_one: Column) -> Column:
@@ -287,6 +286,8 @@ def window_segments(
         runs = runs.withColumn("judged", accounts(F.slice(uids, 1, min_accounts)))
         runs = runs.where(is_pane | alert_rule(*_accounts_and_click(seen(F.col("judged"))), min_accounts)).drop("judged")
         if last_of_minute:
+            # A window that holds a pane changes at the latest when that pane has left.
+            reach = 2 * (span + step)
             minute = _end_minute(F.col("last_j"), length_s, slide_s)
             later = F.min("j").over(by_pos.rangeBetween(1, reach + 2 * (60 // pane_s + 1)))
             outlasted = (_end_minute(F.col("j"), length_s, slide_s) == minute) & (
@@ -298,14 +299,16 @@ def window_segments(
     ).where(F.col("j").isNotNull())
     held = gathered.select("mid", "j", "last_j", seen(F.col("accounts")).alias("accounts"), seen(F.col("contents")).alias("contents"))
     contents = F.col("contents")
+    # Gathered by position, so only parts of one pane can be out of order.
+    in_order = F.sort_array(contents) if late else contents
     coupon_uids, browsed = _accounts_and_click(F.col("accounts"))
     return held.where(F.size("accounts") > 0).select(
         "mid",
         F.col("j").alias("first_j"),
         "last_j",
-        F.array_sort(coupon_uids).alias("coupon_uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(contents, lambda p: p["items"])))).alias("coupon_items"),
-        F.flatten(F.transform(F.array_sort(contents), lambda p: p["trail"])).alias("events"),
+        F.sort_array(coupon_uids).alias("coupon_uids"),
+        F.sort_array(F.array_distinct(F.flatten(F.transform(contents, lambda p: p["items"])))).alias("coupon_items"),
+        F.flatten(F.transform(in_order, lambda p: p["trail"])).alias("events"),
         F.aggregate(contents, F.lit(0).cast("long"), lambda acc, p: acc + p["n_coupon"]).alias("coupon_events"),
         browsed.alias("browsed"),
     )

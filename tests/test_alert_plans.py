@@ -88,3 +88,10 @@ def test_devices_alert_from_the_number_of_accounts_that_the_rule_asks_for(spark,
     )
     found = {r.mid for r in alerts.alerting_windows(evts, min_accounts=min_accounts).select("mid").distinct().collect()}
     assert found == {f"d{n}" for n in range(min_accounts, 5)}
+
+
+def test_runs_are_found_without_gathering_the_rows_ahead(spark, tables):
+    # A range frame would be computed anew at each row, from all panes of the window.
+    plan = jobs.alert_device_windows(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    framed = [line for line in plan.splitlines() if "RangeFrame" in line]
+    assert framed and all("collect_list(" in line and "min(" not in line for line in framed)
